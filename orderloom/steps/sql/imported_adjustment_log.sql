@@ -1,0 +1 @@
+SELECT * FROM adjustment_log
