@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.chat.parsing import MESSAGE_MEMBERS, count_members, is_json, parse_sessions
 from orderloom.functions import ColumnOrName
 from orderloom.functions.conditions import first_match
-from orderloom.functions.nested import let
+from orderloom.functions.nested import array_sum, let
 from orderloom.operators.aggregates import latest_per_key
 
 # A session can be exported more than once. These columns say which export is the newer one.
@@ -61,17 +61,14 @@ def with_status(exports: DataFrame) -> DataFrame:
     """
     body = F.col("body")
 
-    def added(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
-
     def verdict(sessions: Column) -> Column:
         unreadable = F.when(is_json(body), "no_chat_data").otherwise("malformed")
-        readable = first_match({"incomplete": added(sessions.missing) > 0}, OK)
+        readable = first_match({"incomplete": array_sum(sessions.missing) > 0}, OK)
         return F.struct(
             F.when(sessions.isNull(), unreadable).otherwise(readable).alias("status"),
             F.array_size(sessions).cast("long").alias("sessions"),
-            added(sessions.messages).alias("messages"),
-            added(sessions.missing).alias("missing_members"),
+            array_sum(sessions.messages).alias("messages"),
+            array_sum(sessions.missing).alias("missing_members"),
         )
 
     return exports.select("*", F.inline(F.array(let(count_members(body), verdict))))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.nested import last_entry_per_key, let
+from orderloom.functions.nested import array_sum, last_entry_per_key, let
 from orderloom.functions.strict_json import parse, parse_whole, tag_strings, untag
 
 SESSION_TIMES = ("createdAt", "sessionStartTime", "sessionEndTime")
@@ -30,6 +30,8 @@ _SESSION = f"struct<{_text_fields(SESSION_TIMES)}, conversation: array<{_MESSAGE
 _SHALLOW_SESSION = f"struct<{_text_fields(SESSION_TIMES)}, conversation: string>"
 EXPORT_SCHEMA = f"struct<chatData: map<string, {_SESSION}>>"
 
+_NULL_MEMBER = r'("(?<!"conversation")\s*+:\s*+)null'
+
 
 def parse_sessions(body: Column) -> Column:
     """The sessions of a file as an array of (`key`, `value`); null if it is unreadable.
@@ -38,7 +40,9 @@ def parse_sessions(body: Column) -> Column:
     stands in for a message is taken apart level by level, so that the rest of it survives.
     """
     regular = parse_whole(body, EXPORT_SCHEMA)[0].chatData
-    irregular = F.transform_values(_session_texts(body), lambda _, text: _lenient_session(text))
+    document = parse_whole(tag_strings(body), "struct<chatData: string>")[0]
+    texts = parse(document.chatData, "map<string, string>")
+    irregular = F.transform_values(texts, lambda _, text: _lenient_session(text))
     return last_entry_per_key(F.coalesce(regular, irregular))
 
 
@@ -50,34 +54,21 @@ def is_json(body: Column) -> Column:
 def count_members(body: Column) -> Column:
     """Per session of a file, its `messages` and `missing` required members; null if unreadable.
 
-    An explicit null is present, except that a conversation has to be an array. A typed parse
-    cannot tell null from absent, so this always goes level by level.
+    An explicit null is present, except that a conversation has to be an array. Parsing gives null
+    for absent members too, so the explicit ones are first replaced by a value unique to the file.
     """
 
-    def absent(text: Column, required: Sequence[str]) -> Column:
-        present = F.coalesce(F.json_object_keys(text), F.array())
-        return F.size(F.array_except(F.lit(list(required)), present)).cast("long")
+    def absent(parent: Column, names: Sequence[str]) -> Column:
+        return sum(parent[name].isNull().cast("int") for name in names)
 
     def count(session: Column) -> Column:
-        def tally(messages: Column) -> Column:
-            in_messages = F.aggregate(
-                messages, F.lit(0).cast("long"), lambda n, text: n + absent(text, MESSAGE_MEMBERS)
-            )
-            missing = absent(session.value, SESSION_TIMES) + F.coalesce(in_messages, F.lit(1))
-            length = F.zeroifnull(F.array_size(messages))
-            return F.struct(length.alias("messages"), missing.alias("missing"))
-
-        return let(_message_texts(parse(session.value, _SHALLOW_SESSION)), tally)
-
-    return F.transform(last_entry_per_key(_session_texts(body)), count)
-
-
-def _session_texts(body: Column) -> Column:
-    return parse_whole(tag_strings(body), "struct<chatData: map<string, string>>")[0].chatData
-
+        messages = F.coalesce(session.value.conversation, F.array())
+        in_messages = array_sum(F.transform(messages, lambda m: absent(m, MESSAGE_MEMBERS)))
+        missing = absent(session.value, (*SESSION_TIMES, "conversation")) + in_messages
+        return F.struct(F.size(messages).alias("messages"), missing.alias("missing"))
 
-def _message_texts(session: Column) -> Column:
-    return parse(session.conversation, "array<string>")
+    filled = F.regexp_replace(body, _NULL_MEMBER, F.format_string("$1[%d]", F.xxhash64(body)))
+    return F.transform(let(filled, parse_sessions), count)
 
 
 def _lenient_session(text: Column) -> Column:
@@ -88,7 +79,7 @@ def _lenient_session(text: Column) -> Column:
         return let(parse(message_text, _MESSAGE), lambda m: F.struct(*members(m, MESSAGE_MEMBERS)))
 
     def session(parsed: Column) -> Column:
-        conversation = F.transform(_message_texts(parsed), message).alias("conversation")
-        return F.struct(*members(parsed, SESSION_TIMES), conversation)
+        conversation = F.transform(parse(parsed.conversation, "array<string>"), message)
+        return F.struct(*members(parsed, SESSION_TIMES), conversation.alias("conversation"))
 
     return let(parse(text, _SHALLOW_SESSION), session)

@@ -23,7 +23,7 @@ SUBTOTAL = "ALL"
 
 def only_marketplace(order_lines: DataFrame) -> DataFrame:
     """The lines that a marketplace vendor fulfils, with their `mode`."""
-    return order_lines.withColumn("mode", rules.fulfilment_mode()).where(rules.is_marketplace())
+    return order_lines.where(rules.is_marketplace()).withColumn("mode", rules.fulfilment_mode())
 
 
 def with_owner_email(lines: DataFrame, vendor_accounts: DataFrame) -> DataFrame:

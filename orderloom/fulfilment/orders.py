@@ -9,6 +9,7 @@ from orderloom.fulfilment import rules
 from orderloom.functions.conditions import first_match
 from orderloom.functions.money import total
 from orderloom.operators.aggregates import latest_per_key
+from orderloom.operators.joins import fits_broadcast
 
 
 def current_versions(order_lines: DataFrame) -> DataFrame:
@@ -25,16 +26,24 @@ def current_states(order_lines: DataFrame) -> DataFrame:
     return current_versions(order_lines.drop("allocated_vendor_name"))
 
 
-def open_totals(current: DataFrame, key: str) -> DataFrame:
-    """Per `key`, the number, value and earliest order date of the lines that are open."""
-    return (
-        current.where(rules.is_open())
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("open_lines"),
-            total("b_gmv").alias("open_gmv"),
-            F.min("order_date").alias("oldest_order_date"),
-        )
+def currently_open(order_lines: DataFrame) -> DataFrame:
+    """The `current_states` that are open.
+
+    Only a line with an open version can be among them. While the ids of those can be broadcast,
+    the long history of closed lines is left out before the shuffle.
+    """
+    ever_open = order_lines.where(rules.is_open()).select("line_id")
+    if fits_broadcast(ever_open):
+        order_lines = order_lines.join(F.broadcast(ever_open), "line_id", "left_semi")
+    return current_states(order_lines).where(rules.is_open())
+
+
+def open_totals(open_lines: DataFrame, key: str) -> DataFrame:
+    """Per `key`, the number, value and earliest order date of `open_lines`."""
+    return open_lines.groupBy(key).agg(
+        F.count("*").alias("open_lines"),
+        total("b_gmv").alias("open_gmv"),
+        F.min("order_date").alias("oldest_order_date"),
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.conditions import first_match
+from orderloom.functions.conditions import first_match, is_true
 from orderloom.functions.text import is_one_of, like_any
 
 # The status sets overlap and leave gaps: 'picked' is both open and shipped, 'undelivered' counts
@@ -84,9 +84,22 @@ def fulfilment_mode() -> Column:
     return F.concat(channel, F.when(by_dealer, DEALER_SUFFIX).otherwise(""))
 
 
-def is_marketplace(mode: str = "mode") -> Column:
-    """The `fulfilment_mode` in the column `mode` is one that the reports cover."""
-    return is_one_of(mode, MARKETPLACE, MARKETPLACE + DEALER_SUFFIX)
+def is_marketplace() -> Column:
+    """The line's `fulfilment_mode` is the marketplace's, with or without the dealer suffix.
+
+    Every report filters on this, and deciding it without building the mode's name is several
+    times cheaper.
+    """
+    marketplace_type = is_one_of("sku_type", MARKETPLACE)
+    by_dealer = is_one_of("utm_source", "Dealer")
+    transferred = is_one_of("sku_type", MARKETPLACE, *OWN_STOCK_TYPES) | by_dealer
+    by_allocation = (
+        F.when(is_one_of("allocation_mode", "MP"), transferred)
+        .when(is_one_of("allocation_mode", "JIT"), False)
+        .otherwise(marketplace_type)
+    )
+    suffixed_already = is_one_of("sku_type", MARKETPLACE + DEALER_SUFFIX) & ~is_true(by_dealer)
+    return by_allocation | suffixed_already
 
 
 def payment_type() -> Column:

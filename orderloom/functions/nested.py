@@ -17,6 +17,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array of whole numbers; 0 if it is empty."""
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
+
+
 def last_entry_per_key(mapping: Column) -> Column:
     """The entries of a parsed JSON object, in order, keeping the last of a repeated key."""
 

@@ -6,12 +6,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderloom.functions.money import total_or_zero
 from orderloom.margin.economics import REVENUE
 from orderloom.margin.features import accepted, needs_default, with_dimensions
 from orderloom.margin.scoring import PREDICTION, SCORE, Scorer
 from orderloom.operators.aggregates import union_all
+from orderloom.sources.schemas import DOUBLE, LONG, TEXT, struct_of
 
 DRIFT_FEATURES = (
     "booked_device",
@@ -24,6 +26,16 @@ DRIFT_FEATURES = (
     "order_quantity",
 )
 
+_ACCURACY = struct_of(
+    model_name=TEXT,
+    c1_category=TEXT,
+    lines=LONG,
+    compared_lines=LONG,
+    mean_error=DOUBLE,
+    mae=DOUBLE,
+    rmse=DOUBLE,
+)
+
 
 def default_usage(lines: DataFrame, sku_dimensions: DataFrame) -> DataFrame:
     """Per feature that has a default: the model-input rows and the revenue that it stood in for."""
@@ -80,19 +92,19 @@ def accuracy(features: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
     All models score the same scan. A line without a score or a real margin is counted in `lines`
     only.
     """
-    scored = features.withColumn("errors", F.create_map().cast("map<string, double>"))
-    for name, model in models.items():
-        errors = F.map_concat("errors", F.create_map(F.lit(name), F.col(SCORE) - F.col("cm")))
-        scored = model(scored).withColumn("errors", errors).drop(PREDICTION)
-    error = F.col("error")
-    return (
-        scored.select("c1_category", F.explode("errors").alias("model_name", "error"))
-        .groupBy("model_name", "c1_category")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count(error).alias("compared_lines"),
-            F.avg(error).alias("mean_error"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
+    scored, results = features, []
+    for number, (name, model) in enumerate(models.items()):
+        error = f"error_{number}"
+        scored = model(scored).withColumn(error, F.col(SCORE) - F.col("cm")).drop(PREDICTION)
+        result = F.struct(
+            F.lit(name),
+            "c1_category",
+            F.count("*"),
+            F.count(error),
+            F.avg(error),
+            F.avg(F.abs(error)),
+            F.sqrt(F.avg(F.col(error) * F.col(error))),
         )
-    )
+        results.append(result)
+    by_model = F.array(*results).cast(ArrayType(_ACCURACY)).alias("models")
+    return scored.groupBy("c1_category").agg(by_model).select(F.inline("models"))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +43,8 @@ _RIDGE = 0.01
 
 def train(features: DataFrame) -> PipelineModel:
     """Fit `cm` on the feature rows that have one. The pipeline takes plain feature rows."""
-    derive = _deriver()
-    examples = derive.transform(features.where(F.isnotnull("cm"))).select("cm", *_INPUTS.values())
-    with cached(examples):
-        return PipelineModel([derive, _hasher(*_INPUTS.values()), _fit(examples)])
+    with cached(_examples(features)) as examples:
+        return PipelineModel([*_encoder().stages, _fit(examples)])
 
 
 def backtest(features: DataFrame, weeks: Sequence[DateRange]) -> DataFrame:
@@ -53,14 +52,13 @@ def backtest(features: DataFrame, weeks: Sequence[DateRange]) -> DataFrame:
 
     `baseline_mae` is the error of always predicting the mean of the same training rows.
     """
-    known = _deriver().transform(features.where(F.isnotnull("cm")))
-    examples = materialize(known.select("order_date", "cm", *_INPUTS.values()))
+    examples = materialize(_examples(features))
     cm = F.col("cm")
     pasts = [F.col("order_date") < week.first for week in weeks]
     means = examples.agg(*(F.avg(F.when(past, cm)) for past in pasts)).first()
 
     # All weeks are evaluated in one pass, each model into a column of its own.
-    scored, results = _hasher(*_INPUTS.values()).transform(examples), []
+    scored, results = examples, []
     for number, (week, past, mean) in enumerate(zip(weeks, pasts, means, strict=True)):
         predicted = f"predicted_{number}"
         scored = _fit(examples.where(past)).setPredictionCol(predicted).transform(scored)
@@ -107,9 +105,10 @@ def explain(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-def _deriver() -> SQLTransformer:
+def _encoder() -> PipelineModel:
     inputs = ", ".join(f"{value} AS {_INPUTS[factor]}" for factor, value in FACTORS.items())
-    return SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__")
+    derive = SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__")
+    return PipelineModel([derive, _hasher(*_INPUTS.values())])
 
 
 def _hasher(*columns: str) -> FeatureHasher:
@@ -117,8 +116,15 @@ def _hasher(*columns: str) -> FeatureHasher:
     return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_HASH_SLOTS)
 
 
+def _examples(features: DataFrame) -> DataFrame:
+    known = features.where(F.isnotnull("cm"))
+    return _encoder().transform(known).select("order_date", "cm", "features")
+
+
 def _fit(examples: DataFrame) -> LinearRegressionModel:
     # A prior of one blank line without margin keeps the fit defined when there is no history.
-    prior = examples.sparkSession.range(1, numPartitions=1).select(F.lit(0.0).alias("cm"))
-    vectors = _hasher(*_INPUTS.values()).transform(union_all([examples, prior]))
-    return LinearRegression(labelCol="cm", solver="normal", regParam=_RIDGE).fit(vectors)
+    zero = F.lit(0.0)
+    blank = array_to_vector(F.array_repeat(zero, _HASH_SLOTS)).alias("features")
+    prior = examples.sparkSession.range(1, numPartitions=1).select(zero.alias("cm"), blank)
+    regression = LinearRegression(labelCol="cm", solver="normal", regParam=_RIDGE)
+    return regression.fit(union_all([examples, prior]))

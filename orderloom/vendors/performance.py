@@ -26,12 +26,12 @@ def allocated(lines: DataFrame) -> DataFrame:
     return renamed.where(F.isnotnull("vendor_code"))
 
 
-def chase_list(current: DataFrame, run_date: date, k: int = LINES_TO_CHASE) -> DataFrame:
+def chase_list(open_lines: DataFrame, run_date: date, k: int = LINES_TO_CHASE) -> DataFrame:
     """Each vendor's `k` most urgent overdue lines: the oldest first, then the most valuable."""
     overdue = (
-        allocated(current)
+        allocated(open_lines)
         .withColumn("age_days", age_in_days("order_date", run_date))
-        .where(rules.is_open() & (F.col("age_days") >= OVERDUE_DAYS))
+        .where(F.col("age_days") >= OVERDUE_DAYS)
     )
     urgency = [F.desc("age_days"), F.desc("b_gmv"), "line_id"]
     listed = top_k_per_group(overdue, ["vendor_code"], urgency, k, "priority")
