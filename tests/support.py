@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from orderloom.sources.schemas import DATE, MONEY, SCHEMAS, TIMESTAMP
 from orderloom.statements import statement
@@ -41,6 +42,13 @@ def frame(spark, name, *rows):
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def rows_of(spark, schema, rows):
+    """A DataFrame of tuples. Going through Arrow spares each test a Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def deliver(shop, name, rows):
     """Add one file of `rows`, dicts or an Arrow table, to the table `name` of the folder `shop`."""
     folder = Path(shop, f"{name}.parquet")
