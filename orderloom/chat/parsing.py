@@ -10,12 +10,14 @@ as text, uninterpreted. A missing member is null and extra members are ignored.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderloom.functions.nested import array_sum, last_entry_per_key, let
-from orderloom.functions.strict_json import parse, parse_whole, tag_strings, untag
+from orderloom.functions.strict_json import may_be_respelt, parse, parse_whole, tag_values, untag
 
 SESSION_TIMES = ("createdAt", "sessionStartTime", "sessionEndTime")
 MESSAGE_MEMBERS = ("msgText", "msgType", "createdAt")
@@ -36,11 +38,12 @@ _NULL_MEMBER = r'("(?<!"conversation")\s*+:\s*+)null'
 def parse_sessions(body: Column) -> Column:
     """The sessions of a file as an array of (`key`, `value`); null if it is unreadable.
 
-    Nearly every file fits `EXPORT_SCHEMA` and is parsed once. Only one in which, say, a number
-    stands in for a message is taken apart level by level, so that the rest of it survives.
+    Nearly every file fits `EXPORT_SCHEMA` and is parsed once. The others are taken apart level by
+    level: one in which, say, a text stands in for a message, so that the rest of it survives, and
+    one with fractional numbers, so that they keep their spelling.
     """
-    regular = parse_whole(body, EXPORT_SCHEMA)[0].chatData
-    document = parse_whole(tag_strings(body), "struct<chatData: string>")[0]
+    regular = let(parse_whole(body, EXPORT_SCHEMA)[0].chatData, _unless_respelt)
+    document = parse_whole(tag_values(body), "struct<chatData: string>")[0]
     texts = parse(document.chatData, "map<string, string>")
     irregular = F.transform_values(texts, lambda _, text: _lenient_session(text))
     return last_entry_per_key(F.coalesce(regular, irregular))
@@ -71,6 +74,17 @@ def count_members(body: Column) -> Column:
     return F.transform(let(filled, parse_sessions), count)
 
 
+def _unless_respelt(sessions: Column) -> Column:
+    def among(parent: Column, names: Sequence[str]) -> Column:
+        return reduce(or_, (may_be_respelt(parent[name]) for name in names))
+
+    def in_session(session: Column) -> Column:
+        in_messages = F.exists(session.conversation, lambda turn: among(turn, MESSAGE_MEMBERS))
+        return among(session, SESSION_TIMES) | in_messages
+
+    return F.when(F.exists(F.map_values(sessions), in_session), None).otherwise(sessions)
+
+
 def _lenient_session(text: Column) -> Column:
     def members(parsed: Column, names: Sequence[str]) -> list[Column]:
         return [untag(parsed[name]).alias(name) for name in names]

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.conversions import adjustments
-from orderloom.functions.conditions import first_match
+from orderloom.fulfilment.rules import is_cancelled
+from orderloom.functions.conditions import first_match, is_true
 from orderloom.functions.money import as_total, total
 from orderloom.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from orderloom.functions.text import parse_integer
@@ -86,6 +87,24 @@ def predicted_and_earned(scored: DataFrame, order_clicks: DataFrame) -> DataFram
     return conversions.withColumn("earned_value", earned).drop("uncosted")
 
 
+def cancelled_conversions(
+    sent: DataFrame, order_clicks: DataFrame, current_lines: DataFrame
+) -> DataFrame:
+    """The conversions among `last_sent` whose known order lines have all been cancelled."""
+    orders = current_lines.groupBy(parse_integer("order_no").alias("order_no")).agg(
+        F.bool_and(is_true(is_cancelled())).alias("cancelled")
+    )
+    booking = ["click_id", "conversion_time"]
+    cancelled = (
+        adjustments.pair_with_clicks(orders, adjustments.clicked_orders(order_clicks))
+        .groupBy(F.struct(*booking).alias("booking"))
+        .agg(F.bool_and("cancelled").alias("cancelled"))
+        .where("cancelled")
+    )
+    # Inside a struct, a null time equals a null time.
+    return sent.join(cancelled, F.struct(*booking) == F.col("booking"), "left_semi")
+
+
 def daily_summaries(order_clicks: DataFrame) -> DataFrame:
     """Per `booked_date`, its orders from ads and a sketch of bounded size of their click ids."""
     return (

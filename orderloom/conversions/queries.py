@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.conversions import adjustments, clicks, log
+from orderloom.fulfilment.orders import current_states
 from orderloom.functions.dates import in_utc
 from orderloom.margin import scoring
 from orderloom.margin.queries import read_recent_lines, read_recent_scores
@@ -57,6 +58,15 @@ def click_match_audit(
     return clicks.match_outcomes(order_clicks, read_recent_lines(spark, data_dir, run_date))
 
 
+def cancelled_order_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions to retract: the ad platform holds a value, but their orders were cancelled."""
+    return clicks.cancelled_conversions(
+        log.last_sent(read_table(spark, data_dir, "adjustment_log")),
+        read_table(spark, data_dir, "order_clicks"),
+        current_states(read_table(spark, data_dir, "order_lines")),
+    )
+
+
 def approx_trailing_clicks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from orderloom.fulfilment import rules
 from orderloom.functions.conditions import first_match
 from orderloom.functions.money import total
 from orderloom.operators.aggregates import latest_per_key
-from orderloom.operators.joins import fits_broadcast
+from orderloom.operators.joins import narrow_to
 
 
 def current_versions(order_lines: DataFrame) -> DataFrame:
@@ -32,10 +32,8 @@ def currently_open(order_lines: DataFrame) -> DataFrame:
     Only a line with an open version can be among them. While the ids of those can be broadcast,
     the long history of closed lines is left out before the shuffle.
     """
-    ever_open = order_lines.where(rules.is_open()).select("line_id")
-    if fits_broadcast(ever_open):
-        order_lines = order_lines.join(F.broadcast(ever_open), "line_id", "left_semi")
-    return current_states(order_lines).where(rules.is_open())
+    candidates = narrow_to(order_lines, order_lines.where(rules.is_open()), "line_id")
+    return current_states(candidates).where(rules.is_open())
 
 
 def open_totals(open_lines: DataFrame, key: str) -> DataFrame:

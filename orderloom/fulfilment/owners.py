@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.fulfilment import rules
-from orderloom.functions.money import share, total_or_zero, whole_percent
+from orderloom.functions.conditions import first_match
+from orderloom.functions.money import share, total, total_or_zero, whole_percent
 from orderloom.operators.aggregates import month_pivot
 from orderloom.operators.joins import lookup_join
 
@@ -26,6 +27,18 @@ def with_owner_name(lines: DataFrame, ops_owners: DataFrame) -> DataFrame:
     return lookup_join(with_email_key(lines), names, "email_key", "inner").drop("email_key")
 
 
+def unowned_value(lines: DataFrame, ops_owners: DataFrame) -> DataFrame:
+    """The booked value that `with_owner_name` drops, per vendor and address, with the `reason`."""
+    vendors = lines.groupBy(F.col("allocated_vendor_code").alias("vendor_code"), "ops_spoc_email")
+    totals = with_email_key(vendors.agg(total("b_gmv").alias("booked_gmv")))
+    unowned = lookup_join(totals, with_email_key(ops_owners), "email_key", "left_anti")
+    reason = first_match(
+        {"no_vendor": F.isnull("vendor_code"), "no_owner": F.isnull("ops_spoc_email")},
+        "unlisted_owner",
+    )
+    return unowned.select("vendor_code", "ops_spoc_email", reason.alias("reason"), "booked_gmv")
+
+
 def monthly_totals(lines: DataFrame, ops_owners: DataFrame, months: Mapping[str, int]) -> DataFrame:
     """Per owner, `<month>_booked`, `_shipped` and `_cancelled`. A month spans all years."""
     owned = with_owner_name(lines, ops_owners)

@@ -99,6 +99,14 @@ def owner_rate_history(
     return owners.rate_history(lines, read_table(spark, data_dir, "ops_owners"))
 
 
+def unowned_vendor_value(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """The marketplace vendors that no listed owner answers for, and that owner rates leave out."""
+    lines = read_report_lines(spark, data_dir, run_date)
+    return owners.unowned_value(lines, read_table(spark, data_dir, "ops_owners"))
+
+
 def order_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fulfilment as the customer sees it: each whole order's state and time to completion."""
     return orders.completion(orders.current_states(read_table(spark, data_dir, "order_lines")))

@@ -38,7 +38,7 @@ def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def whole_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` as a whole percentage of `whole`, halves away from zero; null if `whole` is 0.
 
-    Decimal division rounds its quotient, which can lift 49.4999...% to 49.5% and so to 50%.
+    A decimal quotient is itself rounded, which can lift 49.4999...% to 49.5% and so to 50%.
     Counting half percents by integer division stays exact for totals of any size.
     """
     half_percents = _integer_divide(as_column(part) * 200, F.nullif(as_column(whole), F.lit(0)))

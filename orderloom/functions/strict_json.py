@@ -1,8 +1,9 @@
-"""Strict JSON parsing on top of `from_json`.
+"""Strict and faithful JSON parsing on top of `from_json`.
 
-`from_json` is lenient in two ways that matter for files from outside. It stops after the first
-value and ignores whatever follows, and a string field gives the same text for the object `{}` as
-for the string `"{}"`. `parse_whole` closes the first gap and `tag_strings` the second.
+`from_json` is loose in ways that matter for files from outside. It stops after the first value
+and ignores whatever follows, which `parse_whole` puts right. And a string field gives the same
+text for the object `{}` as for the string `"{}"`, and turns 976000000.5 into 9.760000005E8, which
+`tag_values` and `untag` put right.
 """
 
 from __future__ import annotations
@@ -19,10 +20,14 @@ _OPTIONS = {
     "maxStringLen": str(2**31 - 1),
 }
 
-# No JSON value starts with this letter.
-_TAG = "s"
+# No JSON value starts with either character.
+_STRING_TAG, _NUMBER_TAG = "s", "#"
+
+# Each pattern resumes where its last match ended (\G), so it never starts inside a string.
 _STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_TAIL}\s*+:)*+")'
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_TAIL}\s*+:)*+)'
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_TAIL})*+)'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
 
 
 def parse(text: Column, schema: str) -> Column:
@@ -50,12 +55,21 @@ def parse_whole(text: Column, schema: str) -> Column:
     return let(parse(envelope, f"sealed map<string, array<{schema}>>, rejected string"), unwrap)
 
 
-def tag_strings(text: Column) -> Column:
-    """Mark every string value, so that taking `text` apart level by level never parses one."""
-    return F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}({_STRING_TAIL})", f"$1{_TAG}$2")
+def may_be_respelt(field: Column) -> Column:
+    """Whether a string field of untagged JSON could have come from a fractional number."""
+    return field.contains(".") & field.rlike(r"\A[-\d\[{]")
+
+
+def tag_values(text: Column) -> Column:
+    """Make strings and numbers marked strings, which survive being taken apart level by level."""
+    strings = rf'{_UP_TO_STRING_VALUE}"({_STRING_TAIL})'
+    marked = F.regexp_replace(text, strings, f'$1"{_STRING_TAG}$2')
+    return F.regexp_replace(marked, f"{_UP_TO_NUMBER}({_NUMBER})", f'$1"{_NUMBER_TAG}$2"')
 
 
 def untag(value: Column) -> Column:
     """A value out of tagged JSON: a string's content, or the JSON text of anything else."""
-    nested = F.regexp_replace(value, f"{_UP_TO_STRING_VALUE}{_TAG}({_STRING_TAIL})", "$1$2")
-    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2))).otherwise(nested)
+    tagged = rf'(?:("){_STRING_TAG}({_STRING_TAIL})|"{_NUMBER_TAG}([^"]++)")'
+    nested = F.regexp_replace(value, _UP_TO_STRING_VALUE + tagged, "$1$2$3$4")
+    is_scalar = value.startswith(_STRING_TAG) | value.startswith(_NUMBER_TAG)
+    return F.when(is_scalar, F.substr(value, F.lit(2))).otherwise(nested)

@@ -30,11 +30,12 @@ def read_recent_features(spark: SparkSession, data_dir: str, run_date: date) ->
     return read_features(spark, data_dir, trailing_days(run_date).covers("order_date"))
 
 
-def read_model(
-    spark: SparkSession, data_dir: str, name: str = scoring.CURRENT_MODEL
-) -> scoring.Scorer:
-    """The stored model `name`."""
-    return scoring.stored_model(read_table(spark, data_dir, "margin_model"), name)
+def read_model(spark: SparkSession, data_dir: str, name: str | None = None) -> scoring.Scorer:
+    """The stored model `name`, by default the current one. A mistyped name is an error."""
+    terms = read_table(spark, data_dir, "margin_model")
+    if name and terms.where(terms.model_name == name).isEmpty():
+        raise ValueError(f"the table margin_model holds no model named {name!r}")
+    return scoring.stored_model(terms, name or scoring.CURRENT_MODEL)
 
 
 def read_recent_scores(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:

@@ -54,7 +54,7 @@ def learned_conversion_adjustments(
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Write the conversion upload from a freshly trained model, and compare it with real margins."""
+    """Write the conversion upload from a newly trained model, and compare it with real margins."""
     output_dir = output_dir or new_folder(spark, "model")
     scored = _train_and_score(spark, data_dir, output_dir, in_utc(run_time).date())
     order_clicks = read_table(spark, data_dir, "order_clicks")
@@ -155,7 +155,7 @@ def vendor_intake_forecast(
 ) -> DataFrame:
     """Each active vendor's expected lines per day for the two weeks from `first_date`.
 
-    By default those are the two weeks before the run, where the forecast can be judged.
+    By default those are the two weeks before the run, for which the actual lines are known.
     """
     first_date = first_date or run_date - timedelta(forecast.HORIZON_DAYS)
     horizon = DateRange(first_date, first_date + timedelta(forecast.HORIZON_DAYS - 1))

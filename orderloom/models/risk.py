@@ -40,8 +40,9 @@ def learn(examples: DataFrame, outcome: str, spreads: Mapping[str, float]) -> Da
     """The terms of a scorecard for the boolean `outcome`, from the rows where it is known."""
     entries = [F.lit(INTERCEPT), F.lit("")]
     entries += [part for name in spreads for part in (F.lit(name), F.col(name))]
+    values = F.explode(F.create_map(*entries)).alias("feature", "feature_value")
     counts = materialize(
-        examples.select(outcome, F.explode(F.create_map(*entries)).alias("feature", "feature_value"))
+        examples.select(outcome, values)
         .dropna()
         .groupBy("feature", "feature_value")
         .agg(F.count("*").alias("lines"), F.count_if(outcome).alias("events"))

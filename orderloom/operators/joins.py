@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is salted if it may hold more than this share of the rows. Adaptive execution splits
 # whatever milder skew is left.
 HOT_KEY_SHARE = 0.01
 
+# A stream's hot keys cannot be known ahead, so all its keys are salted, which copies the whole
+# lookup this many times. A lookup above the size limit is not copied; skew is then left to
+# adaptive execution, within a batch of limited size.
+STREAM_SALTS = 8
+MAX_STREAM_SALTED_BYTES = 1024**3
+
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 32
 _SALT = "_salt"
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a flat `lookup` is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    Spark's estimate ignores filters and aggregation, so a lookup cut from a large table looks
-    large too, and adaptive execution only learns better once the other side has been shuffled.
-    Such a lookup is therefore measured first.
-    """
+    """Whether a flat `lookup` is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
-        return True
-    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(lookup.columns))
-    for name, data_type in lookup.dtypes:
-        if data_type in ("string", "binary"):
-            row_bytes += F.zeroifnull(F.octet_length(name))
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return limit >= 0 and _is_within(lookup, limit)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -55,19 +48,23 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be a {how} join")
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if facts.isStreaming:
-        is_hot = F.lit(True)
-    else:
-        # One pass without a shuffle by key, which names at most 1 / HOT_KEY_SHARE keys.
-        hot_keys = facts.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()[0]
-        is_hot = F.col(key).isin(hot_keys)
+    is_hot, salts = _salting(facts, lookup, key)
     salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = lookup.withColumn(_SALT, F.explode(every_salt))
     return facts.withColumn(_SALT, salt).join(copies, [key, _SALT], how).drop(_SALT)
 
 
+def narrow_to(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the `facts` whose `key` is not `wanted`, if that is possible without a shuffle.
+
+    This only saves work for a later step that would ignore those rows anyway. If the wanted keys
+    are too many to broadcast, all `facts` are kept.
+    """
+    keys = wanted.select(key)
+    return facts.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else facts
+
+
 def flag_matches(facts: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether `lookup` holds the row's `key`. No row is multiplied."""
     keys = lookup.select(key).distinct().withColumn(flag, F.lit(True))
@@ -78,3 +75,28 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """The non-null `keys` that occur more than once, with their number of `copies`."""
     counted = rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("copies"))
     return counted.where(F.col("copies") > 1)
+
+
+def _is_within(rows: DataFrame, max_bytes: int) -> bool:
+    """Go by Spark's estimate if that is small enough, and measure the rows otherwise.
+
+    The estimate ignores filters and aggregation, so a lookup cut from a large table looks large
+    too, and adaptive execution only learns better once the other side has been shuffled.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes:
+        return True
+    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))
+    for name, data_type in rows.dtypes:
+        if data_type in ("string", "binary"):
+            row_bytes += F.zeroifnull(F.octet_length(name))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
+
+def _salting(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[Column, int]:
+    """Which keys to salt, and with how many salts."""
+    if facts.isStreaming:
+        return F.lit(True), STREAM_SALTS if _is_within(lookup, MAX_STREAM_SALTED_BYTES) else 1
+    # One pass without a shuffle by key, which names at most 1 / HOT_KEY_SHARE keys.
+    hot_keys = facts.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()[0]
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.col(key).isin(hot_keys), tasks

@@ -68,7 +68,7 @@ def running_totals(
         sum_type = sums.schema[name].dataType
         columns[name] = running.cast(sum_type)
         columns[f"{name}_overall"] = F.lit(overall).cast(sum_type)
-    return sliced.withColumns(columns).drop(_SLICE)
+    return sliced.repartitionById(len(slices), _SLICE).withColumns(columns).drop(_SLICE)
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], column: str) -> DataFrame:

@@ -10,7 +10,7 @@ from orderloom.conversions import adjustments, log
 from orderloom.functions.dates import in_utc
 from orderloom.margin import features, scoring
 from orderloom.margin.queries import read_model, read_recent_features, read_recent_lines
-from orderloom.margin.scoring import CURRENT_MODEL, Scorer
+from orderloom.margin.scoring import Scorer
 from orderloom.models.saved import load_scorer
 from orderloom.periods import DEFAULT_RUN_TIME
 from orderloom.sources.catalog import Warehouse
@@ -119,13 +119,14 @@ def conversion_adjustment_run(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    model_name: str = CURRENT_MODEL,
+    model_name: str | None = None,
     model_path: str | None = None,
 ) -> DataFrame:
     """Run the whole margin job, or complete it if it stopped, and return the log.
 
-    The model is `model_name` in the table `margin_model`, unless `model_path` names an ONNX file
-    or a saved Spark ML pipeline. To restart a run, give the same `run_time` again.
+    The model is the current one in the table `margin_model`, unless `model_name` picks another or
+    `model_path` names an ONNX file or a saved Spark ML pipeline. To restart a run, give the same
+    `run_time` again.
     """
     if model_path:
         model = load_scorer(spark, model_path)
@@ -166,7 +167,7 @@ def margin_batch_score(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    model_name: str = CURRENT_MODEL,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Score the last 32 days with a stored model, and return the rows as stored."""
     model = read_model(spark, data_dir, model_name)

@@ -11,7 +11,7 @@ from orderloom.functions.conditions import first_match, is_true
 from orderloom.functions.dates import age_in_days
 from orderloom.functions.money import as_total, total, total_or_zero
 from orderloom.operators.aggregates import union_all
-from orderloom.operators.joins import broadcast_if_small, repeated_keys
+from orderloom.operators.joins import narrow_to, repeated_keys
 from orderloom.periods import DateRange
 
 
@@ -34,11 +34,12 @@ def join_inflation(
 ) -> DataFrame:
     """The repeated keys of the lookup `name`, with the lines and value that joining it adds."""
     repeated = repeated_keys(lookup.select(as_column(key).alias("key")), "key")
-    per_key = lines.groupBy(as_column(line_key).alias("key")).agg(
+    keyed = narrow_to(lines.select(as_column(line_key).alias("key"), "b_gmv"), repeated, "key")
+    per_key = keyed.groupBy("key").agg(
         F.count("*").alias("lines"), total_or_zero("b_gmv").alias("gmv")
     )
     extra_copies = F.col("copies") - 1
-    return per_key.join(broadcast_if_small(repeated), "key").select(
+    return per_key.join(repeated, "key").select(
         F.lit(name).alias("lookup"),
         F.col("key").cast("string").alias("lookup_key"),
         "copies",

@@ -15,6 +15,10 @@ class Folder:
         self._root = self._path_type(path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute(self) -> str:
+        """The folder's full path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted, without hidden ones."""
         if not self._fs.exists(self._root):

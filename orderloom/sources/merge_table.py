@@ -19,7 +19,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from orderloom.operators.joins import broadcast_if_small
 from orderloom.sources.files import Folder
@@ -31,10 +31,57 @@ Reducer = Callable[[DataFrame], DataFrame]
 class Version:
     """A state of a table: the writes that make up each period, and how far its source was read."""
 
+    schema: dict
     number: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
     progress: int | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, number: int | None = None) -> Version | None:
+        """The version `number` of the table at `path`, by default the latest; None if absent."""
+        versions = Folder(spark, f"{path}/versions")
+        if number is None:
+            number = max((int(name.split(".")[0]) for name in versions.names()), default=0)
+        text = versions.read(f"{number}.json")
+        return cls(**json.loads(text)) if text else None
+
+    def folders(self, path: str, periods: Collection[str] | None = None) -> list[str]:
+        """The folders that hold all rows, or those of some `periods`."""
+        return [
+            f"{path}/data/{write}/period={period}"
+            for period, writes in self.writes.items()
+            if periods is None or period in periods
+            for write in writes
+        ]
+
+    def read(
+        self, spark: SparkSession, path: str, periods: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows in `folders`."""
+        schema = StructType.fromJson(self.schema)
+        if folders := self.folders(path, periods):
+            return spark.read.schema(schema).parquet(*folders)
+        return spark.createDataFrame([], schema).limit(0)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the `MergeTable` at `path`."""
+    return _latest(spark, path).read(spark, path)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """What a retention job may remove from the `MergeTable` at `path` while no job writes to it."""
+    in_use = set(_latest(spark, path).folders(path))
+    writes = (f"{path}/data/{write}" for write in Folder(spark, f"{path}/data").names())
+    folders = (f"{write}/{period}" for write in writes for period in Folder(spark, write).names())
+    return [folder for folder in folders if folder not in in_use]
+
+
+def _latest(spark: SparkSession, path: str) -> Version:
+    if version := Version.load(spark, path):
+        return version
+    raise FileNotFoundError(f"nothing has been merged into {path}")
+
 
 class MergeTable:
     """Rows identified by `keys` and stored by `period`, a coarse date or a short plain label.
@@ -57,22 +104,13 @@ class MergeTable:
         self.keys = list(keys)
         period = F.lit("all") if period is None else period
         self._period = F.coalesce(period.cast("string"), F.lit("none")).alias("period")
-        self._versions = Folder(spark, f"{path}/versions")
-
-    def version(self, number: int | None = None) -> Version:
-        """The version `number`, by default the latest. Version 0 is the empty table."""
-        if number is None:
-            number = max((int(name.split(".")[0]) for name in self._versions.names()), default=0)
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._versions.read(f"{number}.json")))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, optionally only those of some `periods`."""
-        return self._read(self.version(), periods)
+        return self._read(self._version(), periods)
 
     def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that `rows` would be stored in."""
+        """The periods that `rows` would be stored in. The calendar bounds their number."""
         return {row.period for row in rows.select(self._period).distinct().collect()}
 
     def merge(self, load: DataFrame, reduce: Reducer, batch_id: int | None = None) -> None:
@@ -81,7 +119,7 @@ class MergeTable:
         A `reduce` that adds up must not see a load twice. Give such loads rising `batch_id`s,
         and one that has been merged already is skipped.
         """
-        base = self.version()
+        base = self._version()
         if None not in (batch_id, base.progress) and batch_id <= base.progress:
             return
         periods = self._periods_holding(base, load)
@@ -89,23 +127,22 @@ class MergeTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add each different row that is not stored yet. Nothing is rewritten."""
-        base = self.version()
-        rows = rows.select(*self.schema.names)
-        new = rows.distinct()
+        base = self._version()
+        new = rows.select(*self.schema.names).distinct()
         if base.writes:
             new = new.subtract(self._read(base, self.periods_of(rows)))
         self._commit(base, (), new)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove every stored row whose key is among the non-null `keys`, and add `rows`."""
-        base = self.version()
+        base = self._version()
         periods = self._periods_holding(base, keys)
         kept = self._read(base, periods).join(keys.select(*self.keys), self.keys, "left_anti")
         self._commit(base, periods, kept.unionByName(rows))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
-        base = self.version()
+        base = self._version()
         self._commit(base, base.writes, rows)
 
     def refresh_from(self, source: MergeTable, summarise: Reducer) -> None:
@@ -114,32 +151,17 @@ class MergeTable:
         Only the periods that changed since the last refresh are summarised again, however many
         versions ago that was. A job that stops between the two tables thus loses nothing.
         """
-        base, latest = self.version(), source.version()
-        seen = source.version(base.progress or 0).writes
+        base, latest = self._version(), source._version()
+        seen = source._version(base.progress or 0).writes
         changed = {p for p in {*seen, *latest.writes} if seen.get(p) != latest.writes.get(p)}
         if changed:
             self._commit(base, changed, summarise(source._read(latest, changed)), latest.number)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the latest version does not use, for a retention job between merges."""
-        in_use = set(self._folders(self.version()))
-        writes = (f"{self.path}/data/{w}" for w in Folder(self.spark, f"{self.path}/data").names())
-        folders = (f"{w}/{period}" for w in writes for period in Folder(self.spark, w).names())
-        return [folder for folder in folders if folder not in in_use]
-
-    def _folders(self, version: Version, periods: Collection[str] | None = None) -> list[str]:
-        return [
-            f"{self.path}/data/{write}/period={period}"
-            for period, writes in version.writes.items()
-            if periods is None or period in periods
-            for write in writes
-        ]
+    def _version(self, number: int | None = None) -> Version:
+        return Version.load(self.spark, self.path, number) or Version(self.schema.jsonValue())
 
     def _read(self, version: Version, periods: Collection[str] | None = None) -> DataFrame:
-        folders = self._folders(version, periods)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return version.read(self.spark, self.path, periods)
 
     def _periods_holding(self, version: Version, rows: DataFrame) -> set[str]:
         """Keys are matched by hash: nulls match, and a collision only costs an extra rewrite."""
@@ -148,6 +170,12 @@ class MergeTable:
         key_hash = F.xxhash64(*self.keys).alias("key_hash")
         wanted = broadcast_if_small(rows.select(key_hash).distinct())
         stored = self._read(version).select("*", key_hash)
+        leading = self.schema[self.keys[0]]
+        if isinstance(leading.dataType, IntegralType):
+            # Ids tend to rise with time, so their range lets the scan skip the older files.
+            key = F.col(leading.name)
+            low, high = rows.agg(F.min(key), F.max(key)).first()
+            stored = stored.where(key.between(low, high) | key.isNull())
         return self.periods_of(stored.join(wanted, "key_hash", "left_semi"))
 
     def _commit(
@@ -160,5 +188,8 @@ class MergeTable:
         for name in Folder(self.spark, folder).names():
             period = name.removeprefix("period=")
             writes[period] = [*writes.get(period, []), write]
-        version = Version(base.number + 1, writes, base.progress if progress is None else progress)
-        self._versions.publish(f"{version.number}.json", json.dumps(asdict(version)))
+
+        progress = base.progress if progress is None else progress
+        version = Version(self.schema.jsonValue(), base.number + 1, writes, progress)
+        versions = Folder(self.spark, f"{self.path}/versions")
+        versions.publish(f"{version.number}.json", json.dumps(asdict(version)))

@@ -1,4 +1,9 @@
-"""The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
+"""The input tables.
+
+A `data_dir` is either a folder that holds each table as `<name>.parquet`, a Parquet file or a
+folder of them, or `catalog:<database>` for tables of those names in the session's catalog.
+`catalog:` alone means the current database.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.sources.files import Folder
 from orderloom.sources.schemas import SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 
 class MissingColumnsError(ValueError):
     """An input table lacks columns that its declared schema requires."""
@@ -14,18 +21,23 @@ class MissingColumnsError(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `name`, with exactly its declared columns."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return conform(spark.table(_catalog_name(data_dir, name)), name)
     path = _checked_path(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path).to(SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The input table `name` as a stream that picks up each of its files once."""
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if data_dir.startswith(CATALOG_PREFIX):
+        return conform(reader.table(_catalog_name(data_dir, name)), name)
     path = _checked_path(spark, data_dir, name)
     if Folder(spark, data_dir).has_file(f"{name}.parquet"):
         # The file source takes a folder or a pattern, but not the path of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).to(SCHEMAS[name])
+    return reader.schema(SCHEMAS[name]).parquet(path).to(SCHEMAS[name])
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -41,6 +53,11 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _catalog_name(data_dir: str, name: str) -> str:
+    database = data_dir.removeprefix(CATALOG_PREFIX)
+    return f"{database}.{name}" if database else name
+
+
 def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
     path = f"{data_dir}/{name}.parquet"
     _require_columns(spark.read.parquet(path), name)

@@ -126,7 +126,7 @@ def line_order_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_rupee_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's value rounded as the scorecard rounds, halves away from zero."""
+    """Each line's value in whole rupees as on the scorecard, halves away from zero."""
     whole = whole_units("b_gmv").alias("whole_gmv")
     return read_table(spark, data_dir, "order_lines").select("line_id", "b_gmv", whole)
 

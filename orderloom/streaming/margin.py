@@ -13,7 +13,7 @@ from orderloom.conversions.adjustments import CONVERSION_KEY
 from orderloom.functions.dates import in_utc
 from orderloom.margin import features, scoring
 from orderloom.margin.queries import read_model
-from orderloom.operators.joins import broadcast_if_small, lookup_join, salted_join
+from orderloom.operators.joins import lookup_join, narrow_to, salted_join
 from orderloom.periods import DEFAULT_RUN_TIME, trailing_days
 from orderloom.sources.merge_table import MergeTable
 from orderloom.sources.schemas import SCHEMAS
@@ -107,8 +107,7 @@ class ConversionValues:
 
         pairs = lookup_join(earlier_clicks.unionByName(new_clicks), new_orders, "order_no", "inner")
         if batch_id > 0:
-            clicked = broadcast_if_small(new_clicks.select("order_no").distinct())
-            waiting = earlier_orders.join(clicked, "order_no", "left_semi")
+            waiting = narrow_to(earlier_orders, new_clicks, "order_no")
             pairs = pairs.unionByName(salted_join(new_clicks, waiting, "order_no", "inner"))
         with cached(self._summed(adjustments.with_conversion_time(pairs))) as added:
             self.table.merge(added, self._summed, batch_id)

@@ -53,7 +53,7 @@ def vendor_rank_movement(
 def vendor_chase_list(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The overdue lines to raise first with each vendor, judged by their current versions."""
+    """The overdue lines to raise first with each vendor, going by their current versions."""
     open_lines = currently_open(read_table(spark, data_dir, "order_lines"))
     return performance.chase_list(open_lines, run_date)
 

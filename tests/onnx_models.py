@@ -29,7 +29,8 @@ def row_mean(width):
 
 
 def _model(nodes, inputs, output):
-    graph = _message(*((1, n) for n in nodes), (2, "test"), *((11, i) for i in inputs), (12, output))
+    fields = [(1, node) for node in nodes] + [(11, tensor) for tensor in inputs]
+    graph = _message(*fields, (2, "test"), (12, output))
     return _message((1, 8), (7, graph), (8, _message((2, 17))))
 
 

@@ -44,6 +44,9 @@ ODD_FILES = [
     '{"chatData": {"s": {}},}',
     '{"chatData": {"s": {"createdAt": NaN}}}',
     '{"chatData": {"s": {"createdAt": null5}}}',
+    '{"chatData": {"s": {"createdAt": 01.5}}}',
+    '{"chatData": {"s": {"createdAt": 1.5, "x": 1.}}}',
+    '{"chatData": {1.5: {"createdAt": 1.5}}}',
     '{"chatData": {"s": {"conversation": [{"msgText": "cut',
     "{'chatData': {}}",
     '{"chatdata": {"s": {}}}',
@@ -61,8 +64,9 @@ SCALARS = st.one_of(
     st.none(),
     st.booleans(),
     st.integers(),
+    st.floats(allow_nan=False, allow_infinity=False),
     st.text('ab é"\\:,{}[]\n', max_size=6),
-    st.sampled_from(['{"createdAt": 1}', '{"msgText": "x"}', "[{}]", '":null', "s"]),
+    st.sampled_from(['{"createdAt": 1}', '{"msgText": "x"}', "[{}]", '":null', "s", "#1.5,"]),
 )
 VALUES = SCALARS | st.lists(SCALARS, max_size=2) | st.dictionaries(st.just("s"), SCALARS)
 MESSAGES = st.fixed_dictionaries({}, optional=dict.fromkeys((*MESSAGE_MEMBERS, "meta"), VALUES))
@@ -151,6 +155,12 @@ def test_generated_files_are_read_like_python_reads_them(spark, bodies):
     assert_read_like_python(spark, bodies)
 
 
+def test_numbers_keep_their_spelling(spark):
+    body = '{"chatData": {"s": {"createdAt": 976000000.50, "sessionEndTime": [ 1e3, "2" ]}}}'
+    times = versions(spark, body).select(*SESSION_TIMES)
+    assert tuples(times) == [("976000000.50", None, '[1e3,"2"]')]
+
+
 def test_faulty_exports_are_quarantined_with_their_text(spark, tmp_path):
     bodies = ['{"chatData": {}}', "cut {", '{"chatData": {"s": {}}}']
     shop = write_shop(tmp_path / "shop", chat_exports=[export(*file) for file in enumerate(bodies)])

@@ -144,6 +144,12 @@ def test_the_next_run_replaces_the_tables_and_may_use_another_model(spark, tiny_
     assert tuples(log.run_totals(result))[1:] == [(TODAY, 1, 0, 50), (TOMORROW, 1, 0, 60)]
 
 
+def test_a_mistyped_model_name_uploads_nothing(spark, tiny_shop, tmp_path):
+    with pytest.raises(ValueError, match="no model named 'canidate'"):
+        margin_run.conversion_adjustment_run(spark, tiny_shop, str(tmp_path), model_name="canidate")
+    assert not (tmp_path / "upload").exists()
+
+
 def test_a_restart_logs_what_was_exported_whatever_happened_since(spark, tiny_shop, tmp_path):
     warehouse = open_warehouse(spark, tiny_shop, str(tmp_path))
     MarginRun(warehouse, tiny_shop).export()

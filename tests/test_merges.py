@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.plans.merges import CurrentChats, CurrentConversions, CurrentOrderLines
-from orderloom.sources.merge_table import MergeTable
+from orderloom.sources.merge_table import MergeTable, read_merged, superseded_folders
 from orderloom.sources.schemas import LONG, TEXT, struct_of
 from orderloom.sources.tables import read_table
 from tests.support import assert_matches_statement, export, frame, rows_of, tuples
@@ -27,9 +27,14 @@ def table(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_periods_that_hold_its_keys(spark, table):
     table.merge(rows_of(spark, SCHEMA, [(2, "c", 10), (None, None, 10)]), add_up)
-    assert tuples(table.read()) == [(None, None, 13), (1, "a", 1), (2, "c", 12)]
-    superseded = sorted(folder.rsplit("=", 1)[1] for folder in table.superseded_folders())
-    assert superseded == ["b", "none"]
+    assert tuples(read_merged(spark, table.path)) == [(None, None, 13), (1, "a", 1), (2, "c", 12)]
+    superseded = superseded_folders(spark, table.path)
+    assert sorted(folder.rsplit("=", 1)[1] for folder in superseded) == ["b", "none"]
+
+
+def test_a_wrong_path_is_not_taken_for_an_empty_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_merged(spark, str(tmp_path))
 
 
 def test_a_batch_is_added_once(spark, table):
@@ -91,7 +96,7 @@ def test_logged_runs_merge_in_any_order(spark, small_shop, tmp_path):
 def test_a_newer_chat_replaces_all_messages_even_after_a_stop(spark, tmp_path, monkeypatch):
     def load(export_id, exported_at, **texts):
         # The chat texts are made up for the test.
-        sessions = {s: {"conversation": [{"msgText": t} for t in said]} for s, said in texts.items()}
+        sessions = {key: {"conversation": [{"msgText": t} for t in texts[key]]} for key in texts}
         return frame(spark, "chat_exports", export(export_id, sessions, exported_at))
 
     def stop(*_):

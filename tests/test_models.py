@@ -225,7 +225,7 @@ def test_one_sale_day_does_not_carry_into_the_forecast():
 
 def test_sessions_on_different_subjects_get_different_topics(spark):
     # The chat texts are made up for the test.
-    texts = ["My parcel is late", "parcel late, hello?", "Wrong tax invoice", "the tax invoice", "👍"]
+    texts = ["My parcel is late", "parcel late?", "Wrong tax invoice", "the tax invoice", "👍"]
     sessions = {
         f"s{n}": {"createdAt": 1, "conversation": [{"msgType": "user", "msgText": text}]}
         for n, text in enumerate(texts * 4)

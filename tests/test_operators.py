@@ -48,6 +48,13 @@ def test_a_lookup_is_measured_when_its_estimate_is_too_large(spark, configure):
     assert not joins.fits_broadcast(few.withColumn("text", F.repeat(F.lit("x"), 500)))
 
 
+def test_narrowing_is_skipped_when_it_would_need_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    facts = spark.range(100_000)
+    assert joins.narrow_to(facts, spark.range(10), "id").count() == 10
+    assert joins.narrow_to(facts, spark.range(50_000), "id") is facts
+
+
 def test_latest_per_key_prefers_the_newer_then_the_greater_row(spark):
     rows = [(1, None, "z"), (1, 1, "a"), (2, 5, None), (2, 5, "B"), (2, 5, "a"), (None, None, None)]
     versions = rows_of(spark, "key int, version int, value string", rows * 2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from types import SimpleNamespace
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ from orderloom.sources import scratch
 from orderloom.sources.catalog import Warehouse
 from orderloom.sources.files import Folder
 from orderloom.sources.jdbc import Database
-from orderloom.sources.tables import MissingColumnsError, read_table
+from orderloom.sources.tables import MissingColumnsError, read_table, stream_table
 from tests.support import assert_same, deliver, frame, load, tuples
 
 
@@ -30,6 +31,16 @@ def test_a_table_may_be_partitioned_and_have_further_columns(spark, small_shop,
     assert_same(read_table(spark, str(tmp_path), "margin_lines"), lines)
 
 
+def test_tables_can_come_from_the_catalog(spark, small_shop):
+    warehouse = Warehouse(spark)
+    owners = warehouse.replace_table("ops_owners", read_table(spark, small_shop, "ops_owners"))
+    assert_same(read_table(spark, f"catalog:{warehouse.database}", "ops_owners"), owners)
+    assert stream_table(spark, f"catalog:{warehouse.database}", "ops_owners", 1).isStreaming
+
+    owners.createOrReplaceTempView("ops_owners")
+    assert_same(read_table(spark, "catalog:", "ops_owners"), owners)
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """An embedded in-memory database with two schemas, and the tables copied into it."""
@@ -93,6 +104,14 @@ def test_batches_append_once_each_and_outlive_their_catalog(spark, tmp_path):
     assert tuples(warehouse.appended("log")) == tuples(elsewhere.appended("log")) == [(0,), (0,)]
 
 
+def test_a_warehouse_may_be_given_a_relative_path_with_spaces(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "my tables"))
+    warehouse.replace_table("numbers", spark.range(2))
+    warehouse.append_batch("log", "a", spark.range(1))
+    assert spark.read.parquet(f"{tmp_path}/my tables/numbers").count() == 2
+    assert warehouse.appended("log").count() == 1
+
+
 def test_a_control_file_is_published_only_once(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "new"))
     assert (folder.names(), folder.read("marker")) == ([], None)

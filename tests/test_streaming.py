@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -64,6 +65,14 @@ def test_a_late_open_version_does_not_reopen_a_line(spark, tmp_path):
     assert open_lines_after("2000-12-01", "Confirmed") == []
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
+    shop = write_shop(tmp_path / "shop", order_lines=[{"line_id": 1, "line_status": "Packed"}])
+    backlog.stream_open_backlog(spark, shop, str(tmp_path))
+    deliver(shop, "order_lines", [{"line_id": 2, "line_status": "Packed"}])
+    os.utime(f"{shop}/order_lines.parquet/part-1.parquet", (10**9, 10**9))
+    assert backlog.stream_open_backlog(spark, shop, str(tmp_path)).first().open_lines == 2
+
+
 def test_a_newer_session_withdraws_what_the_older_one_added(spark, tmp_path):
     shop = write_shop(tmp_path / "shop")
 

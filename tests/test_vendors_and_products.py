@@ -56,7 +56,8 @@ def test_vendor_reach_is_close_to_the_exact_counts(spark, large_shop):
 
 
 def test_heavy_skus_are_within_their_error_bounds(spark, shop):
-    sql = f"SELECT lower(sku), count(*) FROM ({statement('open_lines')}) WHERE sku NOTNULL GROUP BY 1"
+    sql = f"""SELECT lower(sku), count(*) FROM ({statement("open_lines")})
+        WHERE sku IS NOT NULL GROUP BY 1"""
     counts = dict(tuples(run_sql(shop, sql)))
     lines = sum(counts.values())
     reported = tuples(approx_backlog_heavy_skus(spark, shop))
