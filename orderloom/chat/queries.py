@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.chat import activity, flatten
 from orderloom.chat.parsing import SESSION_TIMES
-from orderloom.fulfilment.orders import currently_open
+from orderloom.fulfilment.orders import current_where
+from orderloom.fulfilment.rules import is_open
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.tables import read_table, write_parquet
 
@@ -65,5 +66,5 @@ def chat_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_open_order_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders to escalate: the customer has asked about them and they are still open."""
-    open_lines = currently_open(read_table(spark, data_dir, "order_lines"))
+    open_lines = current_where(read_table(spark, data_dir, "order_lines"), is_open())
     return activity.open_order_mentions(read_session_versions(spark, data_dir), open_lines)

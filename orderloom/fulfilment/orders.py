@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.fulfilment import rules
@@ -11,6 +11,8 @@ from orderloom.functions.money import total
 from orderloom.operators.aggregates import latest_per_key
 from orderloom.operators.joins import narrow_to
 
+OPEN_PERIOD = "open"
+
 
 def current_versions(order_lines: DataFrame) -> DataFrame:
     """Each line's row from the latest load, whole. Ties go to the greater row."""
@@ -26,14 +28,20 @@ def current_states(order_lines: DataFrame) -> DataFrame:
     return current_versions(order_lines.drop("allocated_vendor_name"))
 
 
-def currently_open(order_lines: DataFrame) -> DataFrame:
-    """The `current_states` that are open.
+def current_where(order_lines: DataFrame, condition: Column) -> DataFrame:
+    """The `current_states` that satisfy a selective `condition`, such as being open.
 
-    Only a line with an open version can be among them. While the ids of those can be broadcast,
-    the long history of closed lines is left out before the shuffle.
+    Only a line with such a version can be among them. While the ids of those can be broadcast,
+    the long history of other lines is left out before the shuffle.
     """
-    candidates = narrow_to(order_lines, order_lines.where(rules.is_open()), "line_id")
-    return current_states(candidates).where(rules.is_open())
+    candidates = narrow_to(order_lines, order_lines.where(condition), "line_id")
+    return current_states(candidates).where(condition)
+
+
+def storage_period() -> Column:
+    """Where a current line is stored: with the open lines, which keep changing, or by month."""
+    month = F.trunc("order_date", "month").cast("string")
+    return F.when(rules.is_open(), OPEN_PERIOD).otherwise(month)
 
 
 def open_totals(open_lines: DataFrame, key: str) -> DataFrame:

@@ -19,7 +19,9 @@ def first_match(rules: Mapping[str, Column], default: str | None = None) -> Colu
 
 def all_matches(rules: Mapping[str, Column]) -> Column:
     """The names of all rules that hold, as an array in rule order."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in rules.items())))
+    # `array_compact` would do, but takes the whole projection out of code generation.
+    names = (F.when(holds, name).otherwise("") for name, holds in rules.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def is_true(condition: Column) -> Column:

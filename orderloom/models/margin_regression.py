@@ -10,41 +10,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.aggregates import union_all
 from orderloom.periods import DateRange
-from orderloom.sources.scratch import cached, materialize
+from orderloom.sources.scratch import materialize
 
 # Carriers bill a kilogram per 5,000 cubic centimetres at least. A unit weight above 100 was
 # keyed in grams. Parcels are limited to a tonne, so that one typing error cannot tilt the fit.
 _UNIT_KG = "greatest(if(weight > 100, weight / 1000, weight), length * breadth * height / 5000)"
 _UNITS = "double(greatest(order_quantity, 1))"
+_CAME_BACK = "lower(state) RLIKE 'rto|return'"
 
-# Factor -> its value in terms of feature columns. None of them reveals freight or the real margin.
+# Factor -> its value in terms of feature columns, always a finite number. None of them uses
+# freight, the return flag or the real margin.
 FACTORS = {
     "gross_profit": "gp",
-    "return": "if(lower(state) RLIKE 'rto|return', gp, 0)",
+    "known_return": f"if({_CAME_BACK}, gp, 0)",
+    "cash_on_delivery": f"if({_CAME_BACK}, 0, if(lower(payment_mode) = 'cod', gp, 0))",
     "parcel_weight": f"least(greatest(nanvl({_UNIT_KG} * {_UNITS}, 0), 0), 1000)",
     "unweighed_units": f"if({_UNIT_KG} > 0, 0, least({_UNITS}, 1000))",
-    "category": "category",
-    "warehouse": "warehouse_code",
-    "payment": "lower(payment_mode)",
 }
 
-_INPUTS = {factor: f"{factor}_input" for factor in FACTORS}
-_HASH_SLOTS = 256
 _RIDGE = 0.01
 
 
 def train(features: DataFrame) -> PipelineModel:
     """Fit `cm` on the feature rows that have one. The pipeline takes plain feature rows."""
-    with cached(_examples(features)) as examples:
-        return PipelineModel([*_encoder().stages, _fit(examples)])
+    return PipelineModel([_deriver(), _assembler(), _fit(_examples(features))])
 
 
 def backtest(features: DataFrame, weeks: Sequence[DateRange]) -> DataFrame:
@@ -52,26 +47,26 @@ def backtest(features: DataFrame, weeks: Sequence[DateRange]) -> DataFrame:
 
     `baseline_mae` is the error of always predicting the mean of the same training rows.
     """
-    examples = materialize(_examples(features))
+    examples = _examples(features)
     cm = F.col("cm")
     pasts = [F.col("order_date") < week.first for week in weeks]
     means = examples.agg(*(F.avg(F.when(past, cm)) for past in pasts)).first()
 
-    # All weeks are evaluated in one pass, each model into a column of its own.
-    scored, results = examples, []
-    for number, (week, past, mean) in enumerate(zip(weeks, pasts, means, strict=True)):
-        predicted = f"predicted_{number}"
-        scored = _fit(examples.where(past)).setPredictionCol(predicted).transform(scored)
+    # All weeks are evaluated in one pass.
+    results = []
+    for week, past, mean in zip(weeks, pasts, means, strict=True):
+        regression = _fit(examples.where(past))
+        predicted = sum(_terms(regression).values(), F.lit(regression.intercept))
         tested = week.covers("order_date") & F.lit(mean is not None)
         result = F.struct(
             F.lit(week.first).alias("week_start"),
             F.count_if(past).alias("train_rows"),
             F.count_if(week.covers("order_date")).alias("test_rows"),
             F.avg(F.when(tested, F.abs(cm - mean))).alias("baseline_mae"),
-            F.avg(F.when(tested, F.abs(cm - F.col(predicted)))).alias("model_mae"),
+            F.avg(F.when(tested, F.abs(cm - predicted))).alias("model_mae"),
         )
         results.append(result)
-    return scored.agg(F.array(*results).alias("weeks")).select(F.inline("weeks"))
+    return examples.agg(F.array(*results).alias("weeks")).select(F.inline("weeks"))
 
 
 def explain(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -81,21 +76,17 @@ def explain(model: PipelineModel, features: DataFrame) -> DataFrame:
     one that moves the line furthest from the average.
     """
     derive, _, regression = model.stages
-    scored = derive.transform(features).select("line_id", "order_no", *_INPUTS.values())
-    for factor, column in _INPUTS.items():
-        alone = regression.transform(_hasher(column).transform(scored))
-        scored = alone.withColumn(factor, F.col("prediction") - regression.intercept)
-        scored = scored.drop(column, "features", "prediction")
-    scored = materialize(scored)
-
-    means = scored.agg(*(F.zeroifnull(F.avg(factor)).alias(factor) for factor in FACTORS)).first()
+    terms = derive.transform(features).withColumns(_terms(regression))
+    terms = materialize(terms.select("line_id", "order_no", *FACTORS))
+
+    means = terms.agg(*(F.zeroifnull(F.avg(factor)).alias(factor) for factor in FACTORS)).first()
     effects = {factor: F.col(factor) - means[factor] for factor in FACTORS}
     average = F.lit(regression.intercept + sum(means))
     by_size = (
         F.struct(F.abs(effect).alias("size"), F.lit(factor).alias("factor"))
         for factor, effect in effects.items()
     )
-    return scored.select(
+    return terms.select(
         "line_id",
         "order_no",
         sum(effects.values(), average).alias("predicted_cm"),
@@ -105,26 +96,28 @@ def explain(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-def _encoder() -> PipelineModel:
-    inputs = ", ".join(f"{value} AS {_INPUTS[factor]}" for factor, value in FACTORS.items())
-    derive = SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__")
-    return PipelineModel([derive, _hasher(*_INPUTS.values())])
+def _deriver() -> SQLTransformer:
+    factors = ", ".join(f"{value} AS {factor}" for factor, value in FACTORS.items())
+    return SQLTransformer(statement=f"SELECT *, {factors} FROM __THIS__")
+
+
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=list(FACTORS), outputCol="features")
 
 
-def _hasher(*columns: str) -> FeatureHasher:
-    """Hashing needs no vocabulary, skips nulls and has a place for values never seen."""
-    return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_HASH_SLOTS)
+def _terms(regression: LinearRegressionModel) -> dict[str, Column]:
+    slopes = zip(FACTORS, regression.coefficients.toArray().tolist(), strict=True)
+    return {factor: F.col(factor) * slope for factor, slope in slopes}
 
 
 def _examples(features: DataFrame) -> DataFrame:
-    known = features.where(F.isnotnull("cm"))
-    return _encoder().transform(known).select("order_date", "cm", "features")
+    known = _deriver().transform(features.where(F.isnotnull("cm")))
+    return materialize(known.select("order_date", "cm", *FACTORS))
 
 
 def _fit(examples: DataFrame) -> LinearRegressionModel:
     # A prior of one blank line without margin keeps the fit defined when there is no history.
-    zero = F.lit(0.0)
-    blank = array_to_vector(F.array_repeat(zero, _HASH_SLOTS)).alias("features")
-    prior = examples.sparkSession.range(1, numPartitions=1).select(zero.alias("cm"), blank)
-    regression = LinearRegression(labelCol="cm", solver="normal", regParam=_RIDGE)
-    return regression.fit(union_all([examples, prior]))
+    blank = (F.lit(0.0).alias(name) for name in ("cm", *FACTORS))
+    prior = examples.sparkSession.range(1, numPartitions=1).select(*blank)
+    vectors = _assembler().transform(examples.drop("order_date").unionByName(prior))
+    return LinearRegression(labelCol="cm", solver="normal", regParam=_RIDGE).fit(vectors)

@@ -15,8 +15,9 @@ HOT_KEY_SHARE = 0.01
 STREAM_SALTS = 8
 MAX_STREAM_SALTED_BYTES = 1024**3
 
-_BYTES_PER_FIELD = 8
-_BYTES_PER_ROW = 32
+# Spark's row format, in which it applies the broadcast threshold, has a word per field and one
+# for the null flags.
+_WORD_BYTES = 8
 _SALT = "_salt"
 
 
@@ -85,7 +86,7 @@ def _is_within(rows: DataFrame, max_bytes: int) -> bool:
     """
     if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes:
         return True
-    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))
+    row_bytes = F.lit(_WORD_BYTES * (len(rows.columns) + 1))
     for name, data_type in rows.dtypes:
         if data_type in ("string", "binary"):
             row_bytes += F.zeroifnull(F.octet_length(name))

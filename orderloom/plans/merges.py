@@ -17,7 +17,7 @@ from orderloom.chat import flatten
 from orderloom.chat.parsing import MESSAGE_MEMBERS, SESSION_TIMES
 from orderloom.conversions import log
 from orderloom.conversions.adjustments import CONVERSION_KEY, conversion_week
-from orderloom.fulfilment.orders import current_versions
+from orderloom.fulfilment.orders import current_versions, storage_period
 from orderloom.functions.conditions import is_true
 from orderloom.periods import DEFAULT_RUN_DATE
 from orderloom.sources.merge_table import MergeTable
@@ -40,7 +40,7 @@ class CurrentOrderLines:
             f"{output_dir}/current_order_lines",
             SCHEMAS["order_lines"],
             keys=["line_id"],
-            period=F.trunc("order_date", "month"),
+            period=storage_period(),
         )
 
     def merge(self, order_lines: DataFrame) -> None:

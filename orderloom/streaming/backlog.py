@@ -5,17 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.fulfilment import backlog, marketplace, orders, rules
+from orderloom.fulfilment import backlog, marketplace, orders
 from orderloom.periods import DEFAULT_RUN_DATE
 from orderloom.sources.merge_table import MergeTable
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.tables import read_table, stream_table
 from orderloom.streaming.runner import FILES_PER_BATCH, run_streams
 
-_OPEN = "open"
-
 
 def stream_backlog_movement(
     spark: SparkSession,
@@ -58,11 +55,11 @@ def stream_open_backlog(
     output_dir = output_dir or new_folder(spark, "open-backlog")
     arrivals = stream_table(spark, data_dir, "order_lines", files_per_batch)
     arrivals = arrivals.drop("allocated_vendor_name")
-    period = F.when(rules.is_open(), _OPEN).otherwise(F.trunc("order_date", "month").cast("string"))
+    period = orders.storage_period()
     lines = MergeTable(spark, f"{output_dir}/line_states", arrivals.schema, ["line_id"], period)
 
     def vendor_totals() -> DataFrame:
-        by_vendor = orders.open_totals(lines.read([_OPEN]), "allocated_vendor_code")
+        by_vendor = orders.open_totals(lines.read([orders.OPEN_PERIOD]), "allocated_vendor_code")
         return by_vendor.withColumnRenamed("allocated_vendor_code", "vendor_code")
 
     path = f"{output_dir}/open_backlog"

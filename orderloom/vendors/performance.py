@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,13 +26,14 @@ def allocated(lines: DataFrame) -> DataFrame:
     return renamed.where(F.isnotnull("vendor_code"))
 
 
-def chase_list(open_lines: DataFrame, run_date: date, k: int = LINES_TO_CHASE) -> DataFrame:
+def is_overdue(run_date: date) -> Column:
+    """The line is open and old enough for the last band of the ageing report."""
+    return (F.col("order_date") <= run_date - timedelta(OVERDUE_DAYS)) & rules.is_open()
+
+
+def chase_list(overdue_lines: DataFrame, run_date: date, k: int = LINES_TO_CHASE) -> DataFrame:
     """Each vendor's `k` most urgent overdue lines: the oldest first, then the most valuable."""
-    overdue = (
-        allocated(open_lines)
-        .withColumn("age_days", age_in_days("order_date", run_date))
-        .where(F.col("age_days") >= OVERDUE_DAYS)
-    )
+    overdue = allocated(overdue_lines).withColumn("age_days", age_in_days("order_date", run_date))
     urgency = [F.desc("age_days"), F.desc("b_gmv"), "line_id"]
     listed = top_k_per_group(overdue, ["vendor_code"], urgency, k, "priority")
     counts = overdue.groupBy("vendor_code").agg(F.count("*").alias("vendor_overdue_lines"))

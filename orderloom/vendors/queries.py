@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.fulfilment.orders import currently_open
+from orderloom.fulfilment.orders import current_where
 from orderloom.fulfilment.queries import read_report_lines
 from orderloom.periods import DEFAULT_RUN_DATE, trailing_days
 from orderloom.sources.csv_files import write_csv
@@ -54,8 +54,9 @@ def vendor_chase_list(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The overdue lines to raise first with each vendor, going by their current versions."""
-    open_lines = currently_open(read_table(spark, data_dir, "order_lines"))
-    return performance.chase_list(open_lines, run_date)
+    order_lines = read_table(spark, data_dir, "order_lines")
+    overdue = current_where(order_lines, performance.is_overdue(run_date))
+    return performance.chase_list(overdue, run_date)
 
 
 def vendor_ship_times(spark: SparkSession, data_dir: str) -> DataFrame:
