@@ -131,9 +131,10 @@ def daily_balances(lines: DataFrame, days: DateRange) -> DataFrame:
         "shipped": F.when(as_shipped, exit_day),
         "cancelled": F.when(~as_shipped, exit_day),
     }
+    alike = lines.groupBy(*MOVEMENT_DATES.values()).agg(total("b_gmv").alias("b_gmv"))
     # Everything before the range is booked on one extra day, which yields the first opening.
     entries = (
-        _movements(lines.where(F.col("order_date") <= days.last), dates)
+        _movements(alike.where(F.col("order_date") <= days.last), dates)
         .where(F.col("day") <= days.last)
         .withColumn("day", F.greatest("day", F.lit(day_before(days.first))))
     )

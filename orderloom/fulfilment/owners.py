@@ -41,9 +41,8 @@ def unowned_value(lines: DataFrame, ops_owners: DataFrame) -> DataFrame:
 
 def monthly_totals(lines: DataFrame, ops_owners: DataFrame, months: Mapping[str, int]) -> DataFrame:
     """Per owner, `<month>_booked`, `_shipped` and `_cancelled`. A month spans all years."""
-    owned = with_owner_name(lines, ops_owners)
-    valued = owned.withColumns({"month": F.month("order_date"), **rules.gmv_by_outcome()})
-    return valued.groupBy("spoc").agg(*month_pivot("month", months, _OUTCOMES))
+    outcomes = _owner_outcomes(lines, ops_owners).withColumn("month", F.month("order_month"))
+    return outcomes.groupBy("spoc").agg(*month_pivot("month", months, _OUTCOMES))
 
 
 def monthly_rates(lines: DataFrame, ops_owners: DataFrame, months: Mapping[str, int]) -> DataFrame:
@@ -71,9 +70,9 @@ def monthly_rates(lines: DataFrame, ops_owners: DataFrame, months: Mapping[str,
 def rate_history(lines: DataFrame, ops_owners: DataFrame) -> DataFrame:
     """Per owner and calendar month, three shares that add up to 1, and last month's shipped one."""
     monthly = (
-        with_owner_name(lines.where(F.isnotnull("order_date")), ops_owners)
-        .groupBy("spoc", F.trunc("order_date", "month").alias("order_month"))
-        .agg(*(total_or_zero(gmv).alias(name) for name, gmv in rules.gmv_by_outcome().items()))
+        _owner_outcomes(lines.where(F.isnotnull("order_date")), ops_owners)
+        .groupBy("spoc", "order_month")
+        .agg(*(total_or_zero(outcome).alias(outcome) for outcome in _OUTCOMES))
     )
     booked, shipped, cancelled = (F.col(outcome) for outcome in _OUTCOMES)
     by_month = Window.partitionBy("spoc").orderBy("order_month")
@@ -88,3 +87,10 @@ def rate_history(lines: DataFrame, ops_owners: DataFrame) -> DataFrame:
         share(booked - shipped - cancelled, booked).alias("pending_share"),
         previous.alias("previous_shipped_share"),
     )
+
+
+def _owner_outcomes(lines: DataFrame, ops_owners: DataFrame) -> DataFrame:
+    """Summing first means that each address and status is matched once, not once per line."""
+    month = F.trunc("order_date", "month").alias("order_month")
+    sums = lines.groupBy("ops_spoc_email", month, "line_status").agg(total("b_gmv").alias("b_gmv"))
+    return with_owner_name(sums, ops_owners).withColumns(rules.gmv_by_outcome())

@@ -25,22 +25,25 @@ PENALTY = 10.0
 TOLERANCE = 0.005
 _NEGLIGIBLE_DAYS = 1e-9
 _MAX_STEPS = 500
+_CELLS_PER_TASK = 2_000_000
 
 
 def adjusted_ship_days(order_lines: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Per vendor, its shipped lines and the days it would take for an average product."""
-    cells = (
+    cells = materialize(
         allocated(order_lines)
         .select("vendor_code", F.lower("sku").alias("sku"), rules.days_to_ship().alias("days"))
         .dropna()
         .groupBy("vendor_code", "sku")
         .agg(F.count("*").alias("lines"), F.sum("days").alias("days"))
-        # A SKU has one cell per vendor, however many lines it has. Cached in this order, the
-        # cells need no further shuffle or sort while the vendor vector can be broadcast.
-        .withColumn("sku_weight", _sum_over_sku(F.col("lines")) + penalty)
     )
-    with cached(cells):
-        mean = cells.agg(F.sum("days") / F.sum("lines")).first()[0] or 0.0
+    count, mean = cells.agg(F.count("*"), F.zeroifnull(F.sum("days") / F.sum("lines"))).first()
+
+    # A SKU has one cell per vendor, however many lines it has. Cached by SKU, the cells need no
+    # further shuffle or sort while the vendor vector can be broadcast.
+    tasks = max(cells.sparkSession.sparkContext.defaultParallelism, count // _CELLS_PER_TASK)
+    sku_weight = _sum_over_sku(F.col("lines")) + penalty
+    with cached(cells.repartition(tasks, "sku").withColumn("sku_weight", sku_weight)) as cells:
         solution = _solve(cells, _vendor_equations(cells, mean, penalty), mean)
     days = (F.col("effect") + mean).alias("adjusted_days")
     return solution.select("vendor_code", "shipped_lines", days)

@@ -12,6 +12,7 @@ from orderloom.fulfilment.queries import read_report_lines
 from orderloom.functions.dates import age_in_days
 from orderloom.functions.money import total
 from orderloom.periods import DEFAULT_RUN_DATE, day_before, report_months
+from orderloom.plans.concurrency import store_all
 from orderloom.sources.scratch import materialize, new_folder
 from orderloom.sources.tables import read_table, write_parquet
 from orderloom.vendors import rankings
@@ -33,8 +34,7 @@ def fulfilment_daily_report(
     def store(name: str, rows: DataFrame) -> DataFrame:
         return write_parquet(rows, f"{output_dir}/{name}/run_date={run_date}")
 
-    reports = build_reports(spark, data_dir, run_date)
-    stored = {name: store(name, report) for name, report in reports.items()}
+    stored = store_all(build_reports(spark, data_dir, run_date), store)
     cells = display.display_cells(stored, run_date, _report_date(spark, data_dir))
     return store("display_cells", cells)
 

@@ -13,6 +13,7 @@ from orderloom.margin.queries import read_model, read_recent_features, read_rece
 from orderloom.margin.scoring import Scorer
 from orderloom.models.saved import load_scorer
 from orderloom.periods import DEFAULT_RUN_TIME
+from orderloom.plans.concurrency import store_all
 from orderloom.sources.catalog import Warehouse
 from orderloom.sources.files import Folder
 from orderloom.sources.schemas import SCHEMAS
@@ -63,8 +64,8 @@ class MarginRun:
     def store_features(self) -> DataFrame:
         """Replace the feature table, and the quarantine of lines with an unreadable number."""
         lines = read_recent_lines(self.spark, self.data_dir, self.run_time.date())
-        self.warehouse.replace_table(QUARANTINE_TABLE, features.malformed(lines))
-        return self.warehouse.replace_table(FEATURE_TABLE, self.model_input())
+        tables = {FEATURE_TABLE: self.model_input(), QUARANTINE_TABLE: features.malformed(lines)}
+        return store_all(tables, self.warehouse.replace_table)[FEATURE_TABLE]
 
     def store_scores(self, model_input: DataFrame) -> DataFrame:
         """Replace the table of scored feature rows."""

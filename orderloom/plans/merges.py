@@ -22,7 +22,7 @@ from orderloom.functions.conditions import is_true
 from orderloom.periods import DEFAULT_RUN_DATE
 from orderloom.sources.merge_table import MergeTable
 from orderloom.sources.schemas import INT, LONG, SCHEMAS, TEXT, TIMESTAMP, struct_of
-from orderloom.sources.scratch import cached, new_folder
+from orderloom.sources.scratch import materialize, new_folder
 from orderloom.sources.tables import read_table
 
 # When a table is built from history, rows are loaded by their age in days: settled ones, recent
@@ -81,13 +81,13 @@ class CurrentChats:
         """
         version = ["session_id", *flatten.VERSION]
         sessions = flatten.session_versions(exports)
-        with cached(flatten.newest_versions(sessions, *SESSION_TIMES, "conversation")) as load:
-            self.sessions.merge(
-                load.drop("conversation"),
-                lambda versions: flatten.newest_versions(versions, *SESSION_TIMES),
-            )
-            winners = load.join(self.sessions.read(self.sessions.periods_of(load)), version, "semi")
-            self.messages.replace_keys(winners, flatten.explode_messages(winners, *version))
+        load = materialize(flatten.newest_versions(sessions, *SESSION_TIMES, "conversation"))
+        self.sessions.merge(
+            load.drop("conversation"), lambda both: flatten.newest_versions(both, *SESSION_TIMES)
+        )
+        stored = self.sessions.read(self.sessions.periods_of(load))
+        winners = load.join(stored, version, "left_semi")
+        self.messages.replace_keys(winners, flatten.explode_messages(winners, *version))
 
     def overview(self) -> DataFrame:
         """Each stored session with its export, its times and its number of stored messages."""

@@ -10,7 +10,7 @@ from orderloom.chat.parsing import MESSAGE_MEMBERS
 from orderloom.functions import dates
 from orderloom.sources.merge_table import MergeTable
 from orderloom.sources.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, struct_of
-from orderloom.sources.scratch import cached, new_folder
+from orderloom.sources.scratch import cached, materialize, new_folder
 from orderloom.sources.tables import stream_table, write_parquet
 from orderloom.streaming.runner import FILES_PER_BATCH, run_streams
 
@@ -68,8 +68,7 @@ def stream_chat_hourly_volume(
     volume = MergeTable(spark, f"{output_dir}/hourly_volume", _VOLUME, hour_key, volume_week)
 
     def apply(exports: DataFrame, _batch_id: int) -> None:
-        with cached(_session_slots(exports)) as load:
-            slots.merge(load, _slots_of_newest_version)
+        slots.merge(materialize(_session_slots(exports)), _slots_of_newest_version)
         volume.refresh_from(slots, activity.hourly_volume)
 
     arrivals = stream_table(spark, data_dir, "chat_exports", files_per_batch)

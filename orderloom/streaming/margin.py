@@ -10,14 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.conversions import adjustments
 from orderloom.conversions.adjustments import CONVERSION_KEY
-from orderloom.functions.dates import in_utc
+from orderloom.functions.dates import in_utc, run_stamp
 from orderloom.margin import features, scoring
 from orderloom.margin.queries import read_model
 from orderloom.operators.joins import lookup_join, narrow_to, salted_join
 from orderloom.periods import DEFAULT_RUN_TIME, trailing_days
+from orderloom.sources.files import Folder
 from orderloom.sources.merge_table import MergeTable
 from orderloom.sources.schemas import SCHEMAS
-from orderloom.sources.scratch import cached, new_folder
+from orderloom.sources.scratch import cached, materialize, new_folder
 from orderloom.sources.tables import read_table, stream_table, write_parquet
 from orderloom.streaming.runner import FILES_PER_BATCH, run_streams
 
@@ -87,6 +88,12 @@ class ConversionValues:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, run_time: datetime) -> None:
+        folder = Folder(spark, output_dir)
+        started_for = folder.read("_RUN_TIME")
+        if started_for is None:
+            folder.publish("_RUN_TIME", run_stamp(run_time))
+        elif started_for != run_stamp(run_time):
+            raise ValueError(f"{output_dir} holds the conversions of the run at {started_for}")
         self.output_dir = output_dir
         self.run_time = run_time
         self.table = MergeTable(
@@ -109,8 +116,8 @@ class ConversionValues:
         if batch_id > 0:
             waiting = narrow_to(earlier_orders, new_clicks, "order_no")
             pairs = pairs.unionByName(salted_join(new_clicks, waiting, "order_no", "inner"))
-        with cached(self._summed(adjustments.with_conversion_time(pairs))) as added:
-            self.table.merge(added, self._summed, batch_id)
+        added = materialize(self._summed(adjustments.with_conversion_time(pairs)))
+        self.table.merge(added, self._summed, batch_id)
 
     def _summed(self, values: DataFrame) -> DataFrame:
         return adjustments.as_adjustments(adjustments.conversion_values(values), self.run_time)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderloom.margin.economics import COST, REVENUE
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.tables import stream_table
 from orderloom.streaming import backlog, chat, margin
@@ -88,6 +90,25 @@ def test_a_newer_session_withdraws_what_the_older_one_added(spark, tmp_path):
     assert hours_after(1, 7200) == []
 
 
+def test_clicks_and_lines_pair_up_whichever_arrives_first(spark, tmp_path):
+    model = [{"model_name": "current", "feature": "gp", "coefficient": 1.0}]
+    shop = write_shop(tmp_path / "shop", margin_model=model)
+    # The click id is made up for the test.
+    click = {"order_no": "007", "gclid": "click-1"}
+    line = {"order_no": "7", "order_date": "2000-12-01", REVENUE: 30, COST: 20}
+
+    def values_after(table, row):
+        deliver(shop, table, [row])
+        conversions = margin.stream_conversion_adjustments(spark, shop, str(tmp_path / "output"))
+        return tuples(conversions.select("conversion_time", "adjusted_value"))
+
+    assert values_after("order_clicks", click) == []
+    assert values_after("margin_lines", line) == [(None, 10)]
+    assert values_after("order_clicks", click) == [(None, 20)]
+    with pytest.raises(ValueError, match="the run at 2000-12-15 06:00:00"):
+        margin.ConversionValues(spark, str(tmp_path / "output"), datetime(2000, 12, 16))
+
+
 def test_unreadable_exports_are_set_aside(spark, tmp_path):
     shop = write_shop(tmp_path / "shop", chat_exports=[export(1, "cut {"), export(2, {})])
     assert tuples(chat.stream_chat_messages(spark, shop, str(tmp_path))) == []
