@@ -21,11 +21,15 @@ def adjustment_change_export(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    log_dir: str | None = None,
 ) -> DataFrame:
-    """Write an upload without the conversions whose value the ad platform has already."""
+    """Write an upload without the conversions whose value the ad platform has already.
+
+    To go by the margin job's own log, give that job's output folder as `log_dir`.
+    """
     predictions = scoring.predictions(read_recent_scores(spark, data_dir, in_utc(run_time).date()))
     fresh = adjustments.restate(predictions, read_table(spark, data_dir, "order_clicks"), run_time)
-    sent = log.last_sent(read_table(spark, data_dir, "adjustment_log"))
+    sent = log.last_sent(read_table(spark, log_dir or data_dir, "adjustment_log"))
     changed = materialize(log.changes(fresh, sent))
     upload = f"{output_dir or new_folder(spark, 'changes')}/changed_upload"
     adjustments.write_upload(adjustments.as_adjustments(changed, run_time), upload)

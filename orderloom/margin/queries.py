@@ -77,6 +77,7 @@ def margin_model_accuracy(
 ) -> DataFrame:
     """How close each stored model comes to the real margins, to choose between them."""
     terms = read_table(spark, data_dir, "margin_model")
+    # One row per model, not per term.
     names = (row.model_name for row in terms.select("model_name").distinct().collect())
     models = {name: scoring.stored_model(terms, name) for name in names}
     return monitoring.accuracy(read_recent_features(spark, data_dir, run_date), models)

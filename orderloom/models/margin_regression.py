@@ -3,6 +3,8 @@
 Margin is gross profit, unless the line comes back, less freight, which follows the parcel's
 billable weight. With inputs of that shape a linear model suffices. It is solved from the normal
 equations, which takes one pass over the data instead of one per step of an optimizer.
+
+The model sees a return in the line's status. It does not foresee one; `risk` does that.
 """
 
 from __future__ import annotations
@@ -22,14 +24,13 @@ from orderloom.sources.scratch import materialize
 # keyed in grams. Parcels are limited to a tonne, so that one typing error cannot tilt the fit.
 _UNIT_KG = "greatest(if(weight > 100, weight / 1000, weight), length * breadth * height / 5000)"
 _UNITS = "double(greatest(order_quantity, 1))"
-_CAME_BACK = "lower(state) RLIKE 'rto|return'"
 
 # Factor -> its value in terms of feature columns, always a finite number. None of them uses
 # freight, the return flag or the real margin.
 FACTORS = {
     "gross_profit": "gp",
-    "known_return": f"if({_CAME_BACK}, gp, 0)",
-    "cash_on_delivery": f"if({_CAME_BACK}, 0, if(lower(payment_mode) = 'cod', gp, 0))",
+    "known_return": "if(lower(state) RLIKE 'rto|return', gp, 0)",
+    "cash_on_delivery": "double(lower(payment_mode) <=> 'cod')",
     "parcel_weight": f"least(greatest(nanvl({_UNIT_KG} * {_UNITS}, 0), 0), 1000)",
     "unweighed_units": f"if({_UNIT_KG} > 0, 0, least({_UNITS}, 1000))",
 }

@@ -23,7 +23,7 @@ _SALT = "_salt"
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a flat `lookup` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(lookup)
     return limit >= 0 and _is_within(lookup, limit)
 
 
@@ -46,9 +46,14 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     of hot keys are copied. The salt is the number of the partition a row comes from: it
     separates even identical rows, and a task that is run again gives each row the same salt.
     Spark moves no filter below it, so filter `facts` before the join.
+
+    Unlike `lookup_join` this never computes the lookup just to measure it, which suits one that
+    is itself derived from a large table.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be a {how} join")
+    if _estimated_bytes(lookup) <= _broadcast_limit(lookup):
+        return facts.join(lookup, key, how)
     is_hot, salts = _salting(facts, lookup, key)
     salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -78,13 +83,21 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _is_within(rows: DataFrame, max_bytes: int) -> bool:
     """Go by Spark's estimate if that is small enough, and measure the rows otherwise.
 
     The estimate ignores filters and aggregation, so a lookup cut from a large table looks large
     too, and adaptive execution only learns better once the other side has been shuffled.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes:
+    if _estimated_bytes(rows) <= max_bytes:
         return True
     row_bytes = F.lit(_WORD_BYTES * (len(rows.columns) + 1))
     for name, data_type in rows.dtypes:

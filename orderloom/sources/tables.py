@@ -19,6 +19,11 @@ class MissingColumnsError(ValueError):
     """An input table lacks columns that its declared schema requires."""
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the folder `data_dir` keeps the table `name`."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `name`, with exactly its declared columns."""
     if data_dir.startswith(CATALOG_PREFIX):
@@ -59,7 +64,7 @@ def _catalog_name(data_dir: str, name: str) -> str:
 
 
 def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     _require_columns(spark.read.parquet(path), name)
     return path
 

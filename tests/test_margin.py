@@ -13,7 +13,7 @@ from orderloom.conversions.queries import adjustment_change_export, approx_trail
 from orderloom.margin import features, scoring
 from orderloom.margin.economics import COST, REVENUE
 from orderloom.margin.queries import approx_margin_quantiles
-from orderloom.periods import DEFAULT_RUN_DATE, DEFAULT_RUN_TIME, DateRange, trailing_days
+from orderloom.periods import DEFAULT_RUN_DATE, DateRange, trailing_days
 from orderloom.plans import margin_run
 from orderloom.plans.margin_run import LOG_TABLE, MarginRun, open_warehouse
 from orderloom.sources.catalog import Warehouse
@@ -181,14 +181,16 @@ def test_a_stop_before_any_marker_doubles_nothing(spark, tiny_shop, tmp_path, mo
 
 
 def test_changes_are_uploaded_until_they_are_logged(spark, tiny_shop, tmp_path):
-    def upload():
-        changed = adjustment_change_export(spark, tiny_shop, str(tmp_path), DEFAULT_RUN_TIME)
+    def upload(log_dir=None):
+        changed = adjustment_change_export(spark, tiny_shop, str(tmp_path), log_dir=log_dir)
         return tuples(changed), csv_records(tmp_path / "changed_upload")[1]
 
     assert upload() == (
         [("click-1", "sale", None, "changed", 9, 50)],
         [["click-1", "sale", "", TODAY, "RESTATE", "50", "INR"]],
     )
+    margin_run.conversion_adjustment_run(spark, tiny_shop, str(tmp_path / "job"))
+    assert upload(log_dir=str(tmp_path / "job")) == ([], [])
     deliver(tiny_shop, "adjustment_log", [logged(TODAY, 50)])
     assert upload() == ([], [])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from itertools import accumulate, pairwise
 
 import pytest
@@ -93,6 +94,30 @@ def test_running_totals_continue_across_slices(spark, no_broadcast):
     assert "SinglePartition" not in final_plan(totals)
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: joins.salted_join(rows, rows.select("key").distinct(), "key"),
+        lambda rows: ranking.number_rows(rows.distinct(), ["key"], "place"),
+    ],
+    ids=["salted_join", "number_rows"],
+)
+def test_losing_shuffle_output_changes_no_result(spark, skewed_facts, no_broadcast, operator):
+    result = operator(skewed_facts)
+    before = Counter(result.collect())
+
+    # Forget the first map output of every shuffle, as Spark does when an executor is lost.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles = tracker.shuffleStatuses().valuesIterator()
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        if shuffle.numAvailableMapOutputs():
+            shuffle.removeMapOutput(0, executor)
+
+    assert Counter(result.collect()) == before
+
+
 def test_top_k_per_group_limits_before_the_shuffle(skewed_facts):
     rows = skewed_facts.withColumn("value", F.xxhash64("key"))
     top = ranking.top_k_per_group(rows, ["key"], ["value"], 2, "rank")

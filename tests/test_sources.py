@@ -9,7 +9,12 @@ from uuid import uuid4
 
 import pytest
 
-from orderloom.plans.extract import ORDER_LINES_TABLE, VENDOR_ACCOUNTS_TABLE, database_extract
+from orderloom.plans.extract import (
+    ORDER_LINES_TABLE,
+    VENDOR_ACCOUNTS_TABLE,
+    database_copy,
+    database_extract,
+)
 from orderloom.sources import scratch
 from orderloom.sources.catalog import Warehouse
 from orderloom.sources.files import Folder
@@ -76,6 +81,15 @@ def test_the_extract_changes_no_value_however_it_is_split(spark, database, tmp_p
     assert_same(extract, owned.drop("vendor_code"))
 
 
+def test_a_copied_table_can_be_read_as_an_input(spark, database, tmp_path):
+    url, lines, _ = database
+    settings = tmp_path / "connection.json"
+    settings.write_text(json.dumps({"url": url}))
+    shop = str(tmp_path / "shop")
+    database_copy(spark, str(settings), shop, ORDER_LINES_TABLE, "order_lines", "order_date")
+    assert_same(read_table(spark, shop, "order_lines"), lines)
+
+
 def test_a_query_is_read_in_parallel(spark, database):
     query = f"SELECT line_id FROM {ORDER_LINES_TABLE} WHERE line_id > 10"
     result = Database(database[0], connections=3).read_query(spark, query, split_on="line_id")
@@ -108,7 +122,7 @@ def test_a_warehouse_may_be_given_a_relative_path_with_spaces(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "my tables"))
     warehouse.replace_table("numbers", spark.range(2))
     warehouse.append_batch("log", "a", spark.range(1))
-    assert spark.read.parquet(f"{tmp_path}/my tables/numbers").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/my tables/numbers.parquet").count() == 2
     assert warehouse.appended("log").count() == 1
 
 
