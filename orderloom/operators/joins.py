@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is salted if it may hold more than this share of the rows. Adaptive execution splits
+from orderloom.operators.bloom import might_hold
+from orderloom.session import shuffle_partitions
+
+# A key is salted if it holds more than this share of the rows. Adaptive execution splits
 # whatever milder skew is left.
 HOT_KEY_SHARE = 0.01
+_TRACKED_KEYS = 4000
 
 # A stream's hot keys cannot be known ahead, so all its keys are salted, which copies the whole
 # lookup this many times. A lookup above the size limit is not copied; skew is then left to
@@ -62,13 +66,21 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
 
 
 def narrow_to(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the `facts` whose `key` is not `wanted`, if that is possible without a shuffle.
+    """Drop most of the `facts` whose `key` is not `wanted`, without a shuffle.
 
-    This only saves work for a later step that would ignore those rows anyway. If the wanted keys
-    are too many to broadcast, all `facts` are kept.
+    This only saves work for a later step that would ignore those rows anyway: a Bloom filter of
+    bounded size decides, which keeps every wanted row and a few others.
     """
-    keys = wanted.select(key)
-    return facts.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else facts
+    keys = wanted.select(F.col(key).try_cast(facts.schema[key].dataType).alias(key))
+    return facts.where(might_hold(keys, key))
+
+
+def hot_key_hashes(facts: DataFrame, key: str) -> list[int]:
+    """The `xxhash64` of each key with over `HOT_KEY_SHARE` of the rows, from one sketching pass."""
+    most = F.lit(round(1 / HOT_KEY_SHARE))
+    frequent = F.call_function("approx_top_k", F.xxhash64(key), most, F.lit(_TRACKED_KEYS))
+    counted, rows = facts.where(F.isnotnull(key)).agg(frequent, F.count("*")).first()
+    return [digest for digest, count in counted if count > max(1, HOT_KEY_SHARE * rows)]
 
 
 def flag_matches(facts: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
@@ -110,7 +122,4 @@ def _salting(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[Column, int
     """Which keys to salt, and with how many salts."""
     if facts.isStreaming:
         return F.lit(True), STREAM_SALTS if _is_within(lookup, MAX_STREAM_SALTED_BYTES) else 1
-    # One pass without a shuffle by key, which names at most 1 / HOT_KEY_SHARE keys.
-    hot_keys = facts.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()[0]
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.col(key).isin(hot_keys), tasks
+    return F.xxhash64(key).isin(hot_key_hashes(facts, key)), shuffle_partitions(facts.sparkSession)

@@ -40,12 +40,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str = "") -> None:
-        """Create the file `name`, which must be new. Readers see all of `text` or no file."""
+    def publish(self, name: str, content: str | bytes = "") -> None:
+        """Create the file `name`, which must be new. Readers see all of `content` or no file."""
         draft = self._child(f".{name}.{uuid4().hex}")
         stream = self._fs.create(draft)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content.encode("utf-8") if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has_file(name) or not self._fs.rename(draft, self._child(name)):

@@ -10,7 +10,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators import additive, aggregates, joins, ranking
+from orderloom.operators import additive, aggregates, bloom, joins, ranking
 from orderloom.operators.graph import connected_components
 from tests.support import assert_same, final_plan, rows_of, tuples
 
@@ -49,11 +49,23 @@ def test_a_lookup_is_measured_when_its_estimate_is_too_large(spark, configure):
     assert not joins.fits_broadcast(few.withColumn("text", F.repeat(F.lit("x"), 500)))
 
 
-def test_narrowing_is_skipped_when_it_would_need_a_shuffle(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
-    facts = spark.range(100_000)
-    assert joins.narrow_to(facts, spark.range(10), "id").count() == 10
-    assert joins.narrow_to(facts, spark.range(50_000), "id") is facts
+@pytest.mark.parametrize("wanted", [0, 10, 50_000])
+def test_narrowing_keeps_every_wanted_key_and_few_others(spark, no_broadcast, wanted):
+    narrowed = joins.narrow_to(spark.range(100_000), spark.range(wanted), "id")
+    assert narrowed.where(F.col("id") < wanted).count() == wanted
+    assert narrowed.count() - wanted < 0.02 * 100_000
+    assert "Exchange" not in final_plan(narrowed)
+
+
+def test_narrowing_is_skipped_when_the_filter_would_be_full(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 16)
+    assert joins.narrow_to(spark.range(9000), spark.range(5000), "id").count() == 9000
+
+
+def test_only_keys_above_the_threshold_count_as_hot(spark, skewed_facts):
+    seven = spark.range(7, 8).select(F.xxhash64("id")).first()[0]
+    assert joins.hot_key_hashes(skewed_facts, "key") == [seven]
+    assert joins.hot_key_hashes(spark.range(50_000), "id") == []
 
 
 def test_latest_per_key_prefers_the_newer_then_the_greater_row(spark):
