@@ -1,12 +1,23 @@
-"""Small control files, such as progress markers, on any file system that Spark can reach."""
+"""Folders and small control files, such as progress markers, on Spark's file systems."""
 
 from __future__ import annotations
 
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which Python in a task reaches a `Folder.absolute` path."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -30,6 +41,22 @@ class Folder:
         """Whether `name` exists and is no folder."""
         return self._fs.isFile(self._child(name))
 
+    def modified(self, name: str) -> int | None:
+        """When the file or folder `name` was last changed, or None if there is none."""
+        if not self._fs.exists(self._child(name)):
+            return None
+        return self._fs.getFileStatus(self._child(name)).getModificationTime()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. The new name must be unused, and its parent must exist."""
+        target = self._child(new_name)
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(f"{target.toString()} was written by another job")
+
+    def remove(self) -> None:
+        """Delete the folder with all it holds."""
+        self._fs.delete(self._root, True)
+
     def read(self, name: str) -> str | None:
         """The text of the file `name`, or None if there is none."""
         if not self.has_file(name):
@@ -42,14 +69,13 @@ class Folder:
 
     def publish(self, name: str, content: str | bytes = "") -> None:
         """Create the file `name`, which must be new. Readers see all of `content` or no file."""
-        draft = self._child(f".{name}.{uuid4().hex}")
-        stream = self._fs.create(draft)
+        draft = f".{name}.{uuid4().hex}"
+        stream = self._fs.create(self._child(draft))
         try:
             stream.write(content.encode("utf-8") if isinstance(content, str) else content)
         finally:
             stream.close()
-        if self.has_file(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self._child(name).toString()} was written by another job")
+        self.move(draft, name)
 
     def _child(self, name: str):
         return self._path_type(self._root, name)
