@@ -24,12 +24,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import accumulate, chain
 from typing import NamedTuple
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +36,7 @@ from orderloom.llm.batches import weighted_slices
 from orderloom.llm.corpus import doc_id, whole_text
 from orderloom.llm.tokens import Vocabulary, ids_crc32, tokenize
 from orderloom.shipping import ship_package
-from orderloom.sources.files import Folder
+from orderloom.sources.files import Folder, arrow_location
 
 MANIFEST = "manifest.json"
 
@@ -210,7 +208,7 @@ def _fetch(root: str, locations: pa.RecordBatch, id_type: np.dtype) -> pa.Record
 @contextmanager
 def _published(uri: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename when done. All attempts of a task write equal bytes."""
-    system, path = _file_system(uri)
+    system, path = arrow_location(uri)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid4().hex}"
     system.create_dir(folder)
@@ -220,14 +218,5 @@ def _published(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def _opened(uri: str) -> pa.NativeFile:
-    system, path = _file_system(uri)
+    system, path = arrow_location(uri)
     return system.open_input_file(path)
-
-
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop spells it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    scheme = "s3" if scheme == "s3a" else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
