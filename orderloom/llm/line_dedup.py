@@ -27,7 +27,7 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Remove from `text` every run of lines that has occurred before, here or in an earlier row.
 
-    A run counts if it has `min_lines` lines, or starts with a line of `long_line` characters.
+    A run counts if it has `min_lines` lines or more, or is one line of `long_line` characters.
     So short lines such as a closing brace go only as part of a longer run. Lines are compared
     without the blanks around them. Blank lines are passed over, and go only from within a run.
     The first occurrence of every line survives, in the order of `doc_id`, with null first.
@@ -39,7 +39,7 @@ def remove_repeated_lines(
     """
     array = build_suffix_array(_repeated_lines(documents, long_line), min_lines)
     key, cuts, lines = (unused_name(documents, stem) for stem in ("document", "cuts", "lines"))
-    found = _cuts(_with_runs(array, min_lines)).toDF(key, cuts)
+    found = _cuts(_with_long_lines(_with_runs(array, min_lines), array)).toDF(key, cuts)
     joined = documents.withColumn(key, document_key()).join(materialize(found), key, "left")
 
     removed = F.col(cuts)["lines"]
@@ -85,9 +85,8 @@ def _repeated_lines(documents: DataFrame, long_line: int) -> DataFrame:
 
 
 def _with_runs(array: SuffixArray, min_lines: int) -> DataFrame:
-    """All suffixes. Those that start a maximal run have its `lcp`, `occurrences` and `earliest`."""
-    # Negative numbers keep the intervals of single long lines apart from the others.
-    interval = F.when(F.col("is_long"), -1 - array.interval(1)).otherwise(array.interval(min_lines))
+    """All suffixes, with the maximal `run` that they start, if any."""
+    interval = array.interval(min_lines)
     by_document = Window.partitionBy("document").orderBy("position")
     adjacent = F.lag("position").over(by_document) == F.col("position") - 1
     before = F.when(adjacent, F.lag(interval).over(by_document))
@@ -98,8 +97,7 @@ def _with_runs(array: SuffixArray, min_lines: int) -> DataFrame:
         suffixes.where(F.isnotnull("interval"))
         .groupBy("interval")
         .agg(
-            F.count("*").alias("occurrences"),
-            F.min(F.struct("document", "position")).alias("earliest"),
+            *_occurrences(),
             F.min(suffix()).alias("low"),
             F.max(suffix()).alias("high"),
             F.when(same_before, F.min("before")).alias("before"),
@@ -110,16 +108,33 @@ def _with_runs(array: SuffixArray, min_lines: int) -> DataFrame:
     longer = intervals.select(F.col("interval").alias("before"), "occurrences")
     maximal = materialize(intervals.join(longer, ["before", "occurrences"], "left_anti"))
     # What all suffixes of an interval share is what its first and its last share.
-    runs = array.with_lcp(maximal, "interval").select("interval", "lcp", "occurrences", "earliest")
-    places = suffixes.select("document", "position", "line", "interval")
-    return salted_join(places, materialize(runs), "interval")
+    runs = array.with_lcp(maximal, "interval").select("interval", _run().alias("run"))
+    places = suffixes.select("document", "position", "line", "symbol", "interval")
+    return materialize(salted_join(places, materialize(runs), "interval"))
+
+
+def _with_long_lines(suffixes: DataFrame, array: SuffixArray) -> DataFrame:
+    """Add `long_line`, a run of just the first line, where that is long enough to count."""
+    lines = array.suffixes.where("is_long").groupBy("symbol")
+    runs = lines.agg(F.lit(1).alias("lcp"), *_occurrences())
+    return salted_join(suffixes, runs.select("symbol", _run().alias("long_line")), "symbol")
+
+
+def _occurrences() -> tuple[Column, Column]:
+    earliest = F.min(F.struct("document", "position"))
+    return F.count("*").alias("occurrences"), earliest.alias("earliest")
+
+
+def _run() -> Column:
+    return F.struct("lcp", "occurrences", "earliest")
 
 
 def _cuts(suffixes: DataFrame) -> DataFrame:
     """For each document with later copies, a struct of their line numbers and their runs."""
     by_document = Window.partitionBy("document").orderBy("position")
-    later = F.struct("document", "position") > F.col("earliest")
-    end = F.when(later, F.col("position") + F.col("lcp"))
+    place, candidates = F.struct("document", "position"), (F.col("run"), F.col("long_line"))
+    copied = F.coalesce(*(F.when(place > run["earliest"], run) for run in candidates))
+    end = F.col("position") + copied["lcp"]
     so_far = by_document.rowsBetween(Window.unboundedPreceding, -1)
     marked = suffixes.withColumns(
         {
@@ -133,9 +148,9 @@ def _cuts(suffixes: DataFrame) -> DataFrame:
     last_line = F.when(run_goes_on, F.col("next_line") - 1).otherwise(F.col("line"))
     run = F.struct(
         F.col("line").alias("first_line"),
-        F.col("lcp").alias("lines"),
-        "occurrences",
-        F.col("earliest.document.doc_id").alias("source_id"),
+        copied["lcp"].alias("lines"),
+        copied["occurrences"].alias("occurrences"),
+        copied["earliest"]["document"]["doc_id"].alias("source_id"),
     )
     lines = F.flatten(F.collect_list(F.sequence("line", last_line)))
     runs = F.sort_array(F.collect_list(F.when(F.col("end") > F.col("earlier_end"), run)))
