@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 _TERM_SHARE = 0.25
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-    "sequence_id long, offset long, copy long, ids binary"
+    "sequence_id long, offset long, doc_crc32 long, copy long, ids binary"
 )
 
 
@@ -56,8 +55,9 @@ def pack_documents(
     `ids` and their `ids_crc32`, and its place: `sequence_id` and `offset`. A null or empty text is
     the end id alone, and a long text spans as many sequences as it needs.
 
-    Rows with the same id, or with none, are all packed and told apart by `copy`, from 0. They
-    share a sequence only if their shard has nothing else left. Equal scores go to the smaller id.
+    Rows with the same id, or with none, are told apart by `doc_crc32`, the checksum of all their
+    ids. Repeated rows are numbered by `copy`, from 0, and share a sequence only if their shard has
+    nothing else left. Equal scores go to the smaller id.
 
     A shard holds about `shard_sequences` sequences, which bounds a task's memory. Larger shards
     offer more neighbours and pad less, at a cost per document that grows with them.
@@ -75,11 +75,13 @@ def pack_documents(
         lengths = np.diff(bounds)
         postings = bm25.postings_of(ids, bounds, ends_word)
         index = bm25.InvertedIndex(postings, statistics.value.weights(postings, lengths))
-        originals = pc.rank(shard["doc_id"], tiebreaker="min").to_numpy().astype(np.int64) - 1
+        rows, first_rows = zip(shard["doc_id"].to_pylist(), shard["ids"].to_pylist()), {}
+        originals = np.array([first_rows.setdefault(row, n) for n, row in enumerate(rows)])
 
         pieces = Piece(*np.array(list(fill_windows(index, lengths, originals, sequence_tokens))).T)
         firsts = bounds[pieces.document] + pieces.start
         cuts = [ids[first : first + n] for first, n in zip(firsts, pieces.length, strict=True)]
+        checksums = np.array([ids_crc32(whole) for whole in np.split(ids, bounds[1:-1])])
         return pa.table(
             {
                 "doc_id": shard["doc_id"].take(pieces.document),
@@ -89,6 +91,7 @@ def pack_documents(
                 "doc_tokens": lengths[pieces.document],
                 "sequence_id": (key[0].as_py() << 32) + pieces.window,
                 "offset": pieces.offset,
+                "doc_crc32": checksums[pieces.document],
                 "copy": pieces.document - originals[pieces.document],
                 "ids": pack(np.concatenate(cuts), np.append(0, np.cumsum(pieces.length))),
             }
