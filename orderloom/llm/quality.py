@@ -1,12 +1,13 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
 One dictionary is built from text labelled good and one from text labelled bad. A text's *margin*
-is the difference of its two compressed sizes over their sum, and a logistic curve turns the
-margin into the probability of the good label.
+is the difference of its two compressed sizes over its length, and a logistic curve turns the margin
+into the probability of the good label. Texts are compressed in short windows, all of them, since a
+long text would otherwise serve as its own dictionary and lose its margin.
 
-The labelled sample is dealt into folds, and each fold builds its own pair of dictionaries. Scores
-average the pairs' margins. The curve is fitted to margins from the pairs that have not seen the
-text, since a dictionary compresses its own sources far better than anything new.
+A dictionary compresses its own sources far better than anything new. So the labelled sample is
+dealt into folds, and there is one pair of dictionaries per fold, built from the other folds. The
+curve is fitted to each pair's margins on the fold it has not seen, and scores average the pairs.
 """
 
 from __future__ import annotations
@@ -21,16 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import bounded_sample, doc_id, text_bytes, uniform
-from orderloom.operators.ranking import top_k_per_group
+from orderloom.operators.ranking import top_k
 from orderloom.shipping import ship_package
 from orderloom.sources.scratch import materialize
 
 ACCEPT_SCORE = 0.7
 
 _LEVEL = 3
-_CHUNK_BYTES = 1024
-# Margins beyond this size count logarithmically, so that a few extreme ones do not bend the curve.
-_MARGIN_SCALE = 0.01
+_WINDOW_BYTES = 256
+_CHUNK_BYTES = 512
+_NEWTON_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,9 @@ class DictionaryPair:
     bad: bytes
 
     def margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        """From -1 to 1 for each whole text; above 0 if the good dictionary compresses it better."""
+        """The bytes that the good dictionary saves over the bad one, per byte of each text."""
         good, bad = (_compressed_sizes(texts, content) for content in (self.good, self.bad))
-        return (bad - good) / (bad + good)
+        return (bad - good) / [len(text) or 1 for text in texts]
 
 
 @dataclass(frozen=True)
@@ -57,21 +58,22 @@ class CompressionClassifier:
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability of the good label for each text."""
         margins = sum((pair.margins(texts) for pair in self.pairs), np.zeros(len(texts)))
-        return _sigmoid(self.slope * _squash(margins / max(len(self.pairs), 1)) + self.intercept)
+        return _sigmoid(self.slope * margins / max(len(self.pairs), 1) + self.intercept)
 
 
 def fit_classifier(
     documents: DataFrame,
     labels: DataFrame,
     sample_rows: int = 8000,
-    folds: int = 3,
+    folds: int = 4,
     dictionary_bytes: int = 112_640,
-    source_bytes: int = 4_000_000,
+    source_bytes: int = 8_000_000,
 ) -> CompressionClassifier:
     """Fit to `labels`, which has `doc_id` and `quality` (1 good, 0 bad).
 
-    At most `sample_rows` labelled documents are used, and each dictionary is built from at most
-    `source_bytes` of their text, drawn from anywhere in them. Only that much leaves the executors.
+    At most `sample_rows` labelled documents are used. The dictionaries of a class are built from
+    at most `source_bytes` of its text, and only that much leaves the executors. Lines that several
+    of the documents share are boilerplate, which says nothing of quality, and are left out.
 
     Labels are ignored if they are null, contradict each other or name no document, and a text
     counts once however often it repeats. If the labelled text is too little to build
@@ -79,26 +81,23 @@ def fit_classifier(
     """
     ship_package(documents.sparkSession)
     sample = materialize(_labelled_sample(documents, labels, sample_rows, folds))
-    pairs = _build_pairs(sample, dictionary_bytes, source_bytes)
+    pairs = _build_pairs(sample, folds, dictionary_bytes, source_bytes)
 
     def unseen_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, own_fold = batch["text"].to_pylist(), batch["fold"].to_numpy()
-            margins = np.average(
-                [pair.margins(texts) for pair in pairs.values()],
-                weights=[own_fold != fold for fold in pairs],
-                axis=0,
-            )
-            yield pa.record_batch({"margin": margins, "quality": batch["quality"]})
-
-    if len(pairs) < 2:
+            for fold, pair in enumerate(pairs):
+                unseen = batch.filter(batch["fold"].to_numpy() == fold)
+                margins = pair.margins(unseen["text"].to_pylist())
+                yield pa.record_batch({"margin": margins, "quality": unseen["quality"]})
+
+    if not pairs:
         share = sample.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
         with np.errstate(divide="ignore"):
             return CompressionClassifier((), 0.0, float(np.log(share) - np.log(1 - share)))
     points = sample.mapInArrow(unseen_margins, "margin double, quality int").toArrow()
     points = points.sort_by([("margin", "ascending"), ("quality", "ascending")])
-    slope, intercept = _fit_logistic(_squash(points["margin"]), points["quality"].to_numpy())
-    return CompressionClassifier(tuple(pairs.values()), slope, intercept)
+    slope, intercept = _fit_logistic(points["margin"].to_numpy(), points["quality"].to_numpy())
+    return CompressionClassifier(pairs, slope, intercept)
 
 
 def score_documents(
@@ -145,22 +144,29 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, folds:
     return texts.select("text", "quality", fold.alias("fold")).distinct()
 
 
-def _build_pairs(sample: DataFrame, size: int, source_bytes: int) -> dict[int, DictionaryPair]:
-    """The dictionaries of each fold that has text of both classes."""
-    starts = F.sequence(F.lit(1), F.length("text"), F.lit(_CHUNK_BYTES))
-    pieces = F.transform(starts, lambda start: F.substring("text", start, _CHUNK_BYTES))
-    chunks = sample.where(F.length("text") > 0).select(
-        "fold", "quality", F.explode(pieces).alias("chunk")
+def _build_pairs(
+    sample: DataFrame, folds: int, size: int, source_bytes: int
+) -> tuple[DictionaryPair, ...]:
+    """For each fold, dictionaries from the other folds; none at all if some would lack text."""
+    line = F.explode(F.array_distinct(F.split(F.col("text").cast("string"), "\n")))
+    unshared = (
+        sample.select("quality", "fold", line.alias("line"))
+        .groupBy(F.concat("line", F.lit("\n")).cast("binary").alias("line"))
+        .agg(*(F.min(name).alias(name) for name in ("quality", "fold")), F.count("*").alias("n"))
+        .where(F.col("n") == 1)
     )
-    order = [uniform("chunk"), "chunk"]
-    drawn = top_k_per_group(chunks, ["fold", "quality"], order, source_bytes // _CHUNK_BYTES, "n")
-    table = drawn.toArrow().sort_by("n").to_pandas()
-    sources = {key: list(group) for key, group in table.groupby(["fold", "quality"])["chunk"]}
-    return {
-        int(fold): DictionaryPair(_dictionary(good, size), _dictionary(sources[fold, 0], size))
-        for (fold, quality), good in sources.items()
-        if quality == 1 and (fold, 0) in sources
-    }
+    starts = F.sequence(F.lit(1), F.length("line"), F.lit(_CHUNK_BYTES))
+    pieces = F.transform(starts, lambda start: F.substring("line", start, _CHUNK_BYTES))
+    chunks = materialize(unshared.select("quality", "fold", F.explode(pieces).alias("chunk")))
+
+    def dictionaries(quality: int) -> list[bytes]:
+        of_class = chunks.where(F.col("quality") == quality)
+        drawn = top_k(of_class, [uniform("chunk"), "fold"], source_bytes // _CHUNK_BYTES).collect()
+        sources = ([bytes(row.chunk) for row in drawn if row.fold != n] for n in range(folds))
+        return [_dictionary(source, size) for source in sources]
+
+    good, bad = dictionaries(1), dictionaries(0)
+    return tuple(map(DictionaryPair, good, bad)) if all(good + bad) else ()
 
 
 def _dictionary(chunks: list[bytes], size: int) -> bytes:
@@ -177,11 +183,12 @@ def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
         write_content_size=False,
         write_dict_id=False,
     )
-    return np.array([len(compressor.compress(text)) for text in texts], float)
 
+    def size(text: bytes) -> int:
+        windows = (text[at : at + _WINDOW_BYTES] for at in range(0, len(text), _WINDOW_BYTES))
+        return sum(map(len, map(compressor.compress, windows)))
 
-def _squash(margins: np.ndarray) -> np.ndarray:
-    return np.arcsinh(np.asarray(margins) / _MARGIN_SCALE)
+    return np.fromiter(map(size, texts), float)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -193,12 +200,11 @@ def _fit_logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     good, bad = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     inputs = np.column_stack([values, np.ones(len(values))])
-    # The curvature never exceeds a quarter of the inputs' Gram matrix, so no step overshoots.
-    step = 4 * np.linalg.pinv(inputs)
     weights = np.zeros(2)
-    for _ in range(2000):
-        change = step @ (targets - _sigmoid(inputs @ weights))
-        weights += change
-        if np.abs(change).max() < 1e-7:
-            break
+    for _ in range(_NEWTON_STEPS):
+        chances = _sigmoid(inputs @ weights)
+        gradient = inputs.T @ (targets - chances)
+        step = np.linalg.pinv(inputs.T * (chances * (1 - chances)) @ inputs) @ gradient
+        # Far from the optimum a full step can overshoot, so it is damped by its expected gain.
+        weights += step / (1 + np.sqrt(abs(gradient @ step)))
     return float(weights[0]), float(weights[1])
