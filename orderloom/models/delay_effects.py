@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.fulfilment import rules
 from orderloom.operators.aggregates import union_all
 from orderloom.operators.joins import lookup_join
-from orderloom.sources.scratch import cached, materialize
+from orderloom.sources.scratch import cached, materialize, release
 from orderloom.vendors.performance import allocated
 
 PENALTY = 10.0
@@ -98,8 +98,11 @@ def _solve(cells: DataFrame, vendors: DataFrame, mean: float) -> DataFrame:
     further from its solution than the largest residual relative to its row's sum.
     """
     last_energy = last_step = float("inf")
+    previous = []
     for _ in range(_MAX_STEPS):
         vendors = _with_probe(cells, vendors)
+        release(*previous)
+        previous = [vendors]
         energy, curvature, error_bound, fewest_days = vendors.agg(
             F.sum(F.col("residual") * F.col("probe")),
             F.sum(F.col("probe_image") * F.col("probe")),

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup_join
-from orderloom.sources.scratch import materialize
+from orderloom.operators.joins import salted_join
+from orderloom.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_settled(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        hopped = materialize(_large_star(links))
+        release(links)
+        links = materialize(_small_star(hopped))
+        release(hopped)
     return links
 
 
@@ -45,7 +48,7 @@ def _is_settled(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("smallest"))
-    hopped = lookup_join(links.withColumnRenamed("root", "via"), smallest, "via")
+    hopped = salted_join(links.withColumnRenamed("root", "via"), smallest, "via")
     return hopped.select("node", F.coalesce("smallest", "via").alias("root"))
 
 
@@ -53,5 +56,5 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    paired = lookup_join(links, smallest, "node", "inner")
+    paired = salted_join(links, smallest, "node", "inner")
     return paired.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()

@@ -13,12 +13,6 @@ from orderloom.session import shuffle_partitions
 HOT_KEY_SHARE = 0.01
 _TRACKED_KEYS = 4000
 
-# A stream's hot keys cannot be known ahead, so all its keys are salted, which copies the whole
-# lookup this many times. A lookup above the size limit is not copied; skew is then left to
-# adaptive execution, within a batch of limited size.
-STREAM_SALTS = 8
-MAX_STREAM_SALTED_BYTES = 1024**3
-
 # Spark's row format, in which it applies the broadcast threshold, has a word per field and one
 # for the null flags.
 _WORD_BYTES = 8
@@ -56,23 +50,29 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be a {how} join")
-    if _estimated_bytes(lookup) <= _broadcast_limit(lookup):
+    if _is_surely_small(lookup):
         return facts.join(lookup, key, how)
-    is_hot, salts = _salting(facts, lookup, key)
+    is_hot = F.xxhash64(_typed_as_in(facts, key)).isin(hot_key_hashes(facts, key))
+    salts = shuffle_partitions(facts.sparkSession)
     salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = lookup.withColumn(_SALT, F.explode(every_salt))
     return facts.withColumn(_SALT, salt).join(copies, [key, _SALT], how).drop(_SALT)
 
 
+def selective_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner `salted_join` for a lookup that matches few `facts`. The rest are not shuffled."""
+    candidates = facts if _is_surely_small(lookup) else narrow_to(facts, lookup, key)
+    return salted_join(candidates, lookup, key, "inner")
+
+
 def narrow_to(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop most of the `facts` whose `key` is not `wanted`, without a shuffle.
 
     This only saves work for a later step that would ignore those rows anyway: a Bloom filter of
     bounded size decides, which keeps every wanted row and a few others.
     """
-    keys = wanted.select(F.col(key).try_cast(facts.schema[key].dataType).alias(key))
-    return facts.where(might_hold(keys, key))
+    return facts.where(might_hold(wanted.select(_typed_as_in(facts, key).alias(key)), key))
 
 
 def hot_key_hashes(facts: DataFrame, key: str) -> list[int]:
@@ -95,12 +95,22 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`, which for stored rows is that of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _typed_as_in(facts: DataFrame, key: str) -> Column:
+    """Equal keys have equal hashes only if they have the same type."""
+    return F.col(key).try_cast(facts.schema.toNullable()[key].dataType)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _is_surely_small(lookup: DataFrame) -> bool:
+    return estimated_bytes(lookup) <= _broadcast_limit(lookup)
 
 
 def _is_within(rows: DataFrame, max_bytes: int) -> bool:
@@ -109,17 +119,10 @@ def _is_within(rows: DataFrame, max_bytes: int) -> bool:
     The estimate ignores filters and aggregation, so a lookup cut from a large table looks large
     too, and adaptive execution only learns better once the other side has been shuffled.
     """
-    if _estimated_bytes(rows) <= max_bytes:
+    if estimated_bytes(rows) <= max_bytes:
         return True
     row_bytes = F.lit(_WORD_BYTES * (len(rows.columns) + 1))
     for name, data_type in rows.dtypes:
         if data_type in ("string", "binary"):
             row_bytes += F.zeroifnull(F.octet_length(name))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
-
-
-def _salting(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[Column, int]:
-    """Which keys to salt, and with how many salts."""
-    if facts.isStreaming:
-        return F.lit(True), STREAM_SALTS if _is_within(lookup, MAX_STREAM_SALTED_BYTES) else 1
-    return F.xxhash64(key).isin(hot_key_hashes(facts, key)), shuffle_partitions(facts.sparkSession)

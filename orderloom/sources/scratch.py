@@ -6,11 +6,15 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sources.files import Folder
 from orderloom.sources.tables import write_parquet
 
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -36,7 +40,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint, and also leaves later steps with column pruning and
     the true size for choosing joins.
     """
-    return write_parquet(rows, new_folder(rows.sparkSession, "step"))
+    folder = new_folder(rows.sparkSession, "step")
+    stored = write_parquet(rows, folder)
+    _materialized[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again, such as a loop's past steps."""
+    for rows in stored:
+        Folder(rows.sparkSession, _materialized.pop(rows)).remove()
 
 
 @contextmanager
