@@ -20,7 +20,7 @@ from orderloom.conversions.adjustments import CONVERSION_KEY, conversion_week
 from orderloom.fulfilment.orders import current_versions, storage_period
 from orderloom.functions.conditions import is_true
 from orderloom.periods import DEFAULT_RUN_DATE
-from orderloom.sources.merge_table import MergeTable
+from orderloom.sources.merge_table import KeyIndex, MergeTable
 from orderloom.sources.schemas import INT, LONG, SCHEMAS, TEXT, TIMESTAMP, struct_of
 from orderloom.sources.scratch import materialize, new_folder
 from orderloom.sources.tables import read_table
@@ -58,7 +58,9 @@ class CurrentConversions:
 
     def merge(self, logged_runs: DataFrame) -> None:
         """Insert new conversions, and update known ones unless a later run has been merged."""
-        self.table.merge(logged_runs.select(*log.LAST_SENT_COLUMNS), log.last_sent)
+        load = logged_runs.select(*log.LAST_SENT_COLUMNS)
+        # A conversion's time is part of its key, so it never changes weeks.
+        self.table.merge(load, log.last_sent, within=self.table.periods_of(load))
 
 
 class CurrentChats:
@@ -72,6 +74,8 @@ class CurrentChats:
 
         self.sessions = table("sessions", **dict.fromkeys(SESSION_TIMES, TEXT))
         self.messages = table("messages", position=INT, **dict.fromkeys(MESSAGE_MEMBERS, TEXT))
+        # Messages are stored in the week of their session, so one index serves both tables.
+        self._weeks = KeyIndex(self.sessions)
 
     def merge(self, exports: DataFrame) -> None:
         """Merge the sessions of `exports`, then replace the messages of those that won.
@@ -82,12 +86,15 @@ class CurrentChats:
         version = ["session_id", *flatten.VERSION]
         sessions = flatten.session_versions(exports)
         load = materialize(flatten.newest_versions(sessions, *SESSION_TIMES, "conversation"))
+        weeks = self._weeks.admit(load)
         self.sessions.merge(
-            load.drop("conversation"), lambda both: flatten.newest_versions(both, *SESSION_TIMES)
+            load.drop("conversation"),
+            lambda both: flatten.newest_versions(both, *SESSION_TIMES),
+            within=weeks,
         )
         stored = self.sessions.read(self.sessions.periods_of(load))
         winners = load.join(stored, version, "left_semi")
-        self.messages.replace_keys(winners, flatten.explode_messages(winners, *version))
+        self.messages.replace_keys(winners, flatten.explode_messages(winners, *version), weeks)
 
     def overview(self) -> DataFrame:
         """Each stored session with its export, its times and its number of stored messages."""

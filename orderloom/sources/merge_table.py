@@ -21,11 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from orderloom.operators.joins import broadcast_if_small
+from orderloom.operators.bloom import might_hold
+from orderloom.operators.joins import estimated_bytes, selective_join
 from orderloom.sources.files import Folder
+from orderloom.sources.schemas import LONG, TEXT, struct_of
 
 Reducer = Callable[[DataFrame], DataFrame]
 
+# Rewritten periods of up to this size are compacted. Larger ones keep their layout, unshuffled.
+SMALL_PERIOD_BYTES = 64 * 1024**2
+
+_KEY_HASH = "key_hash"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -45,6 +52,10 @@ class Version:
         text = versions.read(f"{number}.json")
         return cls(**json.loads(text)) if text else None
 
+    def includes(self, batch_id: int | None) -> bool:
+        """Whether the batch with that number has been applied."""
+        return None not in (batch_id, self.progress) and batch_id <= self.progress
+
     def folders(self, path: str, periods: Collection[str] | None = None) -> list[str]:
         """The folders that hold all rows, or those of some `periods`."""
         return [
@@ -86,8 +97,9 @@ def _latest(spark: SparkSession, path: str) -> Version:
 class MergeTable:
     """Rows identified by `keys` and stored by `period`, a coarse date or a short plain label.
 
-    A merge scans the key columns to find the periods that hold its keys and rewrites only those.
-    Updates mostly concern recent rows, so old periods are rarely touched.
+    A merge rewrites only the periods that hold its keys, and of those shuffles only the rows with
+    these keys. It finds the periods by scanning key columns. A caller that knows where the keys can
+    be, from the keys themselves or a `KeyIndex`, passes that as `within`, and no other is opened.
     """
 
     def __init__(
@@ -113,32 +125,53 @@ class MergeTable:
         """The periods that `rows` would be stored in. The calendar bounds their number."""
         return {row.period for row in rows.select(self._period).distinct().collect()}
 
-    def merge(self, load: DataFrame, reduce: Reducer, batch_id: int | None = None) -> None:
+    def merge(
+        self,
+        load: DataFrame,
+        reduce: Reducer,
+        batch_id: int | None = None,
+        within: Collection[str] | None = None,
+    ) -> None:
         """Merge `load`: `reduce` turns stored and loaded rows together into the rows to keep.
 
-        A `reduce` that adds up must not see a load twice. Give such loads rising `batch_id`s,
-        and one that has been merged already is skipped.
+        `reduce` must leave the rows of a key that is only stored as they are. One that adds up
+        must not see a load twice: give such loads rising `batch_id`s, and one that has been merged
+        already is skipped.
         """
         base = self._version()
-        if None not in (batch_id, base.progress) and batch_id <= base.progress:
+        if base.includes(batch_id):
             return
-        periods = self._periods_holding(base, load)
-        self._commit(base, periods, reduce(self._read(base, periods).unionByName(load)), batch_id)
+        periods = self._periods_holding(base, load, within)
+        touched, untouched = self._split(base, periods, load)
+        self._commit(base, periods, reduce(touched.unionByName(load)), batch_id, untouched)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add `rows` as they are, unless `batch_id` has been added already."""
+        base = self._version()
+        if not base.includes(batch_id):
+            self._commit(base, (), rows, batch_id)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add each different row that is not stored yet. Nothing is rewritten."""
+        """Add one row for each key that is not stored yet. A row's key must decide its period.
+
+        Only the key columns of the rows' own periods are read, and nothing is rewritten.
+        """
         base = self._version()
-        new = rows.select(*self.schema.names).distinct()
+        new = rows.dropDuplicates(self.keys)
         if base.writes:
-            new = new.subtract(self._read(base, self.periods_of(rows)))
+            stored, _ = self._split(base, self.periods_of(rows), rows)
+            new = new.join(stored.select(*self.keys), self.keys, "left_anti")
         self._commit(base, (), new)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, within: Collection[str] | None = None
+    ) -> None:
         """Remove every stored row whose key is among the non-null `keys`, and add `rows`."""
         base = self._version()
-        periods = self._periods_holding(base, keys)
-        kept = self._read(base, periods).join(keys.select(*self.keys), self.keys, "left_anti")
-        self._commit(base, periods, kept.unionByName(rows))
+        periods = self._periods_holding(base, keys, within)
+        touched, untouched = self._split(base, periods, keys)
+        kept = touched.join(keys.select(*self.keys), self.keys, "left_anti")
+        self._commit(base, periods, kept.unionByName(rows), untouched=untouched)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole content."""
@@ -163,27 +196,54 @@ class MergeTable:
     def _read(self, version: Version, periods: Collection[str] | None = None) -> DataFrame:
         return version.read(self.spark, self.path, periods)
 
-    def _periods_holding(self, version: Version, rows: DataFrame) -> set[str]:
-        """Keys are matched by hash: nulls match, and a collision only costs an extra rewrite."""
-        if not version.writes:
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        """Keys are matched by hash: nulls match, and a collision only costs some extra work."""
+        return rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+
+    def _periods_holding(
+        self, version: Version, rows: DataFrame, within: Collection[str] | None
+    ) -> set[str]:
+        if not version.folders(self.path, within):
             return set()
-        key_hash = F.xxhash64(*self.keys).alias("key_hash")
-        wanted = broadcast_if_small(rows.select(key_hash).distinct())
-        stored = self._read(version).select("*", key_hash)
+        stored = self._hashed(self._read(version, within))
         leading = self.schema[self.keys[0]]
-        if isinstance(leading.dataType, IntegralType):
+        if within is None and isinstance(leading.dataType, IntegralType):
             # Ids tend to rise with time, so their range lets the scan skip the older files.
             key = F.col(leading.name)
             low, high = rows.agg(F.min(key), F.max(key)).first()
             stored = stored.where(key.between(low, high) | key.isNull())
-        return self.periods_of(stored.join(wanted, "key_hash", "left_semi"))
+        return _periods_matching(stored.select(_KEY_HASH, self._period), self._hashed(rows))
+
+    def _split(
+        self, version: Version, periods: Collection[str], rows: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of `periods` that may have a key of `rows`, and those that do not."""
+        stored = self._read(version, periods)
+        if not version.folders(self.path, periods):
+            return stored, stored
+        hashed, is_loaded = self._hashed(stored), might_hold(self._hashed(rows), _KEY_HASH)
+        return hashed.where(is_loaded).drop(_KEY_HASH), hashed.where(~is_loaded).drop(_KEY_HASH)
 
     def _commit(
-        self, base: Version, replaced: Collection[str], rows: DataFrame, progress: int | None = None
+        self,
+        base: Version,
+        replaced: Collection[str],
+        rows: DataFrame,
+        progress: int | None = None,
+        untouched: DataFrame | None = None,
     ) -> None:
+        """Write `rows` and the `untouched` ones in place of the periods `replaced`."""
+        placed = rows.select(*self.schema.names, self._period)
+        copied = placed.limit(0) if untouched is None else untouched.select("*", self._period)
+        # Rebalancing gives a period few files, however many tasks there are, and splits large ones.
+        if estimated_bytes(copied) <= SMALL_PERIOD_BYTES * max(len(replaced), 1):
+            output = placed.unionByName(copied).hint("rebalance", "period")
+        else:
+            output = placed.hint("rebalance", "period").unionByName(copied)
+
         write = uuid4().hex[:12]
         folder = f"{self.path}/data/{write}"
-        rows.select(*self.schema.names, self._period).write.parquet(folder, partitionBy="period")
+        output.write.parquet(folder, partitionBy="period")
         writes = {period: ids for period, ids in base.writes.items() if period not in replaced}
         for name in Folder(self.spark, folder).names():
             period = name.removeprefix("period=")
@@ -193,3 +253,38 @@ class MergeTable:
         version = Version(self.schema.jsonValue(), base.number + 1, writes, progress)
         versions = Folder(self.spark, f"{self.path}/versions")
         versions.publish(f"{version.number}.json", json.dumps(asdict(version)))
+
+
+class KeyIndex:
+    """Every period in which each key of `table` has been stored, for keys that do not tell.
+
+    It holds eight bytes per key and period, so looking keys up here is far cheaper than in the
+    table. Entries are only ever added, and before the rows are, so a stop cannot leave one out.
+    """
+
+    def __init__(self, table: MergeTable) -> None:
+        self._table = table
+        schema = struct_of(**{_KEY_HASH: LONG}, place=TEXT)
+        self._entries = MergeTable(table.spark, f"{table.path}/key_index", schema, [_KEY_HASH])
+
+    def admit(self, load: DataFrame) -> set[str]:
+        """Note where `load` will be stored, and return the periods that may hold its keys now."""
+        hashed, periods = self._table._hashed(load), set()
+        if self._entries._version().writes:
+            known = self._entries.read().withColumnRenamed("place", "period")
+            periods = _periods_matching(known, hashed)
+        elif self._table._version().writes:
+            # The table was filled without an index.
+            self._add(self._table.read())
+            return self.admit(load)
+        self._add(load)
+        return periods
+
+    def _add(self, rows: DataFrame) -> None:
+        places = self._table._hashed(rows).select(_KEY_HASH, self._table._period.alias("place"))
+        self._entries.append(places.distinct())
+
+
+def _periods_matching(stored: DataFrame, wanted: DataFrame) -> set[str]:
+    matches = selective_join(stored, wanted.select(_KEY_HASH).distinct(), _KEY_HASH)
+    return {row.period for row in matches.select("period").distinct().collect()}

@@ -1,8 +1,8 @@
 """Jobs that keep a stored table current as files arrive in the input tables' folders.
 
-Late data is never dropped, so none of them uses a watermark. Spark's state store is used only
-where the calendar bounds the state. State that grows with the data lives in Parquet tables, of
-which a batch touches only the part it needs.
+Late data is never dropped, so none of them uses a watermark or Spark's state store. State lives in
+Parquet tables, of which a batch touches only the part it needs. Lookups are joined batch by batch,
+so they may be of any size, and just the keys that are hot in a batch are salted.
 
 Each job takes an `output_dir`, which also holds its checkpoints: run it again with the same one
 and it continues where it stopped. By default it processes what has arrived and returns its table;

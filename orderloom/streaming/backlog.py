@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.fulfilment import backlog, marketplace, orders
+from orderloom.functions.money import total
 from orderloom.periods import DEFAULT_RUN_DATE
 from orderloom.sources.merge_table import MergeTable
-from orderloom.sources.scratch import new_folder
+from orderloom.sources.scratch import cached, new_folder
 from orderloom.sources.tables import read_table, stream_table
 from orderloom.streaming.runner import FILES_PER_BATCH, run_streams
 
@@ -24,19 +25,25 @@ def stream_backlog_movement(
 ) -> DataFrame:
     """Keep each day's received, shipped and cancelled marketplace value current.
 
-    The state is one row per day, so every batch simply publishes all of it.
+    Each batch is joined on its own, so that its hot keys can be salted, and is then added to the
+    stored days exactly once.
     """
     output_dir = output_dir or new_folder(spark, "backlog-movement")
-    lines = marketplace.report_lines(
-        stream_table(spark, data_dir, "order_lines", files_per_batch),
-        read_table(spark, data_dir, "vendor_accounts"),
-        read_table(spark, data_dir, "liquidation"),
-        run_date,
-    )
-    days = backlog.daily_movement(lines)
-    table = MergeTable(spark, f"{output_dir}/daily_movement", days.schema, ["movement_date"])
-    writer = days.writeStream.foreachBatch(lambda all_days, _batch_id: table.replace_all(all_days))
-    run_streams(output_dir, interval, daily_movement=writer.outputMode("complete"))
+    arrivals = stream_table(spark, data_dir, "order_lines", files_per_batch)
+    lookups = [read_table(spark, data_dir, name) for name in ("vendor_accounts", "liquidation")]
+    schema = backlog.daily_movement(arrivals).schema
+    table = MergeTable(spark, f"{output_dir}/daily_movement", schema, ["movement_date"])
+
+    def add_up(days: DataFrame) -> DataFrame:
+        sums = (total(name).alias(name) for name in backlog.MOVEMENT_DATES)
+        return days.groupBy("movement_date").agg(*sums)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        lines = marketplace.report_lines(batch, *lookups, run_date)
+        with cached(backlog.daily_movement(lines)) as days:
+            table.merge(days, add_up, batch_id)
+
+    run_streams(output_dir, interval, daily_movement=arrivals.writeStream.foreachBatch(apply))
     return table.read()
 
 
@@ -66,7 +73,8 @@ def stream_open_backlog(
     totals = MergeTable(spark, path, vendor_totals().schema, ["vendor_code"])
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        lines.merge(batch, orders.current_versions)
+        with cached(batch):
+            lines.merge(batch, orders.current_versions)
         totals.replace_all(vendor_totals())
 
     run_streams(output_dir, interval, open_backlog=arrivals.writeStream.foreachBatch(apply))

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from orderloom.chat import activity, flatten
 from orderloom.chat.parsing import MESSAGE_MEMBERS
 from orderloom.functions import dates
-from orderloom.sources.merge_table import MergeTable
+from orderloom.sources.merge_table import KeyIndex, MergeTable
 from orderloom.sources.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, struct_of
-from orderloom.sources.scratch import cached, materialize, new_folder
+from orderloom.sources.scratch import cached, materialize, new_folder, release
 from orderloom.sources.tables import stream_table, write_parquet
 from orderloom.streaming.runner import FILES_PER_BATCH, run_streams
 
-_MESSAGES = struct_of(session_id=TEXT, position=INT, **dict.fromkeys(MESSAGE_MEMBERS, TEXT))
+_MESSAGES = struct_of(
+    session_id=TEXT, position=INT, **dict.fromkeys(MESSAGE_MEMBERS, TEXT), digest=BinaryType()
+)
 _SLOTS = struct_of(
     session_id=TEXT, exported_at=TIMESTAMP, export_id=LONG, hour=INT, msg_type=TEXT, messages=LONG
 )
@@ -31,22 +34,25 @@ def stream_chat_messages(
     """Append arriving chat messages to a table that holds a re-sent message only once.
 
     Copies of a message carry the same time, so a batch is only compared with the weeks that its
-    own messages fall in. Unreadable files go to `<output_dir>/unreadable`.
+    own messages fall in, and by a stored SHA-256 `digest`, so no stored text is read again.
+    Unreadable files go to `<output_dir>/unreadable`.
     """
     output_dir = output_dir or new_folder(spark, "chat-messages")
     week = _week(dates.epoch_date(dates.epoch_seconds("createdAt")))
-    table = MergeTable(spark, f"{output_dir}/distinct_messages", _MESSAGES, _MESSAGES.names, week)
+    table = MergeTable(spark, f"{output_dir}/distinct_messages", _MESSAGES, ["digest"], week)
 
     def apply(exports: DataFrame, batch_id: int) -> None:
         with cached(flatten.parse_files(exports)) as files:
             unreadable = files.where(F.isnull("sessions")).drop("sessions")
             write_parquet(unreadable, f"{output_dir}/unreadable/batch={batch_id}")
             sessions = flatten.explode_sessions(files, "sessions")
-            table.insert_new(flatten.explode_messages(sessions, "session_id"))
+            messages = flatten.explode_messages(sessions, "session_id")
+            digest = F.unhex(F.sha2(F.to_json(F.struct(*messages.columns)), 256))
+            table.insert_new(messages.withColumn("digest", digest))
 
     arrivals = stream_table(spark, data_dir, "chat_exports", files_per_batch)
     run_streams(output_dir, interval, distinct_messages=arrivals.writeStream.foreachBatch(apply))
-    return table.read()
+    return table.read().drop("digest")
 
 
 def stream_chat_hourly_volume(
@@ -66,9 +72,12 @@ def stream_chat_hourly_volume(
     slots = MergeTable(spark, f"{output_dir}/session_hours", _SLOTS, ["session_id"], slot_week)
     hour_key = ["chat_date", "chat_hour", "msg_type"]
     volume = MergeTable(spark, f"{output_dir}/hourly_volume", _VOLUME, hour_key, volume_week)
+    weeks = KeyIndex(slots)
 
     def apply(exports: DataFrame, _batch_id: int) -> None:
-        slots.merge(materialize(_session_slots(exports)), _slots_of_newest_version)
+        load = materialize(_session_slots(exports))
+        slots.merge(load, _slots_of_newest_version, within=weeks.admit(load))
+        release(load)
         volume.refresh_from(slots, activity.hourly_volume)
 
     arrivals = stream_table(spark, data_dir, "chat_exports", files_per_batch)

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.conversions import adjustments
 from orderloom.conversions.adjustments import CONVERSION_KEY
 from orderloom.functions.dates import in_utc, run_stamp
 from orderloom.margin import features, scoring
 from orderloom.margin.queries import read_model
-from orderloom.operators.joins import lookup_join, narrow_to, salted_join
+from orderloom.operators.aggregates import union_all
+from orderloom.operators.joins import narrow_to, salted_join, selective_join
 from orderloom.periods import DEFAULT_RUN_TIME, trailing_days
 from orderloom.sources.files import Folder
 from orderloom.sources.merge_table import MergeTable
-from orderloom.sources.schemas import SCHEMAS
-from orderloom.sources.scratch import cached, materialize, new_folder
+from orderloom.sources.schemas import DATE, DOUBLE, LONG, SCHEMAS, TEXT, TIMESTAMP, struct_of
+from orderloom.sources.scratch import cached, materialize, new_folder, release
 from orderloom.sources.tables import read_table, stream_table, write_parquet
 from orderloom.streaming.runner import FILES_PER_BATCH, run_streams
 
+_PREDICTIONS = struct_of(
+    line_id=LONG, order_date=DATE, order_no=LONG, utm_campaign=TEXT, predicted_cm=DOUBLE
+)
+_RANGE_BITS = 8
+
 
 def stream_margin_scoring(
     spark: SparkSession,
@@ -35,22 +40,18 @@ def stream_margin_scoring(
     Lines with an unreadable order number or postal code go to `<output_dir>/malformed_lines`.
     """
     output_dir = output_dir or new_folder(spark, "margin-scoring")
-    lines = stream_table(spark, data_dir, "margin_lines", files_per_batch)
-    score = F.col(scoring.SCORE).alias(scoring.PREDICTION)
-    predictions = _score(lines, data_dir).select(
-        "line_id", "order_date", "order_no", "utm_campaign", score
-    )
+    table = MergeTable(spark, f"{output_dir}/line_predictions", _PREDICTIONS, ["line_id"])
 
-    def appender(rows: DataFrame, table: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", f"{output_dir}/{table}")
+    def apply(lines: DataFrame, batch_id: int) -> None:
+        with cached(lines):
+            quarantine = f"{output_dir}/malformed_lines/batch={batch_id}"
+            write_parquet(features.malformed(lines), quarantine)
+            scored = _score(lines, data_dir)
+            table.append(scored.withColumn(scoring.PREDICTION, F.col(scoring.SCORE)), batch_id)
 
-    run_streams(
-        output_dir,
-        interval,
-        line_predictions=appender(predictions, "line_predictions"),
-        malformed_lines=appender(features.malformed(lines), "malformed_lines"),
-    )
-    return spark.read.schema(predictions.schema).parquet(f"{output_dir}/line_predictions")
+    arrivals = stream_table(spark, data_dir, "margin_lines", files_per_batch)
+    run_streams(output_dir, interval, line_predictions=arrivals.writeStream.foreachBatch(apply))
+    return table.read()
 
 
 def stream_conversion_adjustments(
@@ -69,13 +70,18 @@ def stream_conversion_adjustments(
     in_window = trailing_days(in_utc(run_time).date()).covers("order_date")
     lines = stream_table(spark, data_dir, "margin_lines", files_per_batch).where(in_window)
     order_clicks = stream_table(spark, data_dir, "order_clicks", files_per_batch)
-    # One query reads both sides, so they share a checkpoint. Only click rows have a click id.
-    arrivals = scoring.predictions(_score(lines, data_dir)).unionByName(
-        adjustments.clicked_orders(order_clicks), allowMissingColumns=True
-    )
     conversions = ConversionValues(spark, output_dir, run_time)
-    writer = arrivals.writeStream.foreachBatch(conversions.add_batch)
-    run_streams(output_dir, interval, conversion_values=writer)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            new = {side: batch.where(F.isnotnull(side)).select(f"{side}.*") for side in sides}
+            predictions = scoring.predictions(_score(new["line"], data_dir))
+            conversions.add_batch(predictions, new["click"], batch_id)
+
+    # One query reads both sides, so they share a checkpoint.
+    sides = {"line": lines, "click": adjustments.clicked_orders(order_clicks)}
+    arrivals = union_all(rows.select(F.struct("*").alias(side)) for side, rows in sides.items())
+    run_streams(output_dir, interval, conversion_values=arrivals.writeStream.foreachBatch(apply))
     return conversions.table.read()
 
 
@@ -85,6 +91,7 @@ class ConversionValues:
     A stream-stream join without a watermark would hold every row in the state store and pair a
     busy order's rows one by one in a single task. Here both sides are appended to Parquet, the
     lines summed per order, and each batch adds the value of just the pairs that it completes.
+    Both are stored by range of order numbers, and a batch opens only the ranges of its own orders.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, run_time: datetime) -> None:
@@ -103,31 +110,41 @@ class ConversionValues:
             CONVERSION_KEY,
             adjustments.conversion_week(),
         )
+        self._orders = self._side(spark, "order_values", conversion_name=TEXT, adjusted_value=LONG)
+        self._clicks = self._side(spark, "clicks", click_id=TEXT, order_booked_date=TIMESTAMP)
 
-    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def add_batch(self, predictions: DataFrame, clicks: DataFrame, batch_id: int) -> None:
         """Add new lines x all clicks and earlier lines x new clicks. A replay adds nothing."""
-        with cached(batch):
-            orders = adjustments.order_values(batch.where(F.isnull("click_id")))
-            clicks = batch.dropna(subset="click_id").drop("utm_campaign", scoring.PREDICTION)
-            new_orders, earlier_orders = self._record("order_values", orders, batch_id)
-            new_clicks, earlier_clicks = self._record("clicks", clicks, batch_id)
+        orders, clicks = materialize(adjustments.order_values(predictions)), materialize(clicks)
+        for side, rows in ((self._orders, orders), (self._clicks, clicks)):
+            side.append(rows.withColumn("batch", F.lit(batch_id).cast(LONG)), batch_id)
 
-        pairs = lookup_join(earlier_clicks.unionByName(new_clicks), new_orders, "order_no", "inner")
+        all_clicks = self._clicks.read(self._clicks.periods_of(orders))
+        pairs = [selective_join(all_clicks, orders, "order_no")]
         if batch_id > 0:
-            waiting = narrow_to(earlier_orders, new_clicks, "order_no")
-            pairs = pairs.unionByName(salted_join(new_clicks, waiting, "order_no", "inner"))
-        added = materialize(self._summed(adjustments.with_conversion_time(pairs)))
-        self.table.merge(added, self._summed, batch_id)
+            all_orders = self._orders.read(self._orders.periods_of(clicks))
+            waiting = narrow_to(all_orders.where(F.col("batch") < batch_id), clicks, "order_no")
+            pairs.append(salted_join(clicks, waiting, "order_no", "inner"))
+        added = materialize(self._summed(adjustments.with_conversion_time(union_all(pairs))))
+        self.table.merge(added, self._summed, batch_id, within=self.table.periods_of(added))
+        release(orders, clicks, added)
 
     def _summed(self, values: DataFrame) -> DataFrame:
         return adjustments.as_adjustments(adjustments.conversion_values(values), self.run_time)
 
-    def _record(self, name: str, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store one side of a batch. Returns it, and the same side of all earlier batches."""
-        path = f"{self.output_dir}/{name}"
-        stored = write_parquet(rows, f"{path}/batch={batch_id}")
-        history = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        return stored, history.where(F.col("batch") < batch_id).drop("batch")
+    def _side(self, spark: SparkSession, name: str, **columns) -> MergeTable:
+        schema = struct_of(order_no=LONG, batch=LONG, **columns)
+        return MergeTable(spark, f"{self.output_dir}/{name}", schema, ["order_no"], _order_range())
+
+
+def _order_range() -> Column:
+    """The order number cut to its leading bits.
+
+    A range spans under 1% of the numbers given out so far, and stray numbers make few ranges.
+    """
+    spare_bits = F.greatest(F.length(F.bin("order_no")) - _RANGE_BITS, F.lit(0))
+    leading = F.call_function("shiftright", F.col("order_no"), spare_bits)
+    return F.call_function("shiftleft", leading, spare_bits)
 
 
 def _score(lines: DataFrame, data_dir: str) -> DataFrame:

@@ -116,6 +116,14 @@ def csv_records(folder):
     return header, records
 
 
+def damage_period(path, period):
+    """Make the files of a period unreadable on purpose, so that opening them fails."""
+    files = list(Path(path).glob(f"data/*/period={period}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not to be opened")
+
+
 def final_plan(result):
     """The physical plan that `result` ran with, as text."""
     result.collect()

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.plans.merges import CurrentChats, CurrentConversions, CurrentOrderLines
-from orderloom.sources.merge_table import MergeTable, read_merged, superseded_folders
+from orderloom.sources import merge_table
+from orderloom.sources.merge_table import KeyIndex, MergeTable, read_merged, superseded_folders
 from orderloom.sources.schemas import LONG, TEXT, struct_of
 from orderloom.sources.tables import read_table
-from tests.support import assert_matches_statement, export, frame, rows_of, tuples
+from tests.support import assert_matches_statement, damage_period, export, frame, rows_of, tuples
 
 SCHEMA = struct_of(key=LONG, week=TEXT, amount=LONG)
 
@@ -32,6 +33,57 @@ def test_a_merge_rewrites_only_the_periods_that_hold_its_keys(spark, table):
     assert sorted(folder.rsplit("=", 1)[1] for folder in superseded) == ["b", "none"]
 
 
+@pytest.mark.parametrize("small_period_bytes", [0, merge_table.SMALL_PERIOD_BYTES])
+def test_untouched_rows_skip_the_reduce_and_files_stay_few(
+    spark, tmp_path, configure, no_broadcast, monkeypatch, small_period_bytes
+):
+    def rows(step):
+        numbers = spark.range(0, 30_000, step, numPartitions=32)
+        return numbers.selectExpr("id AS key", "string(id % 3) AS week", "1L AS amount")
+
+    def counting(both):
+        reduced.append(both.count())
+        return add_up(both)
+
+    configure({"spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(merge_table, "SMALL_PERIOD_BYTES", small_period_bytes)
+    merged, reduced = MergeTable(spark, str(tmp_path), SCHEMA, ["key"], F.col("week")), []
+    merged.merge(rows(1), add_up)
+    merged.merge(rows(100), counting)
+    assert reduced[0] < 2 * 300 + 0.02 * 30_000
+    assert tuples(merged.read().groupBy("amount").count()) == [(1, 29_700), (2, 300)]
+    assert len(merged.read().inputFiles()) <= 2 * 3
+
+
+def test_a_load_of_one_weeks_conversions_opens_no_other_week(spark, tmp_path):
+    def run(number, *days):
+        sent = {"click_id": "c", "adjustment_time": str(number), "adjusted_value": number}
+        return frame(spark, "adjustment_log", *({**sent, "conversion_time": day} for day in days))
+
+    current = CurrentConversions(spark, str(tmp_path))
+    current.merge(run(1, "2000-12-04", "2000-12-11"))
+    damage_period(current.table.path, "2000-12-04")
+    current.merge(run(2, "2000-12-11"))
+    assert tuples(current.table.read(["2000-12-11"]).select("adjusted_value")) == [(2,)]
+
+
+def test_a_chat_load_opens_only_the_weeks_of_its_sessions(spark, tmp_path):
+    # The sessions are made up for the test.
+    session = {"conversation": [{"msgText": "hello"}]}
+    files = [(1, {"a": session}, "2000-11-06"), (2, {"b": session}, "2000-11-13")]
+    chats = CurrentChats(spark, str(tmp_path))
+    chats.merge(frame(spark, "chat_exports", *(export(*file) for file in files)))
+    for stored in (chats.sessions, chats.messages):
+        damage_period(stored.path, "2000-11-06")
+    chats.merge(frame(spark, "chat_exports", export(3, {"b": session}, "2000-11-20")))
+    messages = chats.messages.read(["2000-11-13", "2000-11-20"])
+    assert tuples(messages.select("session_id", "export_id")) == [("b", 3)]
+
+
+def test_an_index_takes_over_a_table_that_was_filled_without_one(spark, table):
+    assert KeyIndex(table).admit(rows_of(spark, SCHEMA, [(2, "c", 0), (9, "d", 0)])) == {"b"}
+
+
 def test_a_wrong_path_is_not_taken_for_an_empty_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_merged(spark, str(tmp_path))

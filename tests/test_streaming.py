@@ -14,7 +14,15 @@ from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.tables import stream_table
 from orderloom.streaming import backlog, chat, margin
 from orderloom.streaming.runner import run_streams
-from tests.support import assert_matches_statement, deliver, export, load, tuples, write_shop
+from tests.support import (
+    assert_matches_statement,
+    damage_period,
+    deliver,
+    export,
+    load,
+    tuples,
+    write_shop,
+)
 
 JOBS = {
     backlog.stream_backlog_movement: ["order_lines"],
@@ -109,6 +117,24 @@ def test_clicks_and_lines_pair_up_whichever_arrives_first(spark, tmp_path):
         margin.ConversionValues(spark, str(tmp_path / "output"), datetime(2000, 12, 16))
 
 
+def test_a_batch_opens_no_clicks_or_lines_of_other_orders(spark, tmp_path):
+    model = [{"model_name": "current", "feature": "gp", "coefficient": 1.0}]
+    shop, output = write_shop(tmp_path / "shop", margin_model=model), tmp_path / "output"
+
+    def values_after(order_no):
+        # The click ids are made up for the test.
+        deliver(shop, "order_clicks", [{"order_no": order_no, "gclid": f"click-{order_no}"}])
+        line = {"order_no": order_no, "order_date": "2000-12-01", REVENUE: 30, COST: 20}
+        deliver(shop, "margin_lines", [line])
+        conversions = margin.stream_conversion_adjustments(spark, shop, str(output))
+        return tuples(conversions.select("click_id", "adjusted_value"))
+
+    values_after("4096")
+    for side in ("clicks", "order_values"):
+        damage_period(output / side, "4096")
+    assert values_after("4200") == [("click-4096", 10), ("click-4200", 10)]
+
+
 def test_unreadable_exports_are_set_aside(spark, tmp_path):
     shop = write_shop(tmp_path / "shop", chat_exports=[export(1, "cut {"), export(2, {})])
     assert tuples(chat.stream_chat_messages(spark, shop, str(tmp_path))) == []
