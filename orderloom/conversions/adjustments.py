@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName, as_column
 from orderloom.functions.dates import run_stamp, utc_stamp
-from orderloom.functions.text import has_min_length, parse_integer
+from orderloom.functions.text import INTEGER_PATTERN, has_min_length, parse_integer
 from orderloom.margin.scoring import PREDICTION
-from orderloom.operators.joins import salted_join
+from orderloom.operators.joins import selective_join
 from orderloom.sources.csv_files import write_csv
 
 # What the ad platform knows a conversion by. The time can be null; null then equals null.
@@ -80,9 +80,10 @@ def pair_with_clicks(orders: DataFrame, clicks: DataFrame) -> DataFrame:
     """Each of the `clicked_orders` with its `order_totals` and the whole `CONVERSION_KEY`.
 
     Every click row counts every line of its order. Because the lines are summed beforehand, an
-    order with m lines and n click rows costs m + n rows here instead of m * n.
+    order with m lines and n click rows costs m + n rows here instead of m * n. Clicks of other
+    orders, which are most of the history, are dropped at the scan.
     """
-    return with_conversion_time(salted_join(clicks, orders, "order_no", "inner"))
+    return with_conversion_time(selective_join(clicks, orders, "order_no"))
 
 
 def with_conversion_time(clicks: DataFrame) -> DataFrame:
@@ -112,6 +113,25 @@ def restate(predictions: DataFrame, order_clicks: DataFrame, run_time: datetime)
     return as_adjustments(conversion_values(pairs), run_time)
 
 
+def restate_query(predictions: str, order_clicks: str, run_time: datetime) -> str:
+    """`restate` over two named tables in Spark SQL, which is how a catalog stores a view."""
+    return f"""
+        SELECT gclid AS click_id, conversion_name,
+            date_format(order_booked_date, 'yyyy-MM-dd HH:mm:ss') || '+0000' AS conversion_time,
+            '{run_stamp(run_time)}' AS adjustment_time, '{ADJUSTMENT_TYPE}' AS adjustmenttype,
+            sum(order_value) AS adjusted_value, '{CURRENCY}' AS adjusted_value_currency
+        FROM {order_clicks} clicks
+        JOIN (
+            SELECT order_no, utm_campaign AS conversion_name,
+                sum(if({PREDICTION} < 1, 1, floor({PREDICTION}))) AS order_value
+            FROM {predictions}
+            GROUP BY ALL
+        ) orders ON orders.order_no = try_cast(clicks.order_no AS BIGINT)
+        WHERE length(gclid) >= {MIN_CLICK_ID_LENGTH} AND clicks.order_no RLIKE r'{INTEGER_PATTERN}'
+        GROUP BY ALL
+    """
+
+
 def in_upload_layout(adjustments: DataFrame) -> DataFrame:
     """`adjustments` under the `UPLOAD_HEADERS`."""
     return adjustments.select(*UPLOAD_HEADERS).toDF(*UPLOAD_HEADERS.values())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName, as_column
 
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
+INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 
 
 def is_one_of(text: ColumnOrName, *values: str) -> Column:
@@ -38,7 +38,13 @@ def is_yes(text: ColumnOrName) -> Column:
 def parse_integer(text: ColumnOrName) -> Column:
     """`text` as a 64-bit integer: optional sign, ASCII digits, outer spaces. Otherwise null."""
     text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
+
+
+def strict_integer(text: ColumnOrName) -> Column:
+    """Like `parse_integer`, but text that is no integer fails the query. Null stays null."""
+    failure = F.raise_error(F.format_string("'%s' is not a 64-bit integer", text))
+    return F.when(is_bad_integer(text), failure).otherwise(parse_integer(text))
 
 
 def is_bad_integer(text: ColumnOrName) -> Column:

@@ -1,20 +1,21 @@
 """How many order lines each vendor will receive.
 
-Most vendors get too few lines for a trend or a weekly pattern of their own. So the shop's total
-is forecast, and divided among vendors by their recent shares.
+Most vendors get too few lines for a trend or a weekly pattern of their own. So the shop's volume is
+forecast, like for like: a vendor that joins is not taken for growth. Each vendor then gets the
+share of that volume that it has had since its first line. All history counts, recent days the most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
+from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import age_in_days
-from orderloom.periods import DateRange, trailing_days
+from orderloom.periods import DateRange, day_before
 from orderloom.sources.scratch import materialize
 from orderloom.vendors.performance import allocated
 
@@ -22,70 +23,99 @@ HORIZON_DAYS = 14
 # A vendor is active if it had a line in this many days before the forecast starts.
 ACTIVE_DAYS = 28
 
-_HISTORY_WEEKS = 16
 # A day this old weighs half as much as the latest.
 _HALF_LIFE_DAYS = 42
-_MAX_WEEKLY_GROWTH = 0.1
 
 
 def forecast_intake(order_lines: DataFrame, horizon: DateRange) -> DataFrame:
     """Per active vendor and day of `horizon`, the lines forecast and those that came so far.
 
-    The forecast uses only orders from before the horizon.
+    The forecast uses only orders from before the horizon. One row per day is collected.
     """
-    history = trailing_days(horizon.first, 7 * _HISTORY_WEEKS)
+    yesterday, age, lines = day_before(horizon.first), F.col("age"), F.col("lines")
     daily = materialize(
-        allocated(order_lines.where(DateRange(history.first, horizon.last).covers("order_date")))
-        .groupBy("vendor_code", "order_date")
+        allocated(order_lines.where(F.col("order_date") <= horizon.last))
+        .groupBy("vendor_code", age_in_days("order_date", yesterday).alias("age"))
         .agg(F.count("*").alias("lines"))
+        .withColumn("first_age", F.max(age).over(Window.partitionBy("vendor_code")))
     )
-    is_past = history.covers("order_date")
-    # One row per day of the history.
-    totals = dict(daily.where(is_past).groupBy("order_date").sum("lines").collect())
-    all_weight = sum(n * _recency((history.last - day).days) for day, n in totals.items())
-
-    lines = F.col("lines")
-    weight = F.when(is_past, lines * _recency(age_in_days("order_date", history.last)))
+    volume = _like_for_like(daily.where(age >= 0))
+
+    # The line that marks a vendor's start is there by definition and says nothing of its rate.
+    counted = lines - (age == F.col("first_age")).cast("int")
+    actual = (F.sum(F.when(age == -1 - n, lines).otherwise(0)) for n in range(len(horizon)))
+    vendors = daily.groupBy("vendor_code", "first_age").agg(
+        F.bool_or(age.between(0, ACTIVE_DAYS - 1)).alias("is_active"),
+        F.sum(F.when(age >= 0, counted * _recency(age))).alias("weighted_lines"),
+        F.array(*actual).alias("actual"),
+    )
+    ages = np.arange(len(volume))
+    seen = pa.table({"first_age": ages, "seen": np.cumsum(volume[::-1] * _recency(ages))})
+    share = F.zeroifnull(F.try_divide("weighted_lines", "seen"))
     days = (
         F.struct(
-            F.lit(day).alias("forecast_date"),
-            F.zeroifnull(F.sum(F.when(F.col("order_date") == day, lines))).alias("actual_lines"),
-            (F.sum(weight) * (expected / (all_weight or 1))).alias("forecast_lines"),
+            F.lit(horizon.first + timedelta(n)).alias("forecast_date"),
+            F.col("actual")[n].alias("actual_lines"),
+            (share * expected).alias("forecast_lines"),
         )
-        for day, expected in zip(horizon, shop_forecast(totals, history, len(horizon)), strict=True)
-    )
-    is_active = F.bool_or(trailing_days(horizon.first, ACTIVE_DAYS).covers("order_date"))
-    vendors = daily.groupBy("vendor_code").agg(
-        is_active.alias("is_active"), F.array(*days).alias("days")
+        for n, expected in enumerate(shop_forecast(volume, len(horizon)))
     )
-    return vendors.where("is_active").select("vendor_code", F.inline("days"))
+    by_start = F.broadcast(order_lines.sparkSession.createDataFrame(seen))
+    active = vendors.where("is_active").join(by_start, "first_age")
+    return active.select("vendor_code", F.inline(F.array(*days)))
+
+
+def _like_for_like(past: DataFrame) -> np.ndarray:
+    """The shop's volume on each day of whole weeks, oldest first, in arbitrary units.
+
+    Each week is linked to the one before it by the vendors that were there for both.
+    """
+    week_start = F.col("age") - F.col("age") % 7 + 6
+    since = (F.col("first_age") >= week_start + days for days in (0, 7))
+    sums = (F.sum(F.when(started, F.col("lines")).otherwise(0)) for started in since)
+    found = np.array(past.groupBy("age").agg(F.sum("lines"), *sums).collect(), int).reshape(-1, 4)
+    days = np.zeros((found[:, 0].max(initial=0) // 7 * 7 + 7, 3))
+    days[found[:, 0]] = found[:, 1:]
+    everyone, whole_week, both_weeks = days[::-1].T.reshape(3, -1, 7)
+
+    # Where no vendor links two weeks, a line keeps the worth that it had before.
+    weeks = np.where(whole_week.any(axis=1, keepdims=True), whole_week, everyone)
+    linked, lines = both_weeks.sum(axis=1), weeks.sum(axis=1)
+    worth = np.cumprod(np.divide(linked, lines, out=np.ones(len(weeks)), where=linked > 0))
+    return (weeks * worth[:, None]).ravel()
 
 
-def shop_forecast(totals: Mapping[date, int], history: DateRange, days: int) -> list[float]:
-    """The shop's lines for the `days` after a `history` of whole weeks.
+def shop_forecast(volume: np.ndarray, days: int) -> list[float]:
+    """The `days` that follow the daily `volume` of whole weeks.
 
     Weekly totals follow an exponential trend and are divided by weekday. Medians are used
     throughout, so that one sale day or outage does not carry into the forecast.
     """
-    weeks = np.array([totals.get(day, 0) for day in history], dtype=float).reshape(-1, 7)
+    weeks = volume.reshape(-1, 7)
     (numbers,) = weeks.sum(axis=1).nonzero()
     if not numbers.size:
         return [0.0] * days
-    sums = weeks[numbers].sum(axis=1)
+    # The week in which the shop opened would pass for growth if it is not a whole one.
+    if numbers.size > 1 and not weeks[numbers[0], 0]:
+        numbers = numbers[1:]
+    sums, weights = weeks[numbers].sum(axis=1), _recency(7 * (numbers[-1] - numbers))
     levels = np.log(sums)
 
     earlier, later = np.triu_indices(numbers.size, k=1)
     slopes = (levels[later] - levels[earlier]) / (numbers[later] - numbers[earlier])
-    growth = np.median(slopes) if slopes.size else 0.0
-    growth = np.clip(growth, -_MAX_WEEKLY_GROWTH, _MAX_WEEKLY_GROWTH)
-    start = np.median((levels - growth * numbers)[-len(weeks) // 2 :])
+    growth = _median(slopes, weights[earlier] * weights[later]) if slopes.size else 0.0
+    start = _median(levels - growth * numbers, weights**2)
 
     shares = weeks[numbers] / sums[:, None]
-    pattern = np.median(shares, axis=0)
+    pattern = _median(shares, weights)
     pattern = pattern / pattern.sum() if pattern.any() else shares.mean(axis=0)
     week, weekday = np.divmod(np.arange(days), 7)
     return (np.exp(start + growth * (len(weeks) + week)) * pattern[weekday]).tolist()
 
 
+def _median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.quantile(values, 0.5, axis=0, weights=weights, method="inverted_cdf")
+
+
 def _recency(age_days):
     return 0.5 ** (age_days / _HALF_LIFE_DAYS)

@@ -20,35 +20,33 @@ from pyspark.sql import functions as F
 from orderloom.periods import DateRange
 from orderloom.sources.scratch import materialize
 
-# Carriers bill a kilogram per 5,000 cubic centimetres at least. A unit weight above 100 was
-# keyed in grams. Parcels are limited to a tonne, so that one typing error cannot tilt the fit.
-_UNIT_KG = "greatest(if(weight > 100, weight / 1000, weight), length * breadth * height / 5000)"
-_UNITS = "double(greatest(order_quantity, 1))"
-
-# Factor -> its value in terms of feature columns, always a finite number. None of them uses
-# freight, the return flag or the real margin.
-FACTORS = {
-    "gross_profit": "gp",
-    "known_return": "if(lower(state) RLIKE 'rto|return', gp, 0)",
-    "cash_on_delivery": "double(lower(payment_mode) <=> 'cod')",
-    "parcel_weight": f"least(greatest(nanvl({_UNIT_KG} * {_UNITS}, 0), 0), 1000)",
-    "unweighed_units": f"if({_UNIT_KG} > 0, 0, least({_UNITS}, 1000))",
-}
+# No parcel is denser than lead. A weight that would make it so, in kilograms per litre of its own
+# dimensions, was keyed in grams. Pass infinity as `max_density` to take every weight as it stands.
+MAX_DENSITY = 11.3
 
+# What the model makes of a line. None of them uses freight, the return flag or the real margin.
+FACTORS = ("gross_profit", "known_return", "cash_on_delivery", "parcel_weight", "unweighed_units")
+
+# Parcels of more kilograms or units than this count for less in the fit, so that one typing error
+# cannot tilt it. They are scored in full.
+_USUAL_PARCEL = 100
 _RIDGE = 0.01
 
 
-def train(features: DataFrame) -> PipelineModel:
+def train(features: DataFrame, max_density: float = MAX_DENSITY) -> PipelineModel:
     """Fit `cm` on the feature rows that have one. The pipeline takes plain feature rows."""
-    return PipelineModel([_deriver(), _assembler(), _fit(_examples(features))])
+    deriver = _deriver(max_density)
+    return PipelineModel([deriver, _assembler(), _fit(_examples(features, deriver))])
 
 
-def backtest(features: DataFrame, weeks: Sequence[DateRange]) -> DataFrame:
+def backtest(
+    features: DataFrame, weeks: Sequence[DateRange], max_density: float = MAX_DENSITY
+) -> DataFrame:
     """For each of `weeks`, the error of a model that was trained on everything before it.
 
     `baseline_mae` is the error of always predicting the mean of the same training rows.
     """
-    examples = _examples(features)
+    examples = _examples(features, _deriver(max_density))
     cm = F.col("cm")
     pasts = [F.col("order_date") < week.first for week in weeks]
     means = examples.agg(*(F.avg(F.when(past, cm)) for past in pasts)).first()
@@ -97,8 +95,25 @@ def explain(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-def _deriver() -> SQLTransformer:
-    factors = ", ".join(f"{value} AS {factor}" for factor, value in FACTORS.items())
+def _deriver(max_density: float) -> SQLTransformer:
+    """Adds the `FACTORS`, each a finite number. A size that is none counts as unknown."""
+
+    def positive(value: str) -> str:
+        return f"if({value} > 0 AND float({value}) < float('inf'), {value}, 0)"
+
+    litres, weight = positive("length * breadth * height / 1000"), positive("weight")
+    in_grams = f"{litres} > 0 AND {weight} > {litres} * double('{max_density}')"
+    # Carriers bill a kilogram per five litres at least.
+    unit_kg = f"greatest({weight} / if({in_grams}, 1000, 1), {litres} / 5)"
+    units = "double(greatest(order_quantity, 1))"
+    values = {
+        "gross_profit": "gp",
+        "known_return": "if(lower(state) RLIKE 'rto|return', gp, 0)",
+        "cash_on_delivery": "double(lower(payment_mode) <=> 'cod')",
+        "parcel_weight": f"{unit_kg} * {units}",
+        "unweighed_units": f"if({unit_kg} > 0, 0, {units})",
+    }
+    factors = ", ".join(f"{values[factor]} AS {factor}" for factor in FACTORS)
     return SQLTransformer(statement=f"SELECT *, {factors} FROM __THIS__")
 
 
@@ -111,8 +126,8 @@ def _terms(regression: LinearRegressionModel) -> dict[str, Column]:
     return {factor: F.col(factor) * slope for factor, slope in slopes}
 
 
-def _examples(features: DataFrame) -> DataFrame:
-    known = _deriver().transform(features.where(F.isnotnull("cm")))
+def _examples(features: DataFrame, deriver: SQLTransformer) -> DataFrame:
+    known = deriver.transform(features.where(F.isnotnull("cm")))
     return materialize(known.select("order_date", "cm", *FACTORS))
 
 
@@ -121,4 +136,6 @@ def _fit(examples: DataFrame) -> LinearRegressionModel:
     blank = (F.lit(0.0).alias(name) for name in ("cm", *FACTORS))
     prior = examples.sparkSession.range(1, numPartitions=1).select(*blank)
     vectors = _assembler().transform(examples.drop("order_date").unionByName(prior))
-    return LinearRegression(labelCol="cm", solver="normal", regParam=_RIDGE).fit(vectors)
+    size = F.greatest("parcel_weight", "unweighed_units", F.lit(_USUAL_PARCEL))
+    regression = LinearRegression(labelCol="cm", weightCol="say", solver="normal", regParam=_RIDGE)
+    return regression.fit(vectors.withColumn("say", (_USUAL_PARCEL / size) ** 2))

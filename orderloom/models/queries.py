@@ -21,7 +21,7 @@ from orderloom.functions.conditions import is_true
 from orderloom.functions.dates import in_utc
 from orderloom.margin.features import FEATURE_COLUMNS
 from orderloom.margin.queries import read_features, read_recent_features, read_recent_scores
-from orderloom.margin.scoring import PREDICTION, SCORE
+from orderloom.margin.scoring import PREDICTION, SCORE, as_prediction
 from orderloom.models import (
     calibration,
     delay_effects,
@@ -32,6 +32,7 @@ from orderloom.models import (
     segments,
     topics,
 )
+from orderloom.models.margin_regression import MAX_DENSITY
 from orderloom.periods import DEFAULT_RUN_DATE, DEFAULT_RUN_TIME, DateRange, trailing_days
 from orderloom.sources.scratch import materialize, new_folder
 from orderloom.sources.tables import read_table, write_parquet
@@ -42,9 +43,14 @@ def margin_model_training(
     data_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    max_density: float = MAX_DENSITY,
 ) -> DataFrame:
-    """Train and save the margin model, and set its scores beside the last 32 days' margins."""
-    scored = _train_and_score(spark, data_dir, output_dir or new_folder(spark, "model"), run_date)
+    """Train and save the margin model, and set its scores beside the last 32 days' margins.
+
+    A weight above `max_density` kilograms per litre of the SKU's dimensions is read as grams.
+    """
+    output_dir = output_dir or new_folder(spark, "model")
+    scored = _train_and_score(spark, data_dir, output_dir, run_date, max_density)
     return scored.select("line_id", "order_no", "gp", "cm", F.col(SCORE).alias(PREDICTION))
 
 
@@ -53,10 +59,11 @@ def learned_conversion_adjustments(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    max_density: float = MAX_DENSITY,
 ) -> DataFrame:
     """Write the conversion upload from a newly trained model, and compare it with real margins."""
     output_dir = output_dir or new_folder(spark, "model")
-    scored = _train_and_score(spark, data_dir, output_dir, in_utc(run_time).date())
+    scored = _train_and_score(spark, data_dir, output_dir, in_utc(run_time).date(), max_density)
     order_clicks = read_table(spark, data_dir, "order_clicks")
     values = materialize(clicks.predicted_and_earned(scored, order_clicks))
     upload = adjustments.as_adjustments(values, run_time)
@@ -65,19 +72,26 @@ def learned_conversion_adjustments(
 
 
 def margin_model_backtest(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, weeks: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    weeks: int = 4,
+    max_density: float = MAX_DENSITY,
 ) -> DataFrame:
     """How the margin model would have done in each recent week, against guessing the mean."""
     tested = [trailing_days(run_date - timedelta(weeks=back), 7) for back in reversed(range(weeks))]
     features = read_features(spark, data_dir, F.col("order_date") < run_date)
-    return margin_regression.backtest(features, tested)
+    return margin_regression.backtest(features, tested, max_density)
 
 
 def margin_model_explanations(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    max_density: float = MAX_DENSITY,
 ) -> DataFrame:
     """Why the trained margin model scores each recent line as it does, in rupees per factor."""
-    model = _train(spark, data_dir, run_date)
+    model = _train(spark, data_dir, run_date, max_density)
     return margin_regression.explain(model, read_recent_features(spark, data_dir, run_date))
 
 
@@ -94,16 +108,21 @@ def saved_model_scoring(
     model_path: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    model_inputs: list[str] | None = None,
+    model_output: str | None = None,
 ) -> DataFrame:
     """Score the last 32 days with an ONNX file or a Spark ML pipeline, and return the scored rows.
 
     They are stored in `scores/outcome=scored`, and rows without a score in `outcome=failed`.
+    `model_inputs` are the columns for a graph that takes one matrix, and `model_output` names the
+    score where a model has several outputs. If no row at all gets a score, the job fails.
     """
     features = read_recent_features(spark, data_dir, run_date).select(*FEATURE_COLUMNS)
-    answered = saved.load_scorer(spark, model_path)(features)
+    answered = saved.load_scorer(spark, model_path, model_inputs, model_output)(features)
     outcome = F.when(F.isnull(SCORE), "failed").otherwise("scored")
     path = f"{output_dir or new_folder(spark, 'scoring')}/scores"
     stored = write_parquet(answered.withColumn("outcome", outcome), path, partition_by="outcome")
+    saved.require_some_score(stored)
     return stored.where(F.col("outcome") == "scored").select(*FEATURE_COLUMNS, PREDICTION)
 
 
@@ -169,17 +188,19 @@ def chat_contact_topics(
     return topics.daily_topics(read_session_versions(spark, data_dir), topic_count)
 
 
-def _train(spark: SparkSession, data_dir: str, run_date: date) -> PipelineModel:
+def _train(spark: SparkSession, data_dir: str, run_date: date, max_density: float) -> PipelineModel:
     earlier = F.col("order_date") < trailing_days(run_date).first
-    return margin_regression.train(read_features(spark, data_dir, earlier))
+    return margin_regression.train(read_features(spark, data_dir, earlier), max_density)
 
 
 def _train_and_score(
-    spark: SparkSession, data_dir: str, output_dir: str, run_date: date
+    spark: SparkSession, data_dir: str, output_dir: str, run_date: date, max_density: float
 ) -> DataFrame:
     path = f"{output_dir}/margin_regression"
-    _train(spark, data_dir, run_date).write().overwrite().save(path)
-    return saved.pipeline_scorer(path)(read_recent_features(spark, data_dir, run_date))
+    _train(spark, data_dir, run_date, max_density).write().overwrite().save(path)
+    features = read_recent_features(spark, data_dir, run_date)
+    scored = PipelineModel.load(path).transform(features)
+    return scored.select(*features.columns, as_prediction("prediction").alias(PREDICTION))
 
 
 def _assess(

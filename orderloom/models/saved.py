@@ -6,14 +6,31 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import (
+    Bucketizer,
+    FeatureHasher,
+    ImputerModel,
+    StringIndexerModel,
+    VectorAssembler,
+    VectorIndexerModel,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from orderloom.margin.scoring import PREDICTION, Scorer, as_prediction
+from orderloom.margin.scoring import PREDICTION, SCORE, Scorer, as_prediction
+from orderloom.operators.aggregates import union_all
+from orderloom.operators.joins import selective_join
+from orderloom.sources.scratch import materialize
 
 SCORING_ERROR = "scoring_error"
 
+_NO_FINITE_SCORE = "the model gave no finite score"
+_REJECTED = "the model does not accept this row's inputs"
+_ROW = "_row"
+_CAN_SKIP = (Bucketizer, StringIndexerModel, VectorAssembler, VectorIndexerModel)
+
 # Every Python worker holds a copy of the model.
 MAX_ONNX_BYTES = 512 * 1024**2
 
@@ -27,37 +44,89 @@ _TENSOR_TYPES = {
 }
 
 
-def load_scorer(spark: SparkSession, path: str) -> Scorer:
-    """The model at `path`: an ONNX file if it ends in `.onnx`, otherwise a Spark ML pipeline."""
-    return onnx_scorer(spark, path) if path.endswith(".onnx") else pipeline_scorer(path)
+def load_scorer(
+    spark: SparkSession, path: str, inputs: Sequence[str] | None = None, output: str | None = None
+) -> Scorer:
+    """The model at `path`: an ONNX file if it ends in `.onnx`, otherwise a Spark ML pipeline.
+
+    `inputs` lists the columns for an ONNX graph that takes one matrix. `output` names the graph's
+    output or the pipeline's column that holds the score, if not the first or `prediction`.
+
+    The scorer returns every row. One that the model rejects, or answers with no finite number,
+    gets a null score and the reason in the extra column `scoring_error`. A model that does not
+    fit the feature columns at all raises an error instead.
+    """
+    if path.endswith(".onnx"):
+        return onnx_scorer(spark, path, inputs, output)
+    if inputs:
+        raise ValueError("a Spark ML pipeline names its own inputs")
+    return pipeline_scorer(path, output or "prediction")
+
+
+def require_some_score(scored: DataFrame) -> None:
+    """Raise if a saved model has failed on every one of the stored rows `scored`."""
+    if SCORING_ERROR in scored.columns and scored.where(F.isnotnull(SCORE)).isEmpty():
+        if failed := scored.select(SCORING_ERROR).first():
+            raise ValueError(f"the model scored no row: {failed[0]}")
 
 
 def pipeline_scorer(path: str, prediction_column: str = "prediction") -> Scorer:
-    """A saved `PipelineModel` that takes the feature columns."""
+    """A saved `PipelineModel` that takes the feature columns.
+
+    Its stages are made to skip the rows that they would fail on. Whatever rows go missing on the
+    way are then found by their number and added back without a score.
+    """
     model = PipelineModel.load(path)
 
     def score(features: DataFrame) -> DataFrame:
-        prediction = as_prediction(prediction_column).alias(PREDICTION)
-        return model.transform(features).select(*features.columns, prediction)
+        numbered = materialize(features.withColumn(_ROW, F.monotonically_increasing_id()))
+        answer = as_prediction(F.col(prediction_column).cast("double")).alias(PREDICTION)
+        answered = materialize(_skip_invalid(model, numbered).select(*numbered.columns, answer))
+        missing = materialize(numbered.select(_ROW).join(answered, _ROW, "left_anti"))
+        parts = [
+            answered.withColumn(SCORING_ERROR, F.when(F.isnull(SCORE), _NO_FINITE_SCORE)),
+            selective_join(numbered, missing, _ROW)
+            .withColumn(PREDICTION, as_prediction(F.lit(None).cast("double")))
+            .withColumn(SCORING_ERROR, F.lit(_REJECTED)),
+        ]
+        return union_all(parts).drop(_ROW)
 
     return score
 
 
-def onnx_scorer(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> Scorer:
+def _skip_invalid(stage: Transformer, rows: DataFrame) -> DataFrame:
+    """Apply `stage` to those of the `rows` that it can take."""
+    if isinstance(stage, PipelineModel):
+        for inner in stage.stages:
+            rows = _skip_invalid(inner, rows)
+        return rows
+    settings = {param.name: value for param, value in stage.extractParamMap().items()}
+    if settings.get("handleInvalid") == "keep" or isinstance(stage, ImputerModel | FeatureHasher):
+        return stage.transform(rows)
+    needed = {*settings.get("inputCols", ()), settings.get("inputCol")}.intersection(rows.columns)
+    complete = rows.dropna(subset=sorted(needed)) if needed else rows
+    skipping = {stage.handleInvalid: "skip"} if isinstance(stage, _CAN_SKIP) else {}
+    return stage.transform(complete, skipping)
+
+
+def onnx_scorer(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, output: str | None = None
+) -> Scorer:
     """An ONNX regression model, run on the executors in Arrow batches. Needs `onnxruntime`.
 
     Either the graph has one input per feature column, named after it, or it has a single matrix
     input and `columns` lists what goes into that. Only those columns leave the JVM. A null is
-    passed as NaN or empty text. A row that the model rejects, or answers with no finite number,
-    gets a null score and the reason in the extra column `scoring_error`.
+    passed as NaN or empty text.
     """
     import onnxruntime
 
     content = _read_model(spark, path)
-    inputs = [
-        (tensor.name, list(columns or [tensor.name]), _TENSOR_TYPES[tensor.type], len(tensor.shape))
-        for tensor in onnxruntime.InferenceSession(content).get_inputs()
-    ]
+    graph = onnxruntime.InferenceSession(content)
+    inputs = [_input_of(tensor, columns) for tensor in graph.get_inputs()]
+    outputs = [tensor.name for tensor in graph.get_outputs()]
+    output = output or outputs[0]
+    if output not in outputs:
+        raise ValueError(f"the model has no output {output!r}, only {', '.join(outputs)}")
     shared = spark.sparkContext.broadcast(content)
 
     # The functions below use nothing of this package, so executors need not have it installed.
@@ -69,14 +138,17 @@ def onnx_scorer(spark: SparkSession, path: str, columns: Sequence[str] | None =
 
     def predict(session: onnxruntime.InferenceSession, rows: pd.DataFrame) -> pd.DataFrame:
         try:
-            values = session.run(None, dict(tensors(rows)))[0].astype("float64").reshape(len(rows))
+            (answers,) = session.run([output], dict(tensors(rows)))
         except Exception as error:
             # The runtime's errors have no common base class. Halving isolates the rows at fault.
             if len(rows) <= 1:
                 return pd.DataFrame({"value": np.nan, "error": str(error)}, index=range(len(rows)))
             halves = (rows.iloc[: len(rows) // 2], rows.iloc[len(rows) // 2 :])
             return pd.concat([predict(session, half) for half in halves], ignore_index=True)
-        errors = np.where(np.isfinite(values), None, "the model gave no finite score")
+        values = np.asarray(answers, "float64").ravel()
+        if len(values) != len(rows):
+            raise ValueError(f"the model gave {len(values)} scores for {len(rows)} rows")
+        errors = np.where(np.isfinite(values), None, _NO_FINITE_SCORE)
         return pd.DataFrame({"value": values, "error": errors})
 
     @F.pandas_udf("value double, error string")
@@ -88,7 +160,9 @@ def onnx_scorer(spark: SparkSession, path: str, columns: Sequence[str] | None =
             yield predict(session, rows)
 
     def score(features: DataFrame) -> DataFrame:
-        needed = dict.fromkeys(column for _, sources, _, _ in inputs for column in sources)
+        needed = {column: dtype for _, sources, dtype, _ in inputs for column in sources}
+        for column, dtype in needed.items():
+            _require_column(features, column, dtype)
         answered = features.withColumn("answer", run(F.struct(*needed)))
         return answered.select(
             *features.columns,
@@ -99,6 +173,24 @@ def onnx_scorer(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return score
 
 
+def _input_of(tensor, columns: Sequence[str] | None) -> tuple[str, list[str], str, int]:
+    """A graph input's name, the columns that fill it, its NumPy type and its rank."""
+    sources, shape = list(columns or [tensor.name]), tensor.shape
+    if tensor.type not in _TENSOR_TYPES or len(shape) not in (1, 2) or isinstance(shape[0], int):
+        raise ValueError(f"the input {tensor.name!r}, {tensor.type} {shape}, is no batch of rows")
+    width = shape[1] if len(shape) == 2 else 1
+    if isinstance(width, int) and width != len(sources):
+        raise ValueError(f"the input {tensor.name!r} takes {width} columns, not {sources}")
+    return tensor.name, sources, _TENSOR_TYPES[tensor.type], len(shape)
+
+
+def _require_column(features: DataFrame, column: str, dtype: str) -> None:
+    kinds = StringType if dtype == "object" else NumericType | BooleanType
+    if column not in features.columns or not isinstance(features.schema[column].dataType, kinds):
+        kind = "text" if dtype == "object" else "numeric"
+        raise ValueError(f"the model needs a {kind} feature column {column!r}")
+
+
 def _read_model(spark: SparkSession, path: str) -> bytes:
     files = spark.read.format("binaryFile").load(path)
     file = files.where(F.col("length") <= MAX_ONNX_BYTES).select("content").first()

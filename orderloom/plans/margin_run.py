@@ -11,13 +11,13 @@ from orderloom.functions.dates import in_utc
 from orderloom.margin import features, scoring
 from orderloom.margin.queries import read_model, read_recent_features, read_recent_lines
 from orderloom.margin.scoring import Scorer
-from orderloom.models.saved import load_scorer
+from orderloom.models.saved import load_scorer, require_some_score
 from orderloom.periods import DEFAULT_RUN_TIME
 from orderloom.plans.concurrency import store_all
 from orderloom.sources.catalog import Warehouse
 from orderloom.sources.files import Folder
 from orderloom.sources.schemas import SCHEMAS
-from orderloom.sources.tables import read_table, write_parquet
+from orderloom.sources.tables import read_table, table_in_sql, write_parquet
 
 FEATURE_TABLE = "margin_features"
 QUARANTINE_TABLE = "malformed_margin_lines"
@@ -68,8 +68,10 @@ class MarginRun:
         return store_all(tables, self.warehouse.replace_table)[FEATURE_TABLE]
 
     def store_scores(self, model_input: DataFrame) -> DataFrame:
-        """Replace the table of scored feature rows."""
-        return self.warehouse.replace_table(SCORE_TABLE, self.score(model_input))
+        """Replace the table of scored feature rows. Stops if a saved model fails on them all."""
+        scored = self.warehouse.replace_table(SCORE_TABLE, self.score(model_input))
+        require_some_score(scored)
+        return scored
 
     def store_predictions(self, scored: DataFrame) -> DataFrame:
         """Replace the narrow prediction table."""
@@ -82,6 +84,13 @@ class MarginRun:
         restated = adjustments.restate(predictions, order_clicks, self.run_time)
         return self.warehouse.replace_view(ADJUSTMENT_VIEW, restated)
 
+    def publish_adjustments(self) -> None:
+        """Put the same view into the catalog, where it outlasts this session."""
+        order_clicks = table_in_sql(self.spark, self.data_dir, "order_clicks")
+        predictions = f"{self.warehouse.database}.{PREDICTION_TABLE}"
+        query = adjustments.restate_query(predictions, order_clicks, self.run_time)
+        self.warehouse.publish_view(ADJUSTMENT_VIEW, query)
+
     def export(self) -> DataFrame:
         """Do whatever is missing up to the CSV upload, and return the run's adjustments."""
         path = f"{self._path}/adjustments"
@@ -89,6 +98,7 @@ class MarginRun:
             # Redone as a whole: another run may have replaced the shared tables meanwhile.
             self.store_predictions(self.store_scores(self.store_features()))
             write_parquet(self.define_adjustments(), path)
+            self.publish_adjustments()
             self._progress.publish("computed")
         rows = self.spark.read.schema(SCHEMAS["adjustment_log"]).parquet(path)
 
@@ -122,15 +132,17 @@ def conversion_adjustment_run(
     run_time: datetime = DEFAULT_RUN_TIME,
     model_name: str | None = None,
     model_path: str | None = None,
+    model_inputs: list[str] | None = None,
+    model_output: str | None = None,
 ) -> DataFrame:
     """Run the whole margin job, or complete it if it stopped, and return the log.
 
     The model is the current one in the table `margin_model`, unless `model_name` picks another or
-    `model_path` names an ONNX file or a saved Spark ML pipeline. To restart a run, give the same
-    `run_time` again.
+    `model_path` names an ONNX file or a saved Spark ML pipeline, with `model_inputs` and
+    `model_output` as in `saved_model_scoring`. To restart a run, give the same `run_time` again.
     """
     if model_path:
-        model = load_scorer(spark, model_path)
+        model = load_scorer(spark, model_path, model_inputs, model_output)
     else:
         model = read_model(spark, data_dir, model_name)
     warehouse = open_warehouse(spark, data_dir, output_dir)

@@ -14,6 +14,9 @@ from orderloom.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 
+# Path -> when the table was last changed at the time its columns were checked.
+_checked: dict[str, int | None] = {}
+
 
 class MissingColumnsError(ValueError):
     """An input table lacks columns that its declared schema requires."""
@@ -32,6 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path).to(SCHEMAS[name])
 
 
+def table_in_sql(spark: SparkSession, data_dir: str, name: str) -> str:
+    """How a SQL statement refers to the input table `name`."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return _catalog_name(data_dir, name)
+    return f"parquet.`{table_path(Folder(spark, data_dir).absolute(), name).replace('`', '``')}`"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The input table `name` as a stream that picks up each of its files once."""
     # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -64,8 +74,11 @@ def _catalog_name(data_dir: str, name: str) -> str:
 
 
 def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    path = table_path(data_dir, name)
-    _require_columns(spark.read.parquet(path), name)
+    """Reading a schema takes a Spark job, so a table is checked again only once it has changed."""
+    path, modified = table_path(data_dir, name), Folder(spark, data_dir).modified(f"{name}.parquet")
+    if not modified or _checked.get(path) != modified:
+        _require_columns(spark.read.parquet(path), name)
+        _checked[path] = modified
     return path
 
 

@@ -28,6 +28,15 @@ def row_mean(width):
     )
 
 
+def unchanged(width):
+    """Its matrix input itself, which is no single score per row."""
+    return _model(
+        nodes=[_message((1, "matrix"), (2, "score"), (4, "Identity"))],
+        inputs=[_tensor("matrix", FLOAT, width)],
+        output=_tensor("score", FLOAT, width),
+    )
+
+
 def _model(nodes, inputs, output):
     fields = [(1, node) for node in nodes] + [(11, tensor) for tensor in inputs]
     graph = _message(*fields, (2, "test"), (12, output))

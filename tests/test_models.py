@@ -8,14 +8,27 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from orderloom.chat import flatten
 from orderloom.conversions.adjustments import CONVERSION_KEY
 from orderloom.margin.economics import COST, REVENUE
 from orderloom.margin.features import FEATURE_COLUMNS
-from orderloom.models import delay_effects, forecast, queries, saved, segments, topics
-from orderloom.periods import trailing_days
+from orderloom.margin.queries import read_features
+from orderloom.models import (
+    delay_effects,
+    forecast,
+    margin_regression,
+    queries,
+    saved,
+    segments,
+    topics,
+)
+from orderloom.periods import DateRange, trailing_days
 from orderloom.plans.margin_run import conversion_adjustment_run
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.statements import statement
@@ -69,6 +82,25 @@ def test_scores_stay_finite_for_broken_and_unseen_inputs(spark, small_shop, tmp_
     assert np.isfinite(scored.predicted_cm).all()
 
 
+def test_heavy_parcels_score_in_full_and_typing_errors_do_not_tilt_the_fit(spark, tmp_path):
+    sides = {"length": 10.0, "breadth": 10.0, "height": 10.0}
+    skus = [{"sku": f"{kg} kg", "weight": float(kg)} for kg in (*range(1, 40), 150, 10**7)]
+    skus.append({"sku": "in grams", "weight": 2000.0, **sides})
+    usual = {"order_date": "2000-11-01", REVENUE: 900, COST: 400, "return_flag": 0}
+    lines = [{**usual, "sku": f"{kg} kg", "freight_total": 3 * kg} for kg in range(1, 40)] * 20
+    lines.append({**usual, "sku": "10000000 kg", "freight_total": 3})
+    lines += [{**usual, "sku": "150 kg", "order_quantity": 20}, {**usual, "sku": "in grams"}]
+    shop = write_shop(tmp_path, margin_lines=lines, sku_dimensions=skus)
+    rows = read_features(spark, shop, F.lit(True))
+
+    def scores(**options):
+        scored = margin_regression.train(rows, **options).transform(rows.where("cm IS NULL"))
+        return [score for _, score in tuples(scored.select("sku", "prediction"))]
+
+    assert scores() == pytest.approx([500 - 3 * 3000, 500 - 3 * 2], rel=0.1)
+    assert scores(max_density=float("inf"))[1] == pytest.approx(500 - 3 * 2000, rel=0.1)
+
+
 @pytest.mark.parametrize(
     ("query", "table", "outcome"),
     [
@@ -143,9 +175,22 @@ def test_calibration_is_the_isotonic_fit(spark, shop, no_broadcast):
     assert [row[3] for row in calibrated] == pytest.approx(fit)
 
 
-@pytest.mark.parametrize("query", [queries.return_risk_model, queries.cancellation_risk_model])
-def test_risk_models_rank_later_lines(spark, shop, query):
-    assessed = query(spark, shop).toDF("line_id", "outcome", "risk").toPandas()
+@pytest.mark.parametrize(
+    ("query", "outcomes"),
+    [
+        (queries.return_risk_model, "SELECT line_id, return_flag <> 0 FROM margin_lines"),
+        (
+            queries.cancellation_risk_model,
+            f"SELECT line_id, is_cancelled FROM ({statement('current_lines')})",
+        ),
+    ],
+    ids=["return", "cancellation"],
+)
+def test_risk_models_rank_later_lines(spark, shop, query, outcomes):
+    result = query(spark, shop).toDF("line_id", "outcome", "risk")
+    recent = f"{outcomes} WHERE order_date BETWEEN '2000-11-13' AND '2000-12-14'"
+    assert tuples(result.drop("risk")) == tuples(run_sql(shop, recent))
+    assessed = result.toPandas()
     assert assessed.risk.between(0, 1).all()
     known = assessed.dropna(subset="outcome")
     assert area_under_curve(known.outcome.astype(bool), known.risk) > 0.65
@@ -220,7 +265,30 @@ def test_one_sale_day_does_not_carry_into_the_forecast():
     history = trailing_days(date(2000, 12, 4), 7 * 8)
     totals = {day: 20 if day.weekday() == 6 else 100 for day in history}
     totals[date(2000, 11, 28)] = 50_000
-    assert forecast.shop_forecast(totals, history, 7) == pytest.approx([100] * 6 + [20])
+    assert forecast.shop_forecast(np.array([*totals.values()]), 7) == pytest.approx([100] * 6 + [20])
+
+
+@pytest.mark.parametrize(
+    "vendors",
+    [
+        [lambda day: round(300 * 1.2 ** (day / 7))],
+        [lambda day: round(300 * 0.85 ** (day / 7))],
+        [lambda day: 100 * (day >= -21), lambda day: 100],
+        [lambda day: 100 * (day >= -4), lambda day: 10],
+        [lambda day: 100 * (day >= -10)],
+    ],
+    ids=["fast growth", "decline", "new vendor", "very new vendor", "new shop"],
+)
+def test_the_forecast_follows_growth_and_vendors_that_have_just_begun(spark, vendors):
+    horizon = DateRange(date(2000, 12, 1), date(2000, 12, 14))
+    counts = [(n, day, lines(day)) for n, lines in enumerate(vendors) for day in range(-150, 14)]
+    order_lines = rows_of(spark, "allocated_vendor_code long, day int, lines int", counts).select(
+        "allocated_vendor_code",
+        F.explode(F.array_repeat(F.lit(horizon.first) + F.col("day"), "lines")).alias("order_date"),
+    )
+    days = forecast.forecast_intake(order_lines, horizon).toPandas()
+    assert len(days) == 14 * len(vendors)
+    assert list(days.forecast_lines) == pytest.approx(list(days.actual_lines), rel=0.03)
 
 
 def test_sessions_on_different_subjects_get_different_topics(spark):
@@ -239,6 +307,20 @@ def test_sessions_on_different_subjects_get_different_topics(spark):
     }
 
 
+def test_the_rarest_words_of_a_large_vocabulary_still_form_a_topic(spark):
+    # The words are made up for the test.
+    common = [(["parcel", *(f"w{(n * 300 + k) % 24_000}" for k in range(300))],) for n in range(400)]
+    worded = rows_of(spark, "words array<string>", common + [(["zebra"],)] * 4)
+    rare = topics.with_topic(worded, topics=81).where(F.array_contains("words", "zebra"))
+    assert set(tuples(rare.select("keywords"))) == {("zebra",)}
+
+
+def test_contact_topics_count_every_session_once(spark, small_shop):
+    found = queries.chat_contact_topics(spark, small_shop).toPandas()
+    assert found.sessions.sum() == stated(small_shop, "chat_sessions").session_id.nunique()
+    assert found.keywords.nunique() == found.topic.nunique() > 1
+
+
 def test_rows_that_an_onnx_model_fails_on_are_set_aside(spark, tmp_path):
     cities = ["2", "text", "4", "0", "5", None, "8"]
     amounts = {"order_date": "2000-12-01", REVENUE: 100, COST: 60}
@@ -265,6 +347,67 @@ def test_an_onnx_model_can_take_its_columns_as_one_matrix(spark, tmp_path):
     assert tuples(scored.select("a", "predicted_cm")) == [(None, None), (1, 1.5)]
 
 
+@pytest.fixture
+def outside_shop(tmp_path):
+    """An ordinary line, one with a null input and one from a new city. The click is made up."""
+    usual = {"order_no": "7", "order_date": "2000-12-01", REVENUE: 100, COST: 60}
+    odd = [{"user_aon": 2, "city": "old"}, {"city": "old"}, {"user_aon": 4, "city": "new"}]
+    clicks = [{"order_no": "7", "gclid": "click-1"}]
+    lines = [usual | changes for changes in odd]
+    return write_shop(tmp_path / "shop", margin_lines=lines, order_clicks=clicks)
+
+
+def test_both_jobs_run_a_matrix_model(spark, outside_shop, tmp_path):
+    model, inputs = tmp_path / "mean.onnx", ["gp", "user_aon"]
+    model.write_bytes(onnx_models.row_mean(2))
+    scored = queries.saved_model_scoring(spark, outside_shop, str(model), model_inputs=inputs)
+    assert tuples(scored.select("predicted_cm")) == [(21,), (22,)]
+    log = conversion_adjustment_run(spark, outside_shop, model_path=str(model), model_inputs=inputs)
+    assert tuples(log.select("adjusted_value")) == [(43,)]
+
+
+@pytest.mark.parametrize("on_invalid", ["skip", "error"])
+def test_a_pipeline_loses_no_row_whatever_it_does_with_invalid_ones(
+    spark, outside_shop, tmp_path, on_invalid
+):
+    examples = [("old", 1, 10.5), ("other", 2, 20.5), ("old", 3, 30.5), ("other", 5, 50.5)]
+    stages = [
+        StringIndexer(inputCol="city", outputCol="place", handleInvalid=on_invalid),
+        VectorAssembler(inputCols=["place", "user_aon"], outputCol="x", handleInvalid=on_invalid),
+        LinearRegression(featuresCol="x", predictionCol="margin"),
+    ]
+    training = rows_of(spark, "city string, user_aon long, label double", examples)
+    model = Pipeline(stages=stages).fit(training)
+    options = {"model_path": f"{tmp_path}/model", "model_output": "margin"}
+    model.save(options["model_path"])
+
+    queries.saved_model_scoring(spark, outside_shop, output_dir=str(tmp_path), **options)
+    stored = spark.read.parquet(f"{tmp_path}/scores").select("user_aon", "outcome")
+    assert tuples(stored) == [(None, "failed"), (2, "scored"), (4, "failed")]
+    log = conversion_adjustment_run(spark, outside_shop, **options)
+    assert tuples(log.select("adjusted_value")) == [(20,)]
+
+
+@pytest.mark.parametrize(
+    ("graph", "inputs", "complaint"),
+    [
+        (onnx_models.row_mean(2), None, "takes 2 columns"),
+        (onnx_models.row_mean(3), ["gp", "weight"], "takes 3 columns"),
+        (onnx_models.row_mean(2), ["gp", "city"], "numeric feature column 'city'"),
+        (onnx_models.unchanged(2), ["gp", "weight"], "6 scores for 3 rows"),
+        (onnx_models.profit_per_city_number(), None, "scored no row"),
+    ],
+    ids=["no columns", "too few", "wrong type", "wide output", "fails on all"],
+)
+def test_a_model_that_does_not_fit_stops_the_job(
+    spark, outside_shop, tmp_path, graph, inputs, complaint
+):
+    model = tmp_path / "margin.onnx"
+    model.write_bytes(graph)
+    with pytest.raises((ValueError, PythonException), match=complaint):
+        conversion_adjustment_run(spark, outside_shop, model_path=str(model), model_inputs=inputs)
+
+
 @pytest.mark.parametrize(
     "query",
     [
