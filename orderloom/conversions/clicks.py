@@ -9,7 +9,12 @@ from orderloom.conversions import adjustments
 from orderloom.fulfilment.rules import is_cancelled
 from orderloom.functions.conditions import first_match, is_true
 from orderloom.functions.money import as_total, total
-from orderloom.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
+from orderloom.functions.sketches import (
+    distinct_estimate,
+    distinct_sketch,
+    merge_group,
+    merged_sketch,
+)
 from orderloom.functions.text import parse_integer
 from orderloom.margin.features import accepted
 from orderloom.margin.scoring import SCORE
@@ -90,7 +95,10 @@ def predicted_and_earned(scored: DataFrame, order_clicks: DataFrame) -> DataFram
 def cancelled_conversions(
     sent: DataFrame, order_clicks: DataFrame, current_lines: DataFrame
 ) -> DataFrame:
-    """The conversions among `last_sent` whose known order lines have all been cancelled."""
+    """The conversions among `last_sent` whose known order lines have all been cancelled.
+
+    One whose last sent value is null carries no value any more, and is left out.
+    """
     orders = current_lines.groupBy(parse_integer("order_no").alias("order_no")).agg(
         F.bool_and(is_true(is_cancelled())).alias("cancelled")
     )
@@ -101,16 +109,20 @@ def cancelled_conversions(
         .agg(F.bool_and("cancelled").alias("cancelled"))
         .where("cancelled")
     )
+    valued = sent.where(F.isnotnull("adjusted_value"))
     # Inside a struct, a null time equals a null time.
-    return sent.join(cancelled, F.struct(*booking) == F.col("booking"), "left_semi")
+    return valued.join(cancelled, F.struct(*booking) == F.col("booking"), "left_semi")
 
 
 def daily_summaries(order_clicks: DataFrame) -> DataFrame:
     """Per `booked_date`, its orders from ads and a sketch of bounded size of their click ids."""
     return (
         order_clicks.where(adjustments.has_click() & F.isnotnull("order_booked_date"))
-        .groupBy(_booked_date())
+        .withColumn("merge_group", merge_group())
+        .groupBy(_booked_date(), "merge_group")
         .agg(F.count("*").alias("order_rows"), distinct_sketch("gclid").alias("clicks"))
+        .groupBy("booked_date")
+        .agg(F.sum("order_rows").alias("order_rows"), merged_sketch("clicks").alias("clicks"))
     )
 
 

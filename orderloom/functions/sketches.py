@@ -15,6 +15,13 @@ from orderloom.functions import ColumnOrName, as_column
 # standard error of 0.8% beyond.
 SIZE_BITS = 14
 
+_MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """A key to group by first, so that no task merges a group's sketches from all scans."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
 
 def distinct_sketch(value: ColumnOrName) -> Column:
     """Aggregate: a sketch of the different non-null values. Empty text is a value too."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.fulfilment import rules
 from orderloom.functions.conditions import first_match
 from orderloom.functions.money import as_total, share, total
+from orderloom.functions.sketches import merge_group
 from orderloom.operators.ranking import running_totals
 
 # A SKU is in the first class whose percentage of all value the better-ranked SKUs leave unfilled.
@@ -17,8 +18,6 @@ ABC_PERCENTS = {"A": 80, "B": 95}
 # cut lies half way, because a sketch of this many counters is off by under 0.025% of all lines.
 _REPORTED_SHARE = 0.0045
 _COUNTERS = 10_000
-# Sketches are merged in two levels, so that no task has to merge one from every scan task.
-_MERGE_GROUPS = 256
 
 
 def abc_classes(order_lines: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def heavy_open_skus(order_lines: DataFrame) -> DataFrame:
     counters = F.lit(_COUNTERS)
     partial = (
         order_lines.where(rules.is_open() & F.isnotnull("sku"))
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .withColumn("merge_group", merge_group())
         .groupBy("merge_group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.lower("sku"), counters).alias("sketch"),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from orderloom.fulfilment import rules
 from orderloom.fulfilment.ageing import OVERDUE_DAYS
+from orderloom.functions import sketches
 from orderloom.functions.dates import age_in_days
 from orderloom.functions.money import as_total, share, total, total_or_zero
-from orderloom.functions.sketches import distinct_estimate, distinct_sketch
 from orderloom.margin import economics
 from orderloom.operators.aggregates import cumulative_histogram, histogram_percentile, union_all
 from orderloom.operators.ranking import top_k_per_group
@@ -110,10 +110,17 @@ def reach(order_lines: DataFrame) -> DataFrame:
     """Estimated numbers of different orders and SKUs per vendor. Only sketches are shuffled."""
     return (
         allocated(order_lines)
-        .groupBy("vendor_code")
+        .withColumn("merge_group", sketches.merge_group())
+        .groupBy("vendor_code", "merge_group")
         .agg(
             F.count("*").alias("lines"),
-            distinct_estimate(distinct_sketch("order_no")).alias("approx_orders"),
-            distinct_estimate(distinct_sketch(F.lower("sku"))).alias("approx_skus"),
+            sketches.distinct_sketch("order_no").alias("orders"),
+            sketches.distinct_sketch(F.lower("sku")).alias("skus"),
+        )
+        .groupBy("vendor_code")
+        .agg(
+            F.sum("lines").alias("lines"),
+            sketches.distinct_estimate(sketches.merged_sketch("orders")).alias("approx_orders"),
+            sketches.distinct_estimate(sketches.merged_sketch("skus")).alias("approx_skus"),
         )
     )
