@@ -11,7 +11,7 @@ from orderloom.fulfilment import rules
 from orderloom.functions.conditions import first_match
 from orderloom.functions.money import share, total, total_or_zero, whole_percent
 from orderloom.operators.aggregates import month_pivot
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import flag_matches, lookup_join
 
 _OUTCOMES = ("booked", "shipped", "cancelled")
 
@@ -28,10 +28,12 @@ def with_owner_name(lines: DataFrame, ops_owners: DataFrame) -> DataFrame:
 
 
 def unowned_value(lines: DataFrame, ops_owners: DataFrame) -> DataFrame:
-    """The booked value that `with_owner_name` drops, per vendor and address, with the `reason`."""
+    """The booked value of vendors without any listed owner, per address, with the `reason`."""
     vendors = lines.groupBy(F.col("allocated_vendor_code").alias("vendor_code"), "ops_spoc_email")
     totals = with_email_key(vendors.agg(total("b_gmv").alias("booked_gmv")))
-    unowned = lookup_join(totals, with_email_key(ops_owners), "email_key", "left_anti")
+    flagged = flag_matches(totals, with_email_key(ops_owners), "email_key", "listed")
+    owned = F.bool_or("listed").over(Window.partitionBy("vendor_code"))
+    unowned = flagged.withColumn("owned", owned).where(~F.col("owned"))
     reason = first_match(
         {"no_vendor": F.isnull("vendor_code"), "no_owner": F.isnull("ops_spoc_email")},
         "unlisted_owner",

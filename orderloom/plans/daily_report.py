@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.fulfilment import ageing, backlog, display, owners
-from orderloom.fulfilment.queries import read_report_lines
+from orderloom.fulfilment import ageing, backlog, display, marketplace, owners
 from orderloom.functions.dates import age_in_days
 from orderloom.functions.money import total
 from orderloom.periods import DEFAULT_RUN_DATE, day_before, report_months
@@ -34,8 +33,8 @@ def fulfilment_daily_report(
     def store(name: str, rows: DataFrame) -> DataFrame:
         return write_parquet(rows, f"{output_dir}/{name}/run_date={run_date}")
 
-    stored = store_all(build_reports(spark, data_dir, run_date), store)
-    cells = display.display_cells(stored, run_date, _report_date(spark, data_dir))
+    reports, report_date = build_reports(spark, data_dir, run_date)
+    cells = display.display_cells(store_all(reports, store), run_date, report_date)
     return store("display_cells", cells)
 
 
@@ -43,21 +42,34 @@ def report_display_tables(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Preview the formatted cells of the daily report without publishing it."""
-    reports = build_reports(spark, data_dir, run_date)
-    cells = display.display_cells(reports, run_date, _report_date(spark, data_dir))
-    return cells.drop("top_seller")
-
-
-def build_reports(spark: SparkSession, data_dir: str, run_date: date) -> dict[str, DataFrame]:
-    """The four reports by name. The order lines are scanned and joined once for all of them."""
-    lines = materialize(condense(read_report_lines(spark, data_dir, run_date), run_date))
-    ops_owners = read_table(spark, data_dir, "ops_owners")
-    return {
+    reports, report_date = build_reports(spark, data_dir, run_date)
+    return display.display_cells(reports, run_date, report_date).drop("top_seller")
+
+
+def build_reports(
+    spark: SparkSession, data_dir: str, run_date: date
+) -> tuple[dict[str, DataFrame], date | None]:
+    """The four reports by name, and the date of the latest load. All come from one pass."""
+    loads = Observation()
+    order_lines, vendor_accounts, liquidation, ops_owners = (
+        read_table(spark, data_dir, name)
+        for name in ("order_lines", "vendor_accounts", "liquidation", "ops_owners")
+    )
+    # Spark prunes no columns below an observation.
+    needed = order_lines.drop("line_id", "order_no", "payment_mode")
+    observed = needed.observe(loads, F.max("report_date").alias("last"))
+    joined = marketplace.report_lines(observed, vendor_accounts, liquidation, run_date)
+    lines = materialize(condense(joined, run_date))
+    reports = {
         "pendency_summary": backlog.summarise(lines, run_date),
         "pendency_ageing": ageing.with_total(ageing.by_status(lines, run_date)),
         "owner_monthly_rates": owners.monthly_rates(lines, ops_owners, report_months(run_date)),
         "top_vendor_scorecard": rankings.scorecard(lines, run_date),
     }
+    # Spark cuts a branch that yields no rows out of the running plan, and its observation with it.
+    if lines.isEmpty():
+        return reports, display.latest_report_date(order_lines).first()[0]
+    return reports, loads.get["last"]
 
 
 def condense(lines: DataFrame, run_date: date) -> DataFrame:
@@ -79,7 +91,3 @@ def condense(lines: DataFrame, run_date: date) -> DataFrame:
         .groupBy("allocated_vendor_name", "ops_spoc_email", "line_status", *dates)
         .agg(total("b_gmv").alias("b_gmv"))
     )
-
-
-def _report_date(spark: SparkSession, data_dir: str) -> date | None:
-    return display.latest_report_date(read_table(spark, data_dir, "order_lines")).first()[0]

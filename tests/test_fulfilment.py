@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.fulfilment import orders, queries, rules
 from orderloom.functions.conditions import is_true
 from orderloom.plans.backfill import pendency_backfill
-from orderloom.plans.daily_report import fulfilment_daily_report
+from orderloom.plans.daily_report import build_reports, fulfilment_daily_report
 from orderloom.vendors.queries import top_vendor_scorecard
 from tests.support import deliver, frame, tuples, write_shop
 
@@ -169,6 +169,38 @@ def test_order_states(spark):
     ]
 
 
+def test_an_order_is_timed_from_its_first_line_even_if_that_was_cancelled(spark):
+    rows = [
+        {"line_status": "cancelled", "order_date": "2000-12-01", "shipped_date": "2000-12-09"},
+        {"line_status": "shipped", "order_date": "2000-12-03", "shipped_date": "2000-12-05"},
+    ]
+    lines = frame(spark, "order_lines", *({**row, "order_no": "1"} for row in rows))
+    assert orders.completion(lines).first().days_to_complete == 4
+
+
+def test_a_vendor_with_one_listed_owner_is_not_unowned(spark, tmp_path):
+    # The addresses are made up for the test.
+    accounts = [(1, "LISTED@shop.test"), (1, "gone@shop.test"), (2, "gone@shop.test"), (3, None)]
+    shop = write_shop(
+        tmp_path,
+        order_lines=[line(1, vendor, *LINES[0][1:]) for vendor in (1, 2, 3, None)],
+        vendor_accounts=[{"vendor_code": code, "ops_spoc_email": to} for code, to in accounts],
+        ops_owners=[{"ops_spoc_email": "listed@shop.test", "spoc": "Listed"}],
+    )
+    assert tuples(queries.unowned_vendor_value(spark, shop)) == [
+        (None, None, "no_vendor", 100),
+        (2, "gone@shop.test", "unlisted_owner", 100),
+        (3, None, "no_owner", 100),
+    ]
+
+
+@pytest.mark.parametrize("lines", [LINES, []], ids=["some marketplace lines", "none"])
+def test_the_report_date_counts_lines_of_every_mode(spark, tmp_path, no_broadcast, lines):
+    shop = build_shop(tmp_path, lines)
+    deliver(shop, "order_lines", [{"sku_type": "Service SKU", "report_date": "2000-12-20"}])
+    assert build_reports(spark, shop, date(2000, 12, 15))[1] == date(2000, 12, 20)
+
+
 def test_a_rerun_of_the_daily_report_replaces_only_its_own_date(spark, tiny_shop, tmp_path):
     output = str(tmp_path / "reports")
     fulfilment_daily_report(spark, tiny_shop, output, date(2000, 12, 13))
