@@ -32,6 +32,7 @@ _SESSION = f"struct<{_text_fields(SESSION_TIMES)}, conversation: array<{_MESSAGE
 _SHALLOW_SESSION = f"struct<{_text_fields(SESSION_TIMES)}, conversation: string>"
 EXPORT_SCHEMA = f"struct<chatData: map<string, {_SESSION}>>"
 
+# A null conversation counts as absent anyway. Leaving it alone only spares its file the slow path.
 _NULL_MEMBER = r'("(?<!"conversation")\s*+:\s*+)null'
 
 
@@ -40,7 +41,7 @@ def parse_sessions(body: Column) -> Column:
 
     Nearly every file fits `EXPORT_SCHEMA` and is parsed once. The others are taken apart level by
     level: one in which, say, a text stands in for a message, so that the rest of it survives, and
-    one with fractional numbers, so that they keep their spelling.
+    one with numbers such as 1.50 or -0, so that they keep their spelling.
     """
     regular = let(parse_whole(body, EXPORT_SCHEMA)[0].chatData, _unless_respelt)
     document = parse_whole(tag_values(body), "struct<chatData: string>")[0]
@@ -58,7 +59,7 @@ def count_members(body: Column) -> Column:
     """Per session of a file, its `messages` and `missing` required members; null if unreadable.
 
     An explicit null is present, except that a conversation has to be an array. Parsing gives null
-    for absent members too, so the explicit ones are first replaced by a value unique to the file.
+    for absent members too, so the explicit ones are first replaced by a number.
     """
 
     def absent(parent: Column, names: Sequence[str]) -> Column:
@@ -70,7 +71,7 @@ def count_members(body: Column) -> Column:
         missing = absent(session.value, (*SESSION_TIMES, "conversation")) + in_messages
         return F.struct(F.size(messages).alias("messages"), missing.alias("missing"))
 
-    filled = F.regexp_replace(body, _NULL_MEMBER, F.format_string("$1[%d]", F.xxhash64(body)))
+    filled = F.regexp_replace(body, _NULL_MEMBER, "$1 1 ")
     return F.transform(let(filled, parse_sessions), count)
 
 

@@ -56,8 +56,13 @@ def parse_whole(text: Column, schema: str) -> Column:
 
 
 def may_be_respelt(field: Column) -> Column:
-    """Whether a string field of untagged JSON could have come from a fractional number."""
-    return field.contains(".") & field.rlike(r"\A[-\d\[{]")
+    """Whether a string field of untagged JSON could hold a number that the parser has rewritten.
+
+    That is a fraction, a zero that may have had a sign, an overflow, or anything nested.
+    """
+    fraction = field.contains(".") & field.rlike(r"\A[-\d]")
+    overflow = field.endswith('Infinity"')
+    return fraction | (field == "0") | overflow | field.startswith("[") | field.startswith("{")
 
 
 def tag_values(text: Column) -> Column:

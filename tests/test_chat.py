@@ -6,6 +6,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -57,6 +58,7 @@ ODD_FILES = [
     '{"chatData": {"s": {}}, "chatData": 1}',
     '{"chatData": {"s": {"createdAt": 1}, "t": {}, "\\u0073": {"createdAt": 2}}}',
     '{"chatData": {"s": {"\\u0063reatedAt" : null, "CreatedAt": 1, "conversation": null}}}',
+    '{"chatData": {"s": {"createdAt": 1, "\\u0063onversation": null}}}',
     '{"chatData": {":null": 1, ": null": {}, "": {"conversation": {"msgText": "x"}}}}',
 ]
 
@@ -161,6 +163,15 @@ def test_numbers_keep_their_spelling(spark):
     assert tuples(times) == [("976000000.50", None, '[1e3,"2"]')]
 
 
+@pytest.mark.parametrize("number", ["-0", "0", "1e400", "-1E400", "[-0]", '{"a":1e400}'])
+def test_signed_zero_and_overflow_keep_their_spelling(spark, number):
+    in_session = '{"chatData": {"s": {"createdAt": %s}}}' % number
+    in_message = '{"chatData": {"s": {"conversation": [{"msgText": %s}]}}}' % number
+    sessions = versions(spark, in_session, in_message)
+    assert tuples(sessions.select("createdAt")) == [(None,), (number,)]
+    assert tuples(flatten.explode_messages(sessions).select("msgText")) == [(number,)]
+
+
 def test_faulty_exports_are_quarantined_with_their_text(spark, tmp_path):
     bodies = ['{"chatData": {}}', "cut {", '{"chatData": {"s": {}}}']
     shop = write_shop(tmp_path / "shop", chat_exports=[export(*file) for file in enumerate(bodies)])
