@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,9 +95,15 @@ def reject_reason() -> Column:
     )
 
 
+def has_bad_integer() -> Column:
+    """Whether one of the `INTEGER_COLUMNS` holds text that is no integer."""
+    order_no, pincode = (is_bad_integer(name) for name in INTEGER_COLUMNS)
+    return order_no | pincode
+
+
 def accepted(lines: DataFrame) -> DataFrame:
     """The lines without a `reject_reason`, by filters that Spark can push to the scan."""
-    return _with_margin(lines).where(~_has_bad_integer())
+    return _with_margin(lines).where(~has_bad_integer())
 
 
 def rejected(margin_lines: DataFrame, days: DateRange) -> DataFrame:
@@ -106,7 +114,7 @@ def rejected(margin_lines: DataFrame, days: DateRange) -> DataFrame:
 
 def malformed(lines: DataFrame) -> DataFrame:
     """The whole lines that only an unreadable number keeps from the model, with that `reason`."""
-    return _with_margin(lines).where(_has_bad_integer()).withColumn("reason", reject_reason())
+    return _with_margin(lines).where(has_bad_integer()).withColumn("reason", reject_reason())
 
 
 def with_dimensions(lines: DataFrame, sku_dimensions: DataFrame) -> DataFrame:
@@ -135,12 +143,14 @@ def cleaned_tags() -> dict[str, Column]:
     }
 
 
-def typed_columns(lines: DataFrame) -> dict[str, Column]:
+def typed_columns(
+    lines: DataFrame, to_integer: Callable[[str], Column] = parse_integer
+) -> dict[str, Column]:
     """Amounts of money as doubles, and the `INTEGER_COLUMNS` as integers."""
     amounts = (name for name, data_type in lines.dtypes if data_type.startswith("decimal"))
     return {
         **{name: F.col(name).cast("double") for name in amounts},
-        **{name: parse_integer(name) for name in INTEGER_COLUMNS},
+        **{name: to_integer(name) for name in INTEGER_COLUMNS},
     }
 
 
@@ -177,8 +187,3 @@ def build_features(lines: DataFrame, sku_dimensions: DataFrame) -> DataFrame:
 
 def _with_margin(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("order_date") & economics.covers_cost())
-
-
-def _has_bad_integer() -> Column:
-    order_no, pincode = (is_bad_integer(name) for name in INTEGER_COLUMNS)
-    return order_no | pincode

@@ -33,7 +33,7 @@ def chat_files_to_csv(spark: SparkSession, input_dir: str, output_dir: str) -> D
     write_csv(messages, f"{output_dir}/messages")
 
     faulty = files.where(F.isnull("sessions")).select("path", "body")
-    empty = documents.paths().join(files, "path", "left_anti")
+    empty = documents.empty_files()
     unreadable = write_parquet(union_all([faulty, empty]), f"{output_dir}/unreadable")
     if count := unreadable.count():
         _log.warning("%d unreadable chat files are listed in %s/unreadable", count, output_dir)

@@ -2,33 +2,83 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.conditions import first_match
+from orderloom.functions.strict_json import parse_whole
+from orderloom.session import shuffle_partitions
+from orderloom.shipping import ship_package
+from orderloom.sources.files import Folder, arrow_location
+
+_NAME_PATTERN = "*.{[jJ][sS][oO][nN],[jJ][sS][oO][nN].gz}"
+_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
+
 
 class Documents:
-    """The `*.json` files under `folder`, as listed once when the object is made.
+    """The `*.json` files under `folder`, in any letter case and also gzipped.
 
     A document cannot be split, so reading is parallel across files.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = Folder(spark, folder).absolute()
         self._scan = spark.read.text(
-            folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+            folder, wholetext=True, pathGlobFilter=_NAME_PATTERN, recursiveFileLookup=True
         )
 
     def texts(self) -> DataFrame:
         """One row per non-empty file: its `path`, and its text as `body`, null if not UTF-8."""
         body = F.try_validate_utf8("value").alias("body")
-        return self._scan.select(_uniform("_metadata.file_path"), body)
+        # A scan gives paths as URIs, in which a plus sign does not stand for a blank.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return self._scan.select(path.alias("path"), body)
+
+    def empty_files(self) -> DataFrame:
+        """The `path` of each file of length 0, which any Spark scan skips.
 
-    def paths(self) -> DataFrame:
-        """The `path` of every file, including the empty ones that any Spark scan skips."""
-        listing = pa.table({"path": pa.array(self._scan.inputFiles(), pa.string())})
-        return self._scan.sparkSession.createDataFrame(listing).select(_uniform("path"))
+        Executors do the listing: one task lists the folder, and its subfolders are dealt out.
+        """
+        spark, schema = self._scan.sparkSession, "path string, is_folder boolean"
+        ship_package(spark)
+        top = spark.createDataFrame(pa.table([[self._folder], [True]], schema=_ENTRIES))
+        inside = top.mapInArrow(lambda batches: _list(batches, recursive=False), schema)
+        dealt = inside.repartition(shuffle_partitions(spark), "path")
+        found = dealt.mapInArrow(lambda batches: _list(batches, recursive=True), schema)
+        return found.where(~F.col("is_folder")).select("path")
+
+    def values(self, schema: str) -> DataFrame:
+        """One row per file: `path`, `status`, and the whole content as a `value` of `schema`.
+
+        The status is `parsed`, or says why the value is null: the file is `empty`, is `not_json`,
+        which includes anything after the first value, or is JSON of an `other_shape`.
+        """
+        body = F.col("body")
+        parsed = self.texts().withColumn("parsed", parse_whole(body, schema))
+        status = first_match(
+            {"parsed": F.isnotnull("parsed"), "not_json": parse_whole(body, "string").isNull()},
+            "other_shape",
+        )
+        read = parsed.select("path", status.alias("status"), F.col("parsed")[0].alias("value"))
+        empty = self.empty_files().withColumn("status", F.lit("empty"))
+        return read.unionByName(empty, allowMissingColumns=True)
 
 
-def _uniform(uri: str) -> Column:
-    """Spark spells a URI without a host as `file:/x` in scans and as `file:///x` in listings."""
-    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("path")
+def _list(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by the folders and the empty JSON files in it, hidden ones aside."""
+    for batch in batches:
+        yield batch.filter(~batch["is_folder"].to_numpy(False))
+        for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
+            system, root = arrow_location(folder)
+            entries = []
+            for info in system.get_file_info(fs.FileSelector(root, recursive=recursive)):
+                below = info.path.removeprefix(root)
+                is_json = below.removesuffix(".gz").lower().endswith(".json")
+                is_hidden = "/." in below or "/_" in below
+                if not is_hidden and (not info.is_file or is_json and info.size == 0):
+                    entries.append({"path": folder + below, "is_folder": not info.is_file})
+            yield pa.RecordBatch.from_pylist(entries, _ENTRIES)

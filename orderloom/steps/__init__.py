@@ -1,5 +1,7 @@
 """Single steps of the jobs, each applied on its own to a whole input table.
 
 When a figure in a report looks wrong, these show what one filter, join or conversion makes of the
-data, without the steps around it. They call the same code as the jobs.
+data, without the steps around it. Most call the jobs' own code. `dealer_labels`,
+`load_day_windows` and `load_month_windows` instead spell out per row what the jobs work out
+inside a larger rule or once per run.
 """

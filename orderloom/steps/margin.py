@@ -11,12 +11,13 @@ from orderloom.conversions import adjustments, log
 from orderloom.functions.dates import utc_stamp, whole_seconds
 from orderloom.functions.display import format_percent
 from orderloom.functions.money import whole_percent
-from orderloom.functions.text import is_yes, parse_integer
+from orderloom.functions.text import is_yes, parse_integer, strict_integer
 from orderloom.margin import economics, features, scoring
 from orderloom.margin.economics import COST, REVENUE
 from orderloom.margin.queries import read_recent_lines, read_recent_scores
 from orderloom.periods import DEFAULT_RUN_DATE, DEFAULT_RUN_TIME
-from orderloom.sources.tables import read_table
+from orderloom.sources.scratch import new_folder
+from orderloom.sources.tables import read_table, write_parquet
 
 
 def scoring_window_lines(
@@ -58,11 +59,16 @@ def tax_number_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "margin_lines").select("line_id", "order_check_gstin", flag)
 
 
-def typed_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted lines' amounts and numbers in the model's types. No value is lost to a cast."""
-    lines = features.accepted(read_table(spark, data_dir, "margin_lines"))
-    typed = features.typed_columns(lines)
-    return lines.withColumns(typed).select("line_id", *typed)
+def typed_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All lines' amounts and numbers in the model's types, by casts that fail on bad input.
+
+    Lines with an unreadable number are first set aside, whole, in `<output_dir>/uncastable_lines`.
+    """
+    lines, is_bad = read_table(spark, data_dir, "margin_lines"), features.has_bad_integer()
+    output_dir = output_dir or new_folder(spark, "typed-inputs")
+    write_parquet(lines.where(is_bad), f"{output_dir}/uncastable_lines")
+    typed = features.typed_columns(lines, strict_integer)
+    return lines.where(~is_bad).withColumns(typed).select("line_id", *typed)
 
 
 def line_margins(spark: SparkSession, data_dir: str) -> DataFrame:

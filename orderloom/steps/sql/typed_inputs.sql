@@ -6,4 +6,5 @@ SELECT line_id,
     ])::DOUBLE,
     order_number AS order_no, postal_code AS pincode
 FROM costed_lines
-WHERE reason IS NULL
+WHERE (costed_lines.order_no IS NULL) = (order_number IS NULL)
+    AND (costed_lines.pincode IS NULL) = (postal_code IS NULL)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.conversions.adjustments import clicked_orders
 from orderloom.fulfilment import marketplace
-from orderloom.periods import DEFAULT_RUN_DATE
-from orderloom.plans.margin_run import LOG_TABLE, open_warehouse
+from orderloom.periods import DEFAULT_RUN_DATE, DEFAULT_RUN_TIME
+from orderloom.plans.margin_run import LOG_TABLE, MarginRun, open_warehouse
 from orderloom.sources.catalog import Warehouse
 from orderloom.sources.csv_files import read_csv, write_csv
 from orderloom.sources.scratch import new_folder
@@ -58,8 +58,15 @@ def marketplace_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.view("marketplace")
 
 
-def imported_adjustment_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def extended_adjustment_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Append the history of adjustments to the margin job's log, repeats and all."""
-    return open_warehouse(spark, data_dir, output_dir).appended(LOG_TABLE)
+    """Append one run's adjustments to the log, on top of its history and repeats, and return it."""
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    run = MarginRun(warehouse, data_dir, run_time)
+    run.store_predictions(run.score(run.model_input()))
+    warehouse.append_batch(LOG_TABLE, run.run_id, run.define_adjustments())
+    return warehouse.appended(LOG_TABLE)

@@ -6,10 +6,12 @@ from bisect import bisect_left, bisect_right
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from orderloom.conversions import adjustments, clicks, log
 from orderloom.conversions.queries import adjustment_change_export, approx_trailing_clicks
+from orderloom.functions.text import strict_integer
 from orderloom.margin import features, scoring
 from orderloom.margin.economics import COST, REVENUE
 from orderloom.margin.queries import approx_margin_quantiles
@@ -18,8 +20,21 @@ from orderloom.plans import margin_run
 from orderloom.plans.margin_run import LOG_TABLE, MarginRun, open_warehouse
 from orderloom.sources.catalog import Warehouse
 from orderloom.sources.files import Folder
+from orderloom.sources.schemas import SCHEMAS
 from orderloom.statements import statement
-from tests.support import csv_records, deliver, frame, rows_of, run_sql, tuples, write_shop
+from orderloom.steps.margin import typed_inputs
+from orderloom.steps.storage import extended_adjustment_log
+from tests.support import (
+    assert_matches_statement,
+    csv_records,
+    deliver,
+    frame,
+    load,
+    rows_of,
+    run_sql,
+    tuples,
+    write_shop,
+)
 
 NEXT_RUN_TIME = datetime(2000, 12, 16, 6)
 TODAY, TOMORROW = "2000-12-15 06:00:00+0000", "2000-12-16 06:00:00+0000"
@@ -134,6 +149,44 @@ def test_a_run_fills_its_tables_its_upload_and_the_log(spark, tiny_shop, tmp_pat
     assert warehouse.view(margin_run.ADJUSTMENT_VIEW).count() == 1
 
 
+def test_another_session_reads_the_view_over_the_current_orders(spark, small_shop, tmp_path):
+    shop = write_shop(tmp_path / "shop", **{name: load(small_shop, name) for name in SCHEMAS})
+    warehouse = Warehouse(spark, str(tmp_path))
+    MarginRun(warehouse, shop).export()
+    deliver(shop, "order_clicks", load(small_shop, "order_clicks"))
+    view = spark.newSession().table(f"{warehouse.database}.{margin_run.ADJUSTMENT_VIEW}")
+    assert_matches_statement(view, shop, "conversion_adjustments")
+
+
+def test_two_appended_runs_both_survive_beside_the_history(spark, tiny_shop, tmp_path):
+    extended_adjustment_log(spark, tiny_shop, str(tmp_path))
+    result = extended_adjustment_log(spark, tiny_shop, str(tmp_path), NEXT_RUN_TIME)
+    runs = [("2000-12-14", 2, 0, 18), (TODAY, 1, 0, 50), (TOMORROW, 1, 0, 30)]
+    assert tuples(log.run_totals(result)) == runs
+
+
+def test_typing_the_inputs_loses_no_line_and_the_strict_cast_raises(spark, tmp_path):
+    lines = [line(order_no=" +07 "), line(pincode="1.5"), line(order_no=None, **{COST: 999})]
+    typed = typed_inputs(spark, write_shop(tmp_path / "shop", margin_lines=lines), str(tmp_path))
+    assert tuples(typed.select("order_no", COST)) == [(None, 999), (7, 150)]
+    set_aside = spark.read.parquet(f"{tmp_path}/uncastable_lines")
+    assert tuples(set_aside.select("pincode")) == [("1.5",)]
+    with pytest.raises(SparkRuntimeException, match="'1.5' is not a 64-bit integer"):
+        set_aside.select(strict_integer("pincode")).collect()
+
+
+def test_a_cancelled_conversion_whose_last_value_is_null_is_not_listed(spark):
+    # The click ids are made up for the test.
+    entries = [logged("1", 5, "valued"), logged("1", 5, "cleared"), logged("2", None, "cleared")]
+    orders = [{"order_no": "7", "gclid": click} for click in ("valued", "cleared")]
+    found = clicks.cancelled_conversions(
+        log.last_sent(frame(spark, "adjustment_log", *entries)),
+        frame(spark, "order_clicks", *orders),
+        frame(spark, "order_lines", {"order_no": "7", "line_status": "cancelled"}),
+    )
+    assert tuples(found.select("click_id", "adjusted_value")) == [("valued", 5)]
+
+
 def test_the_next_run_replaces_the_tables_and_may_use_another_model(spark, tiny_shop, tmp_path):
     run = margin_run.conversion_adjustment_run
     run(spark, tiny_shop, str(tmp_path))

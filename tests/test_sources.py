@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 from types import SimpleNamespace
@@ -19,6 +20,7 @@ from orderloom.sources import scratch
 from orderloom.sources.catalog import Warehouse
 from orderloom.sources.files import Folder
 from orderloom.sources.jdbc import Database
+from orderloom.sources.json_files import Documents
 from orderloom.sources.tables import MissingColumnsError, read_table, stream_table
 from tests.support import assert_same, deliver, frame, load, tuples
 
@@ -118,6 +120,42 @@ def test_batches_append_once_each_and_outlive_their_catalog(spark, tmp_path):
     assert tuples(warehouse.appended("log")) == tuples(elsewhere.appended("log")) == [(0,), (0,)]
 
 
+def test_a_failed_replacement_leaves_the_old_table_readable(spark):
+    warehouse = Warehouse(spark)
+    warehouse.replace_table("numbers", spark.range(2))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace_table("numbers", spark.sql("SELECT raise_error('disk full')::int AS id"))
+    assert tuples(warehouse.table("numbers")) == [(0,), (1,)]
+    assert spark.read.parquet(f"{warehouse.location}/numbers.parquet").count() == 2
+
+
+def test_every_json_file_gives_one_row_with_its_value_or_the_reason(spark, tmp_path):
+    # Some of the files are broken on purpose.
+    files = {
+        "a.json": (b'{\n"n": 1}', "parsed", 1),
+        "b.JSON": (b'{"n": 2}', "parsed", 2),
+        "day/c.json.gz": (gzip.compress(b'{"n": 3}'), "parsed", 3),
+        "day/hour/d.json": (b"", "empty", None),
+        "e.json": (b"", "empty", None),
+        "f.json": (b'{"n": 4} more', "not_json", None),
+        "g.json": (b'{"n": "text"}', "other_shape", None),
+    }
+    ignored = dict.fromkeys(["notes.txt", "_work/h.json", "day/.i.json"], (b"",))
+    for name, (content, *_) in (files | ignored).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    found = tuples(Documents(spark, str(tmp_path)).values("struct<n: int>"))
+    assert found == [(f"file:{tmp_path}/{name}", *rest) for name, (_, *rest) in files.items()]
+
+
+def test_released_scratch_tables_leave_no_files(spark):
+    stored = scratch.materialize(spark.range(3))
+    (path, *_) = (name.removeprefix("file:") for name in stored.inputFiles())
+    assert os.path.exists(path)
+    scratch.release(stored)
+    assert not os.path.exists(path)
+
+
 def test_a_warehouse_may_be_given_a_relative_path_with_spaces(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "my tables"))
     warehouse.replace_table("numbers", spark.range(2))
