@@ -33,8 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import weighted_slices
-from orderloom.llm.corpus import doc_id, whole_text
-from orderloom.llm.tokens import Vocabulary, ids_crc32, tokenize
+from orderloom.llm.corpus import doc_id, text_bytes
+from orderloom.llm.tokens import Vocabulary, ids_crc32
 from orderloom.shipping import ship_package
 from orderloom.sources.files import Folder, arrow_location
 
@@ -74,6 +74,7 @@ def write_records(documents: DataFrame, vocabulary: Vocabulary, path: str) -> li
     first, rows with equal ids are ordered by a hash of their text, and repeated rows are all
     stored. An empty table gives a manifest without parts. Other columns are not stored.
     """
+    ship_package(documents.sparkSession)
     folder = Folder(documents.sparkSession, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
@@ -82,13 +83,13 @@ def write_records(documents: DataFrame, vocabulary: Vocabulary, path: str) -> li
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first := next(batches, None):
             name = f"part-{TaskContext.get().partitionId():05d}"
-            part = _write_part(root, name, chain([first], batches))
+            part = _write_part(root, name, vocabulary.encode_batches(chain([first], batches)))
             yield pa.RecordBatch.from_pylist([part._asdict()])
 
     order = ["doc_id", F.xxhash64("text")]
-    texts = documents.select(doc_id(), whole_text().alias("text"))
-    tokenized = tokenize(texts.repartitionByRange(*order).sortWithinPartitions(*order), vocabulary)
-    written = tokenized.mapInArrow(write_part, "name string, records long, tokens long, size long")
+    texts = documents.select(doc_id(), text_bytes().alias("text"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = ordered.mapInArrow(write_part, "name string, records long, tokens long, size long")
     parts = sorted(map(Part._make, written.collect()), key=lambda part: (len(part.name), part.name))
     manifest = {"id_type": vocabulary.id_type.str, "parts": [part._asdict() for part in parts]}
     folder.publish(MANIFEST, json.dumps(manifest))
@@ -107,17 +108,24 @@ def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None
     if (listing := folder.read(MANIFEST)) is None:
         raise FileNotFoundError(f"{path} holds no complete data set")
     root, manifest = folder.absolute(), json.loads(listing)
-    id_type = np.dtype(manifest["id_type"])
+    id_type, parts = np.dtype(manifest["id_type"]), [Part(**part) for part in manifest["parts"]]
+    starts = accumulate((part.tokens for part in parts), initial=0)
+    listed = spark.sparkContext.broadcast(list(zip(parts, starts)))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_read_index(root, *listed.value[n]) for n in batch["id"].to_pylist())
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in weighted_slices(batch["size"].to_numpy(), _BUFFER_BYTES):
                 yield _fetch(root, batch[rows], id_type)
 
-    locations = _locations(spark, root, [Part(**part) for part in manifest["parts"]])
-    if shuffle_seed is not None:
-        locations = locations.orderBy(F.xxhash64(F.lit(shuffle_seed), "start"), "start")
-    return locations.mapInArrow(fetch, _RECORDS)
+    one_task_each = spark.range(0, len(parts), numPartitions=max(len(parts), 1))
+    if shuffle_seed is None:
+        return one_task_each.mapInArrow(lambda batches: fetch(locate(batches)), _RECORDS)
+    order = [F.xxhash64(F.lit(shuffle_seed), "start"), "start"]
+    return one_task_each.mapInArrow(locate, _LOCATIONS).orderBy(order).mapInArrow(fetch, _RECORDS)
 
 
 def masked_crc32(data: bytes) -> int:
@@ -155,30 +163,21 @@ def _write_part(root: str, name: str, batches: Iterator[pa.RecordBatch]) -> Part
     return Part(name, len(index) // 2, tokens, size)
 
 
-def _locations(spark: SparkSession, root: str, parts: list[Part]) -> DataFrame:
-    """Where each record lies, with one task for each part."""
-    starts = list(accumulate((part.tokens for part in parts), initial=0))
-    listed = spark.sparkContext.broadcast((parts, starts))
-
-    def read_index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            part, start = (column[number] for column in listed.value)
-            with _opened(f"{root}/{part.name}.idx") as file:
-                content = file.read()
-            if len(content) != part.records * _INDEX_ENTRY.itemsize:
-                raise CorruptRecordError(f"the index of {part.name} has the wrong size")
-            index = np.frombuffer(content, _INDEX_ENTRY)
-            yield pa.record_batch(
-                {
-                    "part": pa.repeat(part.name, len(index)),
-                    "offset": index["offset"],
-                    "size": np.diff(index["offset"], append=part.size),
-                    "start": index["start"] + start,
-                }
-            )
-
-    numbers = spark.range(0, len(parts), numPartitions=max(len(parts), 1))
-    return numbers.mapInArrow(read_index, _LOCATIONS)
+def _read_index(root: str, part: Part, start: int) -> pa.RecordBatch:
+    """Where each record of a part lies. `start` ids are stored before the part."""
+    with _opened(f"{root}/{part.name}.idx") as file:
+        content = file.read()
+    if len(content) != part.records * _INDEX_ENTRY.itemsize:
+        raise CorruptRecordError(f"the index of {part.name} has the wrong size")
+    index = np.frombuffer(content, _INDEX_ENTRY)
+    return pa.record_batch(
+        {
+            "part": pa.repeat(part.name, len(index)),
+            "offset": index["offset"],
+            "size": np.diff(index["offset"], append=part.size),
+            "start": index["start"] + start,
+        }
+    )
 
 
 def _fetch(root: str, locations: pa.RecordBatch, id_type: np.dtype) -> pa.RecordBatch:

@@ -52,6 +52,21 @@ class Vocabulary:
         id_type = np.dtype("<u2" if len(ends_word) <= 1 << 16 else "<u4")
         return cls(definition, end_id, id_type, ends_word)
 
+    def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The work of one task of `tokenize`, on batches of `doc_id` and binary `text`."""
+        encoder = _worker_encoder(self.definition, self.id_type)
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            parts = [batch[rows] for rows in weighted_slices(sizes, _SLICE_BYTES)]
+            encoded = encoder.encode([part["text"] for part in parts])
+            for part, (ids, bounds) in zip(parts, encoded, strict=True):
+                ended = np.insert(ids, bounds[1:], self.end_id)
+                bounds += np.arange(len(bounds))
+                columns = [part["doc_id"], np.diff(bounds), pack(ended, bounds)]
+                yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
+        # The worker outlives the task, and Arrow would hold on to its hash tables' memory.
+        pa.default_memory_pool().release_unused()
+
 
 def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each row, in its order, `doc_id`, `n_tokens` and `ids`, the end id included in both.
@@ -60,21 +75,8 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     is truncated. A null or empty text is the end id alone; invalid UTF-8 reads as U+FFFD.
     """
     ship_package(documents.sparkSession)
-    definition, end_id, id_type = vocabulary.definition, vocabulary.end_id, vocabulary.id_type
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(definition, id_type)
-        for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy()
-            parts = [batch[rows] for rows in weighted_slices(sizes, _SLICE_BYTES)]
-            encoded = encoder.encode([part["text"] for part in parts])
-            for part, (ids, bounds) in zip(parts, encoded, strict=True):
-                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-                columns = [part["doc_id"], np.diff(bounds), pack(ids, bounds)]
-                yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
-
     texts = documents.select(doc_id(), text_bytes().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    return texts.mapInArrow(vocabulary.encode_batches, "doc_id long, n_tokens long, ids binary")
 
 
 def ids_crc32(ids: np.ndarray) -> int:
@@ -110,30 +112,39 @@ class TextEncoder:
             yield from (self._encode_each(texts.to_pylist()) for texts in parts)
             return
         words, word_bounds = zip(*map(_split_words, parts), strict=True)
-        for numbers, bounds in zip(self._look_up(words), word_bounds, strict=True):
-            starts = self._word_bounds[numbers]
-            lengths = self._word_bounds[numbers + 1] - starts
-            yield self._word_ids[expand_ranges(starts, lengths)], _bounds(lengths)[bounds]
-
-    def _look_up(self, parts: Sequence[pa.Array]) -> list[np.ndarray]:
-        """The number of each word among the remembered ones, after learning those that are new."""
+        # The empty word at the end gives even empty texts a dictionary.
+        numbered = pa.chunked_array([*words, [b""]]).dictionary_encode().chunks
+        starts, lengths = self._look_up(numbered[-1].dictionary)
+        unread = pa.chunked_array([chunk.indices for chunk in numbered])
+        for bounds in word_bounds:
+            numbers, unread = unread[: bounds[-1]].to_numpy(), unread[bounds[-1] :]
+            sizes = lengths[numbers]
+            yield self._word_ids[expand_ranges(starts[numbers], sizes)], _bounds(sizes)[bounds]
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of the distinct `words` start and how many they are. Learns new words."""
         # Frequent words are met early, so the words to forget are the latest.
-        known = min(len(self._words), _REMEMBERED_WORDS)
-        known_ids = self._word_bounds[known]
-        numbered = pa.chunked_array([self._words[:known], *parts]).dictionary_encode().chunks
-        words = numbered[-1].dictionary if numbered else self._words
-
-        learnt = [
-            self._encode_words(words[first : first + _WORDS_PER_CALL].to_numpy(False))
-            for first in range(known, len(words), _WORDS_PER_CALL)
-        ]
-        ids = [self._word_ids[:known_ids], *(ids for ids, _ in learnt)]
-        lengths = [np.diff(self._word_bounds[: known + 1]), *(lengths for _, lengths in learnt)]
-        self._words = words
-        self._word_ids, self._word_bounds = np.concatenate(ids), _bounds(np.concatenate(lengths))
-
-        numbers = pa.chunked_array([chunk.indices for chunk in numbered], pa.int32())[known:]
-        return np.split(numbers.to_numpy(), np.cumsum([len(part) for part in parts])[:-1])
+        known = self._words[:_REMEMBERED_WORDS]
+        known_bounds = self._word_bounds[: len(known) + 1]
+        # The hash table is built on these words and not on the many remembered ones.
+        places = pc.index_in(known, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = len(known) + np.arange(len(new))
+
+        ids, bounds = [self._word_ids[: known_bounds[-1]]], [known_bounds]
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            more, lengths = self._encode_words(new[first : first + _WORDS_PER_CALL].to_numpy(False))
+            ids.append(more)
+            bounds.append(bounds[-1][-1] + np.cumsum(lengths))
+        self._words, self._word_ids, self._word_bounds = (
+            pa.concat_arrays([known, new]),
+            np.concatenate(ids),
+            np.concatenate(bounds),
+        )
+        starts = self._word_bounds[numbers]
+        return starts, self._word_bounds[numbers + 1] - starts
 
     def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `words`, and how many each has.
