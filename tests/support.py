@@ -75,10 +75,10 @@ def export(export_id, sessions, exported_at="2000-12-01"):
     return {"export_id": export_id, "exported_at": exported_at, "body": body}
 
 
-def run_sql(shop, sql):
-    """The result of DuckDB SQL over the tables of `shop`."""
+def run_sql(shop, sql, tables=SCHEMAS):
+    """The result of DuckDB SQL over the `tables` of `shop`."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(shop, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
