@@ -32,6 +32,9 @@ _LEVEL = 3
 _WINDOW_BYTES = 256
 _CHUNK_BYTES = 512
 _NEWTON_STEPS = 500
+# A few words compress with no dictionary. So that they are not taken for junk, every text counts
+# as if it had this many more bytes with the usual margin.
+_PRIOR_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -41,10 +44,9 @@ class DictionaryPair:
     good: bytes
     bad: bytes
 
-    def margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The bytes that the good dictionary saves over the bad one, per byte of each text."""
-        good, bad = (_compressed_sizes(texts, content) for content in (self.good, self.bad))
-        return (bad - good) / [len(text) or 1 for text in texts]
+    def savings(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The bytes that the good dictionary saves over the bad one on each text."""
+        return _compressed_sizes(texts, self.bad) - _compressed_sizes(texts, self.good)
 
 
 @dataclass(frozen=True)
@@ -52,13 +54,15 @@ class CompressionClassifier:
     """A fitted classifier. It holds under a megabyte and can be pickled."""
 
     pairs: tuple[DictionaryPair, ...]
+    usual_margin: float
     slope: float
     intercept: float
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability of the good label for each text."""
-        margins = sum((pair.margins(texts) for pair in self.pairs), np.zeros(len(texts)))
-        return _sigmoid(self.slope * margins / max(len(self.pairs), 1) + self.intercept)
+        savings = sum(pair.savings(texts) / len(self.pairs) for pair in self.pairs)
+        margins = _margins(savings, np.fromiter(map(len, texts), int), self.usual_margin)
+        return _sigmoid(self.slope * margins + self.intercept)
 
 
 def fit_classifier(
@@ -83,21 +87,23 @@ def fit_classifier(
     sample = materialize(_labelled_sample(documents, labels, sample_rows, folds))
     pairs = _build_pairs(sample, folds, dictionary_bytes, source_bytes)
 
-    def unseen_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unseen_savings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fold, pair in enumerate(pairs):
                 unseen = batch.filter(batch["fold"].to_numpy() == fold)
-                margins = pair.margins(unseen["text"].to_pylist())
-                yield pa.record_batch({"margin": margins, "quality": unseen["quality"]})
+                savings = pa.array(pair.savings(unseen["text"].to_pylist()))
+                yield unseen.select(["quality", "length"]).append_column("savings", savings)
 
     if not pairs:
         share = sample.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
         with np.errstate(divide="ignore"):
-            return CompressionClassifier((), 0.0, float(np.log(share) - np.log(1 - share)))
-    points = sample.mapInArrow(unseen_margins, "margin double, quality int").toArrow()
-    points = points.sort_by([("margin", "ascending"), ("quality", "ascending")])
-    slope, intercept = _fit_logistic(points["margin"].to_numpy(), points["quality"].to_numpy())
-    return CompressionClassifier(pairs, slope, intercept)
+            return CompressionClassifier((), 0.0, 0.0, float(np.log(share) - np.log(1 - share)))
+    measured = sample.withColumn("length", F.length("text"))
+    points = measured.mapInArrow(unseen_savings, "quality int, length int, savings double")
+    qualities, lengths, savings = np.array(sorted(points.collect())).T
+    usual = float(np.median(savings / np.maximum(lengths, 1)))
+    curve = _fit_logistic(_margins(savings, lengths, usual), qualities)
+    return CompressionClassifier(pairs, usual, *curve)
 
 
 def score_documents(
@@ -191,6 +197,10 @@ def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
     return np.fromiter(map(size, texts), float)
 
 
+def _margins(savings: np.ndarray, lengths: np.ndarray, usual: float) -> np.ndarray:
+    return (lengths > 0) * (savings + _PRIOR_BYTES * usual) / (lengths + _PRIOR_BYTES)
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
