@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from orderloom.llm import bm25
 from orderloom.llm.batches import pack, unpack, weighted_slices
 from orderloom.llm.tokens import Vocabulary, ids_crc32, tokenize
+from orderloom.operators.bloom import might_hold
 from orderloom.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 
 # The documents of one signature term are split into parts of at most this much of a shard.
 _TERM_SHARE = 0.25
+# A row that is repeated more often than this is spread over the parts too.
+_REPEATS_TOGETHER = 8
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-    "sequence_id long, offset long, doc_crc32 long, copy long, ids binary"
+    "sequence_id long, offset long, row_id long, ids binary"
 )
 
 
@@ -55,16 +58,17 @@ def pack_documents(
     `ids` and their `ids_crc32`, and its place: `sequence_id` and `offset`. A null or empty text is
     the end id alone, and a long text spans as many sequences as it needs.
 
-    Rows with the same id, or with none, are told apart by `doc_crc32`, the checksum of all their
-    ids. Repeated rows are numbered by `copy`, from 0, and share a sequence only if their shard has
-    nothing else left. Equal scores go to the smaller id.
+    Rows with the same id, or with none, are told apart by `row_id`. Repeated rows are all packed,
+    and share a sequence only if their shard has nothing else left. Equal scores go to the smaller
+    id. Other columns are ignored.
 
     A shard holds about `shard_sequences` sequences, which bounds a task's memory. Larger shards
     offer more neighbours and pad less, at a cost per document that grows with them.
     """
     if sequence_tokens < 1 or shard_sequences < 1:
         raise ValueError("sequence_tokens and shard_sequences must be at least 1")
-    tokenized = materialize(tokenize(documents, vocabulary))
+    identity = {"key": F.xxhash64("doc_id", "ids"), "number": F.monotonically_increasing_id()}
+    tokenized = materialize(tokenize(documents, vocabulary).withColumns(identity))
     context = documents.sparkSession.sparkContext
     statistics = context.broadcast(bm25.corpus_statistics(tokenized, vocabulary))
     id_type, ends_word = vocabulary.id_type, vocabulary.ends_word
@@ -76,12 +80,12 @@ def pack_documents(
         postings = bm25.postings_of(ids, bounds, ends_word)
         index = bm25.InvertedIndex(postings, statistics.value.weights(postings, lengths))
         rows, first_rows = zip(shard["doc_id"].to_pylist(), shard["ids"].to_pylist()), {}
-        originals = np.array([first_rows.setdefault(row, n) for n, row in enumerate(rows)])
+        originals = [first_rows.setdefault(row, n) for n, row in enumerate(rows)]
 
         pieces = Piece(*np.array(list(fill_windows(index, lengths, originals, sequence_tokens))).T)
         firsts = bounds[pieces.document] + pieces.start
         cuts = [ids[first : first + n] for first, n in zip(firsts, pieces.length, strict=True)]
-        checksums = np.array([ids_crc32(whole) for whole in np.split(ids, bounds[1:-1])])
+        first_number = key[0].as_py() << 32
         return pa.table(
             {
                 "doc_id": shard["doc_id"].take(pieces.document),
@@ -89,10 +93,9 @@ def pack_documents(
                 "length": pieces.length,
                 "ids_crc32": [ids_crc32(cut) for cut in cuts],
                 "doc_tokens": lengths[pieces.document],
-                "sequence_id": (key[0].as_py() << 32) + pieces.window,
+                "sequence_id": first_number + pieces.window,
                 "offset": pieces.offset,
-                "doc_crc32": checksums[pieces.document],
-                "copy": pieces.document - originals[pieces.document],
+                "row_id": first_number + pieces.document,
                 "ids": pack(np.concatenate(cuts), np.append(0, np.cumsum(pieces.length))),
             }
         )
@@ -114,28 +117,41 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def fill_windows(
-    index: bm25.InvertedIndex, lengths: np.ndarray, originals: np.ndarray, size: int
+    index: bm25.InvertedIndex, lengths: np.ndarray, originals: list[int], size: int
 ) -> Iterator[Piece]:
     """Greedily fill windows of `size` with all documents of a shard.
 
     `originals` gives for each document the first one of which it is a copy, or itself.
     """
     unused = np.ones(len(lengths), bool)
-    document = window = offset = 0
-    for _ in range(len(lengths)):
+    document, filled = 0, 0
+    while document is not None:
         unused[document] = False
         start, length = 0, int(lengths[document])
         while start < length:
+            window, offset = divmod(filled, size)
             if offset == 0:
-                seed, scores = document, None
+                neighbours = _neighbours(index, document, unused, originals)
             taken = min(length - start, size - offset)
             yield Piece(document, start, taken, window, offset)
-            start += taken
-            window, offset = divmod(window * size + offset + taken, size)
-        if scores is None:
-            scores = index.scores(seed)
-        scores[originals == originals[document]] = -1
-        document = int(np.where(unused, scores, -np.inf).argmax())
+            start, filled = start + taken, filled + taken
+        document = next(neighbours, None)
+
+
+def _neighbours(
+    index: bm25.InvertedIndex, seed: int, unused: np.ndarray, originals: list[int]
+) -> Iterator[int]:
+    """The unused documents by falling score for `seed`, and last the copies of earlier ones."""
+    candidates = np.flatnonzero(unused)
+    ranked = candidates[np.argsort(-index.scores(seed)[candidates], kind="stable")]
+    in_window, copies = {originals[seed]}, []
+    for document in map(int, ranked):
+        if originals[document] in in_window:
+            copies.append(document)
+        else:
+            in_window.add(originals[document])
+            yield document
+    yield from copies
 
 
 def _with_shards(
@@ -157,10 +173,12 @@ def _with_shards(
                 terms = bm25.signature_terms(postings, statistics.value.weights(postings, lengths))
                 load = statistics.value.frequencies(terms) * lengths / (_TERM_SHARE * shard_tokens)
                 parts = 1 << np.ceil(np.log2(np.maximum(load, 1))).astype(np.int64)
-                columns = [part["doc_id"], part["ids"], terms.astype(np.int64), parts]
-                yield pa.record_batch(columns, ["doc_id", "ids", "term", "parts"])
+                with_term = part.append_column("term", pa.array(terms, pa.int64()))
+                yield with_term.append_column("parts", pa.array(parts))
 
-    drawn = tokenized.mapInArrow(draw_terms, "doc_id long, ids binary, term long, parts long")
+    drawn = tokenized.mapInArrow(draw_terms, f"{tokenized.schema.toDDL()}, term long, parts long")
+    often_repeated = tokenized.groupBy("key").count().where(F.col("count") > _REPEATS_TOGETHER)
+    salt = F.xxhash64("key", F.when(might_hold(often_repeated, "key"), F.col("number")))
     shards = max(1, statistics.value.tokens // shard_tokens)
-    cell = F.xxhash64("term", F.pmod(F.xxhash64("doc_id", "ids"), "parts"))
+    cell = F.xxhash64("term", F.pmod(salt, "parts"))
     return drawn.select("doc_id", "ids", F.pmod(cell, F.lit(shards)).alias("shard"))

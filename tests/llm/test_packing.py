@@ -47,9 +47,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, vocabulary, encode
     ordered, rebuilt = pieces.orderBy("start").collect(), defaultdict(tuple)
     for piece in ordered:
         ids = np.frombuffer(sequences[piece.sequence_id].ids, vocabulary.id_type)
-        row = piece.doc_id, piece.doc_crc32, piece.copy
-        rebuilt[row] += tuple(ids[piece.offset :][: piece.length].tolist())
-    assert Counter((doc_id, ids) for (doc_id, *_), ids in rebuilt.items()) == Counter(
+        rebuilt[piece.doc_id, piece.row_id] += tuple(ids[piece.offset :][: piece.length].tolist())
+    assert Counter((doc_id, ids) for (doc_id, _), ids in rebuilt.items()) == Counter(
         (doc_id, tuple(encode(text))) for doc_id, text, _ in ODD_ROWS
     )
     assert sequence_lengths(ordered) == {number: row.length for number, row in sequences.items()}
@@ -104,5 +103,13 @@ def test_a_hot_text_is_spread_over_shards_whatever_the_partitioning(spark, vocab
     assert max(tokens for _, tokens in tuples(by_shard)) < 2.5 * 256 * 32
 
 
+def test_a_hot_repeated_row_and_many_empty_texts_are_spread_too(spark, vocabulary):
+    rows = [(None, prose(0))] * 500 + [(n, None) for n in range(50_000)]
+    packed = packing.pack_documents(documents(spark, rows), vocabulary, 256, 32)
+    pieces = packed.toArrow().to_pandas()
+    assert pieces["row_id"].nunique() == len(rows)
+    assert pieces.groupby(pieces["sequence_id"] // 2**32)["length"].sum().max() < 2.5 * 256 * 32
+
+
 def test_an_empty_table_gives_no_pieces(spark, vocabulary):
     assert packing.pack_documents(documents(spark, []), vocabulary).isEmpty()
