@@ -80,8 +80,7 @@ def _repeated_lines(documents: DataFrame, long_line: int) -> DataFrame:
     )
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1).drop("count")
     symbols = materialize(repeated.withColumn("symbol", F.monotonically_increasing_id()))
-    named = salted_join(lines, symbols, "digest", "inner").drop("digest")
-    return named.repartition("document").distinct()
+    return salted_join(lines, symbols, "digest", "inner").drop("digest").distinct()
 
 
 def _with_runs(array: SuffixArray, min_lines: int) -> DataFrame:

@@ -14,13 +14,13 @@ suffixes differ gives their LCP to within a factor of two.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.aggregates import union_all
 from orderloom.operators.joins import salted_join
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, release
 
 _PAST_THE_END = -1
 
@@ -89,7 +89,7 @@ def build_suffix_array(symbols: DataFrame, exact_width: int = 1) -> SuffixArray:
         }
     ).drop("stretch")
 
-    widths, finished, longest = [1], [], None
+    widths, finished, stored, longest = [1], [], [], None
     while True:
         width = widths[-1]
         step = min(width, exact_width - width) if width < exact_width else width
@@ -100,19 +100,19 @@ def build_suffix_array(symbols: DataFrame, exact_width: int = 1) -> SuffixArray:
         finished.append(paired.where(F.col("stretch_length") <= width))
         longest = longest or paired.agg(F.max("stretch_length")).first()[0] or 0
         if width >= longest:
-            suffixes = reduce(DataFrame.unionByName, finished).drop("pair", "stretch_length")
-            return SuffixArray(materialize(suffixes), widths)
-        active = _name_pairs(paired.where(F.col("stretch_length") > width))
+            suffixes = materialize(union_all(finished).drop("pair", "stretch_length"))
+            release(*stored, paired)
+            return SuffixArray(suffixes, widths)
+
+        # Equal pairs are sorted only once, and the new names rise with the pairs.
+        unfinished = paired.where(F.col("stretch_length") > width)
+        ordered = unfinished.select("pair").distinct().orderBy("pair")
+        named = materialize(ordered.withColumn("name", F.monotonically_increasing_id()))
+        renamed = salted_join(unfinished, named, "pair", "inner")
+        active = renamed.withColumn("names", F.array_append("names", F.col("name"))).drop("name")
+        stored += [paired, named]
         widths.append(width + step)
 
 
-def _name_pairs(paired: DataFrame) -> DataFrame:
-    """Append to `names` a number that rises with `pair`. Equal pairs are sorted only once."""
-    ordered = paired.select("pair").distinct().orderBy("pair")
-    named = materialize(ordered.withColumn("name", F.monotonically_increasing_id()))
-    joined = salted_join(paired, named, "pair", "inner")
-    return joined.withColumn("names", F.array_append("names", F.col("name"))).drop("pair", "name")
-
-
 def _place(document: Column, position: Column) -> Column:
     return F.struct(document.alias("document"), position.alias("position")).alias("place")

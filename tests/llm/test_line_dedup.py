@@ -78,6 +78,11 @@ def test_maximal_runs_are_reported_with_their_source(spark):
     ]
 
 
+def test_a_long_text_of_one_repeated_line_keeps_that_line(spark):
+    found = line_dedup.remove_repeated_lines(documents(spark, [(1, "x\n" * 1500 + "end")])).first()
+    assert (found.text, found.removed_lines) == ("x\nend", 1499)
+
+
 def test_odd_rows_are_all_returned_with_their_columns(spark):
     rows = documents(spark, ODD_ROWS)
     found = line_dedup.remove_repeated_lines(rows)
