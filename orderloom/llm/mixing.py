@@ -15,7 +15,6 @@ by less than one document.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import document_key, unused_name, whole_text
+from orderloom.operators.aggregates import union_all
 from orderloom.operators.joins import salted_join
 from orderloom.operators.ranking import number_rows, running_totals
 from orderloom.shipping import ship_package
@@ -87,7 +87,7 @@ def plan_mixture(
         largest_pool = _CONSTRAINTS * -(-largest_pool // block_rows)
 
     copies = F.col("copies").cast("int")
-    return reduce(DataFrame.unionByName, decided, pool).select(
+    return union_all([*decided, pool]).select(
         "document.doc_id",
         "size",
         "source_size",

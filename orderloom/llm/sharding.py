@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from itertools import accumulate, count
+from itertools import accumulate, count, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -150,7 +150,7 @@ def _subdivide(
                 passed = 0.0
             passed += weight
         finer += splitters[number : number + 1]
-    return finer
+    return [splitter for splitter, _ in groupby(finer)]
 
 
 def _next_splitter(place: dict, previous: dict | None) -> dict:
