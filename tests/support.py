@@ -127,7 +127,8 @@ def damage_period(path, period):
 def final_plan(result):
     """The physical plan that `result` ran with, as text."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
 
 
 def _layout(table):
