@@ -39,8 +39,9 @@ def test_the_sample_corpus_has_exactly_its_notice_lines(spark, large_shop):
 
 
 def test_case_punctuation_wrapping_copyright_and_spelling_do_not_matter(spark):
-    header = f"Copyright (c) 1999 Ada Example\nAll rights reserved.\n\n{BSD}"
-    commented = "\n".join(f"# {line}" for line in header.replace("HOLDER OR", "OWNER OR").split("\n"))
+    terms = BSD.replace("HOLDER OR", "OWNER OR")
+    header = f"Copyright (c) 1999 Ada Example\nAll rights reserved.\n\n{terms}"
+    commented = "\n".join(f"# {line}" for line in header.split("\n"))
     cases = {
         f"MIT Licence\r\n\r\n© 2020 Example Ltd\r\n\r\n{MIT.upper()}": [("document", 0, "MIT")],
         textwrap.fill(MIT.replace("sublicense", "sub-licence"), 16): [("document", 0, "MIT")],

@@ -65,7 +65,8 @@ def test_odd_rows_are_planned_and_repeated_with_their_columns(spark):
 
 
 def test_a_hot_source_in_many_blocks_is_landed_once_and_repeatably(spark, no_broadcast):
-    rows = [(n, prose(n, 1 + n % 40), ("hot", "hot", "rare", "unlisted")[n % 4]) for n in range(2400)]
+    sources = ("hot", "hot", "rare", "unlisted")
+    rows = [(n, prose(n, 1 + n % 40), sources[n % 4]) for n in range(2400)]
     weights = rows_of(spark, WEIGHTS, [("hot", 1.0), ("rare", 2.0), ("absent", 9.0)])
     plans = [
         mixing.plan_mixture(documents(spark, rows, partitions), weights, block_rows=32).toArrow()

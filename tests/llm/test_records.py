@@ -23,7 +23,9 @@ def test_the_sample_corpus_is_read_back_in_id_order(spark, shop, encode, no_broa
     assert tuples(queries.stored_token_records(spark, shop)) == expected
 
 
-def test_odd_rows_round_trip_in_order_and_shuffled(spark, vocabulary, encode, tmp_path, no_broadcast):
+def test_odd_rows_round_trip_in_order_and_shuffled(
+    spark, vocabulary, encode, tmp_path, no_broadcast
+):
     path = f"{tmp_path}/with blank"
     assert len(records.write_records(documents(spark, ODD_ROWS), vocabulary, path)) > 1
     stored = records.read_records(spark, path).collect()

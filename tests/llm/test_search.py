@@ -59,7 +59,8 @@ def test_bounds_hold_for_every_annulus_and_rule_out_most(clustered):
     rows, index = clustered
     annuli = index.annuli.toArrow()
     asking = np.floor([embedding for _, embedding in rows[1::30]]).astype(np.int64)
-    members = [np.frombuffer(a["vectors"], a["item_type"]).reshape(-1, 5) for a in annuli.to_pylist()]
+    flat = (np.frombuffer(each["vectors"], each["item_type"]) for each in annuli.to_pylist())
+    members = [components.reshape(-1, 5) for components in flat]
     highest = np.column_stack([(asking @ vectors.T).max(1) for vectors in members])
     bounds = search.score_bounds(asking, index.pivots, annuli, index.norm)
     assert sum(map(len, members)) == 1500

@@ -70,7 +70,7 @@ def test_spanning_links_lose_no_component_even_in_blocks(spark, max_distance, bl
     chance = np.random.default_rng(max_distance)
     values = chance.integers(-(2**63), 2**63 - 1, 200).tolist()
     for n in range(700):
-        flips = np.bitwise_xor.reduce(np.int64(1) << chance.integers(64, size=chance.integers(1, 7)))
+        flips = np.bitwise_xor.reduce(1 << chance.integers(64, size=chance.integers(1, 7)))
         values.append(int(values[0 if n % 2 else chance.integers(len(values))] ^ flips))
     values = set(values)
     table = rows_of(spark, "fingerprint long", [(value,) for value in values])

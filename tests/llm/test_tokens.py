@@ -15,7 +15,9 @@ from tokenizers import Tokenizer
 from orderloom.llm import tokens
 from tests.llm.support import ODD_ROWS, documents, prose
 
-TRICKY = [*" \t\n\r\x0b\x0c\x1c\x85  '.,!aZJ09éİΣßक़漢̸́̌<", "'s", "<|endoftext|>"]
+BLANKS = " \t\n\r\x0b\x0c\x1c\x85\N{NO-BREAK SPACE}\N{LINE SEPARATOR}"
+MARKS = "\N{COMBINING ACUTE ACCENT}\N{COMBINING CARON}\N{COMBINING LONG SOLIDUS OVERLAY}"
+TRICKY = [*BLANKS, *MARKS, *"'.,!<aZJ09éİΣß漢\N{DEVANAGARI LETTER QA}", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=12).map("".join)
 
 
@@ -25,8 +27,8 @@ def encoder(vocabulary):
 
 
 def encoded(encoder, parts):
-    arrays = [pa.array(texts, pa.binary()) for texts in parts]
-    return [ids[a:b].tolist() for ids, bounds in encoder.encode(arrays) for a, b in pairwise(bounds)]
+    results = encoder.encode([pa.array(texts, pa.binary()) for texts in parts])
+    return [ids[a:b].tolist() for ids, bounds in results for a, b in pairwise(bounds)]
 
 
 @settings(max_examples=400, deadline=None)
@@ -44,7 +46,7 @@ def test_forgetting_words_changes_no_ids(vocabulary, encode, monkeypatch):
 
 def test_invalid_utf8_reads_as_the_replacement_character(encoder, encode):
     # The bytes are corrupted on purpose.
-    assert encoded(encoder, [[b"caf\xc3 ok"]]) == [encode("caf� ok")[:-1]]
+    assert encoded(encoder, [[b"caf\xc3 ok"]]) == [encode("caf\N{REPLACEMENT CHARACTER} ok")[:-1]]
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
