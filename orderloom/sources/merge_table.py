@@ -198,7 +198,8 @@ class MergeTable:
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         """Keys are matched by hash: nulls match, and a collision only costs some extra work."""
-        return rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
+        as_stored = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return rows.withColumn(_KEY_HASH, F.xxhash64(*as_stored))
 
     def _periods_holding(
         self, version: Version, rows: DataFrame, within: Collection[str] | None

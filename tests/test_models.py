@@ -265,7 +265,8 @@ def test_one_sale_day_does_not_carry_into_the_forecast():
     history = trailing_days(date(2000, 12, 4), 7 * 8)
     totals = {day: 20 if day.weekday() == 6 else 100 for day in history}
     totals[date(2000, 11, 28)] = 50_000
-    assert forecast.shop_forecast(np.array([*totals.values()]), 7) == pytest.approx([100] * 6 + [20])
+    volume = np.array([*totals.values()])
+    assert forecast.shop_forecast(volume, 7) == pytest.approx([100] * 6 + [20])
 
 
 @pytest.mark.parametrize(
@@ -309,7 +310,7 @@ def test_sessions_on_different_subjects_get_different_topics(spark):
 
 def test_the_rarest_words_of_a_large_vocabulary_still_form_a_topic(spark):
     # The words are made up for the test.
-    common = [(["parcel", *(f"w{(n * 300 + k) % 24_000}" for k in range(300))],) for n in range(400)]
+    common = [(["parcel", *(f"w{n * 300 + k}" for k in range(300))],) for n in range(80)] * 5
     worded = rows_of(spark, "words array<string>", common + [(["zebra"],)] * 4)
     rare = topics.with_topic(worded, topics=81).where(F.array_contains("words", "zebra"))
     assert set(tuples(rare.select("keywords"))) == {("zebra",)}
