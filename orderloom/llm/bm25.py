@@ -70,10 +70,6 @@ class CorpusStatistics:
         saturation = postings.counts * (K1 + 1) / (postings.counts + damping[postings.documents])
         return self.idf_by_slot[_slots(postings.terms)] * saturation
 
-    def frequencies(self, terms: np.ndarray) -> np.ndarray:
-        """In about how many documents each term occurs, or one that shares its slot."""
-        return (self.documents + 1) / np.exp(self.idf_by_slot[_slots(terms)].astype(float)) - 0.5
-
 
 def corpus_statistics(tokenized: DataFrame, vocabulary: Vocabulary) -> CorpusStatistics:
     """Count over all rows of `tokenized`. Each task sends its counts once, in stripes of slots."""
@@ -109,17 +105,21 @@ def corpus_statistics(tokenized: DataFrame, vocabulary: Vocabulary) -> CorpusSta
     return CorpusStatistics(documents, tokens, idf.astype(np.float32))
 
 
-def signature_terms(postings: Postings, weights: np.ndarray) -> np.ndarray:
-    """One term of each document, drawn by weight so that similar documents tend to draw the same.
+def signatures(postings: Postings, weights: np.ndarray) -> np.ndarray:
+    """Two terms of each document in one number, drawn so that similar documents tend to agree.
 
-    This is weighted MinHash: each term's hash fixes an exponential waiting time, which its weight
-    shortens, and the earliest term wins.
+    Each draw is a weighted MinHash: a term's hash fixes an exponential waiting time, which its
+    weight shortens, and the earliest term wins.
     """
-    waits = -np.log((_scramble(postings.terms) + 0.5) / 2**32) / weights
-    bounds = run_bounds(postings.documents)
-    shortest = np.minimum.reduceat(waits, bounds[:-1])
-    winners = np.flatnonzero(waits == shortest[postings.documents])
-    return postings.terms[winners[np.searchsorted(winners, bounds[:-1])]]
+    firsts = run_bounds(postings.documents)[:-1]
+
+    def draw(hashes: np.ndarray) -> np.ndarray:
+        waits = -np.log((hashes + 0.5) / 2**32) / weights
+        winners = np.flatnonzero(waits == np.minimum.reduceat(waits, firsts)[postings.documents])
+        return postings.terms[winners[np.searchsorted(winners, firsts)]].astype(np.int64)
+
+    hashes = _scramble(postings.terms)
+    return draw(hashes) << 32 | draw(_scramble(hashes))
 
 
 class InvertedIndex:

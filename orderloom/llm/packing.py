@@ -1,7 +1,7 @@
 """Packs documents into training sequences so that each holds related text.
 
-The corpus is dealt into shards, each with its own BM25 inverted index and the statistics of the
-whole corpus. A document goes to the shard of its signature term, so documents that share much
+The corpus is cut into shards, each with its own BM25 inverted index and the statistics of the whole
+corpus. It is first sorted by a signature of each document's terms, so documents that share much
 vocabulary tend to meet. In a shard, a seed document opens a window and its best unused neighbours
 fill it. The document that overflows is cut, and seeds the next window with its remainder. So every
 window is full but the last of each shard.
@@ -10,6 +10,7 @@ window is full but the last of each shard.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import bm25
-from orderloom.llm.batches import pack, unpack, weighted_slices
+from orderloom.llm.batches import pack, run_bounds, unpack, weighted_slices
+from orderloom.llm.corpus import uniform
 from orderloom.llm.tokens import Vocabulary, ids_crc32, tokenize
 from orderloom.operators.bloom import might_hold
+from orderloom.session import shuffle_partitions
 from orderloom.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 
-# The documents of one signature term are split into parts of at most this much of a shard.
-_TERM_SHARE = 0.25
-# A row that is repeated more often than this is spread over the parts too.
+# A document's place in the sort order: its signature, then a hash that separates copies.
+_PLACE = np.dtype("S16")
+# Rows that are repeated more often than this are separated like copies.
 _REPEATS_TOGETHER = 8
+_SAMPLES_PER_TASK = 64
+# Each task numbers its sequences and rows from its own number, shifted by this many bits.
+_TASK_SHIFT = 32
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, row_id long, ids binary"
@@ -59,8 +65,8 @@ def pack_documents(
     the end id alone, and a long text spans as many sequences as it needs.
 
     Rows with the same id, or with none, are told apart by `row_id`. Repeated rows are all packed,
-    and share a sequence only if their shard has nothing else left. Equal scores go to the smaller
-    id. Other columns are ignored.
+    and share a sequence only if their shard has nothing else left. Ties are broken by hashes of
+    the rows, so a rerun with as many shuffle partitions agrees. Other columns are ignored.
 
     A shard holds about `shard_sequences` sequences, which bounds a task's memory. Larger shards
     offer more neighbours and pad less, at a cost per document that grows with them.
@@ -71,37 +77,21 @@ def pack_documents(
     tokenized = materialize(tokenize(documents, vocabulary).withColumns(identity))
     context = documents.sparkSession.sparkContext
     statistics = context.broadcast(bm25.corpus_statistics(tokenized, vocabulary))
-    id_type, ends_word = vocabulary.id_type, vocabulary.ends_word
-
-    def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")]).combine_chunks()
-        ids, bounds = unpack(shard["ids"], id_type)
-        lengths = np.diff(bounds)
-        postings = bm25.postings_of(ids, bounds, ends_word)
-        index = bm25.InvertedIndex(postings, statistics.value.weights(postings, lengths))
-        rows, first_rows = zip(shard["doc_id"].to_pylist(), shard["ids"].to_pylist()), {}
-        originals = [first_rows.setdefault(row, n) for n, row in enumerate(rows)]
-
-        pieces = Piece(*np.array(list(fill_windows(index, lengths, originals, sequence_tokens))).T)
-        firsts = bounds[pieces.document] + pieces.start
-        cuts = [ids[first : first + n] for first, n in zip(firsts, pieces.length, strict=True)]
-        first_number = key[0].as_py() << 32
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(pieces.document),
-                "start": pieces.start,
-                "length": pieces.length,
-                "ids_crc32": [ids_crc32(cut) for cut in cuts],
-                "doc_tokens": lengths[pieces.document],
-                "sequence_id": first_number + pieces.window,
-                "offset": pieces.offset,
-                "row_id": first_number + pieces.document,
-                "ids": pack(np.concatenate(cuts), np.append(0, np.cumsum(pieces.length))),
-            }
-        )
-
-    routed = _with_shards(tokenized, vocabulary, statistics, sequence_tokens * shard_sequences)
-    return routed.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    shard_tokens = sequence_tokens * shard_sequences
+
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = _cut_into_shards(batches, shard_tokens)
+        for task, own in groupby(shards, key=lambda shard: shard["task"][0].as_py()):
+            sequence = row = task << _TASK_SHIFT
+            for shard in own:
+                pieces = _pack_shard(
+                    shard, vocabulary, statistics.value, sequence_tokens, sequence, row
+                )
+                yield pieces
+                sequence, row = pieces["sequence_id"][-1].as_py() + 1, row + len(shard)
+
+    ordered = _in_signature_order(tokenized, vocabulary, statistics, shard_tokens)
+    return ordered.mapInArrow(pack_shards, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -117,11 +107,11 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def fill_windows(
-    index: bm25.InvertedIndex, lengths: np.ndarray, originals: list[int], size: int
+    index: bm25.InvertedIndex, lengths: np.ndarray, keys: list[int], size: int
 ) -> Iterator[Piece]:
     """Greedily fill windows of `size` with all documents of a shard.
 
-    `originals` gives for each document the first one of which it is a copy, or itself.
+    Documents with equal `keys` are repeats of one row.
     """
     unused = np.ones(len(lengths), bool)
     document, filled = 0, 0
@@ -131,7 +121,7 @@ def fill_windows(
         while start < length:
             window, offset = divmod(filled, size)
             if offset == 0:
-                neighbours = _neighbours(index, document, unused, originals)
+                neighbours = _neighbours(index, document, unused, keys)
             taken = min(length - start, size - offset)
             yield Piece(document, start, taken, window, offset)
             start, filled = start + taken, filled + taken
@@ -139,46 +129,101 @@ def fill_windows(
 
 
 def _neighbours(
-    index: bm25.InvertedIndex, seed: int, unused: np.ndarray, originals: list[int]
+    index: bm25.InvertedIndex, seed: int, unused: np.ndarray, keys: list[int]
 ) -> Iterator[int]:
-    """The unused documents by falling score for `seed`, and last the copies of earlier ones."""
+    """The unused documents by falling score for `seed`, and last the repeats of earlier ones."""
     candidates = np.flatnonzero(unused)
     ranked = candidates[np.argsort(-index.scores(seed)[candidates], kind="stable")]
-    in_window, copies = {originals[seed]}, []
+    in_window, repeats = {keys[seed]}, []
     for document in map(int, ranked):
-        if originals[document] in in_window:
-            copies.append(document)
+        if keys[document] in in_window:
+            repeats.append(document)
         else:
-            in_window.add(originals[document])
+            in_window.add(keys[document])
             yield document
-    yield from copies
+    yield from repeats
+
+
+def _pack_shard(
+    shard: pa.RecordBatch,
+    vocabulary: Vocabulary,
+    statistics: bm25.CorpusStatistics,
+    size: int,
+    first_sequence: int,
+    first_row: int,
+) -> pa.RecordBatch:
+    ids, bounds = unpack(shard["ids"], vocabulary.id_type)
+    lengths, postings = np.diff(bounds), bm25.postings_of(ids, bounds, vocabulary.ends_word)
+    index = bm25.InvertedIndex(postings, statistics.weights(postings, lengths))
+    pieces = Piece(*np.array(list(fill_windows(index, lengths, shard["key"].to_pylist(), size))).T)
+
+    firsts = bounds[pieces.document] + pieces.start
+    cuts = [ids[first : first + n] for first, n in zip(firsts, pieces.length, strict=True)]
+    return pa.record_batch(
+        {
+            "doc_id": shard["doc_id"].take(pieces.document),
+            "start": pieces.start,
+            "length": pieces.length,
+            "ids_crc32": [ids_crc32(cut) for cut in cuts],
+            "doc_tokens": lengths[pieces.document],
+            "sequence_id": first_sequence + pieces.window,
+            "offset": pieces.offset,
+            "row_id": first_row + pieces.document,
+            "ids": pack(np.concatenate(cuts), np.append(0, np.cumsum(pieces.length))),
+        }
+    )
 
 
-def _with_shards(
+def _cut_into_shards(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about that many `tokens`, wherever the batches happen to end."""
+
+    def numbered_parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        so_far = 0
+        for batch in batches:
+            starts = so_far + np.cumulative_sum(batch["n_tokens"].to_numpy(), include_initial=True)
+            numbers, so_far = starts[:-1] // tokens, starts[-1]
+            for first, end in pairwise(run_bounds(numbers)):
+                yield numbers[first], batch[first:end]
+
+    for _, parts in groupby(numbered_parts(), key=lambda part: part[0]):
+        yield pa.concat_batches([batch for _, batch in parts])
+
+
+def _in_signature_order(
     tokenized: DataFrame, vocabulary: Vocabulary, statistics: Broadcast, shard_tokens: int
 ) -> DataFrame:
-    """`doc_id`, `ids` and the `shard` of each document.
+    """The rows sorted by signature, in partitions of about equal tokens.
 
-    No more documents can draw a term than contain it. So splitting a term by its document
-    frequency, and more finely for longer documents, bounds the tokens that any part receives.
+    The partitions' bounds come from a size-weighted sample. Spark's own range partitioning would
+    compute every signature twice, and choose other bounds in each run.
     """
-    id_type, ends_word = vocabulary.id_type, vocabulary.ends_word
 
-    def draw_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in weighted_slices(batch["n_tokens"].to_numpy(), bm25.TOKENS_AT_ONCE):
-                part = batch[rows]
-                lengths = part["n_tokens"].to_numpy()
-                postings = bm25.postings_of(*unpack(part["ids"], id_type), ends_word)
-                terms = bm25.signature_terms(postings, statistics.value.weights(postings, lengths))
-                load = statistics.value.frequencies(terms) * lengths / (_TERM_SHARE * shard_tokens)
-                parts = 1 << np.ceil(np.log2(np.maximum(load, 1))).astype(np.int64)
-                with_term = part.append_column("term", pa.array(terms, pa.int64()))
-                yield with_term.append_column("parts", pa.array(parts))
-
-    drawn = tokenized.mapInArrow(draw_terms, f"{tokenized.schema.toDDL()}, term long, parts long")
+                ids, bounds = unpack(batch["ids"][rows], vocabulary.id_type)
+                postings = bm25.postings_of(ids, bounds, vocabulary.ends_word)
+                weights = statistics.value.weights(postings, np.diff(bounds))
+                halves = [bm25.signatures(postings, weights), batch["salt"][rows]]
+                places = np.column_stack(halves).astype(">i8").view(_PLACE).ravel()
+                yield batch[rows].append_column("place", pack(places, np.arange(len(bounds))))
+
+    def add_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in add_places(batches):
+            numbers = np.searchsorted(splitters, unpack(batch["place"], _PLACE)[0])
+            yield batch.append_column("task", pa.array(numbers, pa.int32()))
+
     often_repeated = tokenized.groupBy("key").count().where(F.col("count") > _REPEATS_TOGETHER)
     salt = F.xxhash64("key", F.when(might_hold(often_repeated, "key"), F.col("number")))
-    shards = max(1, statistics.value.tokens // shard_tokens)
-    cell = F.xxhash64("term", F.pmod(salt, "parts"))
-    return drawn.select("doc_id", "ids", F.pmod(cell, F.lit(shards)).alias("shard"))
+    salted = tokenized.select("doc_id", "n_tokens", "ids", "key", salt.alias("salt"))
+    placed = f"{salted.schema.toNullable().toDDL()}, place binary"
+
+    tokens = max(statistics.value.tokens, 1)
+    tasks = min(-(-tokens // shard_tokens), shuffle_partitions(tokenized.sparkSession))
+    chance = F.col("n_tokens") * (_SAMPLES_PER_TASK * tasks / tokens)
+    sample = salted.where(uniform("salt") < chance).mapInArrow(add_places, placed).select("place")
+    drawn = np.sort(np.array(sample.toArrow()["place"].to_pylist(), _PLACE))
+    splitters = np.concatenate([part[:1] for part in np.array_split(drawn, tasks)])[1:]
+
+    dealt = salted.mapInArrow(add_tasks, f"{placed}, task int").repartitionById(tasks, "task")
+    return dealt.sortWithinPartitions("place").drop("place", "salt")

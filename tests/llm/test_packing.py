@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -27,8 +28,14 @@ def sequence_lengths(pieces):
     return lengths
 
 
+def largest_task_share(pieces):
+    by_task = pieces.groupBy(F.shiftright("sequence_id", 32)).agg(F.sum("length"))
+    tokens = [count for _, count in tuples(by_task)]
+    return max(tokens) / sum(tokens)
+
+
 def test_the_pieces_of_the_sample_corpus_tile_documents_and_sequences(spark, shop, encode):
-    pieces = queries.packed_pieces(spark, shop).orderBy("start").collect()
+    pieces = queries.packed_pieces(spark, shop).coalesce(1).orderBy("start").collect()
     ids = {doc_id: encode(text, 1) for doc_id, text in texts_of(shop).items()}
     covered = Counter()
     for piece in pieces:
@@ -85,6 +92,18 @@ def test_sequences_gather_documents_of_one_topic(spark, vocabulary):
     assert np.mean([len({n % 12 for n in row.doc_ids}) == 1 for row in sequences]) > 0.8
 
 
+def test_a_seed_finds_its_near_copy_although_there_are_many_shards(spark, vocabulary):
+    rows = [(n, f"{prose(n // 2, 30, vocabulary=300)} {n % 2}") for n in range(3000)]
+    pieces = packing.pack_documents(documents(spark, rows), vocabulary, 256, 16)
+    used, followed = set(), []
+    for piece, following in pairwise(pieces.orderBy("sequence_id", "offset").collect()):
+        used.add(piece.doc_id)
+        if piece.offset == 0 and piece.doc_id ^ 1 not in used:
+            followed.append(following.doc_id == piece.doc_id ^ 1)
+    assert len(followed) > 200
+    assert np.mean(followed) > 0.85
+
+
 def test_repeats_of_a_document_do_not_share_a_sequence(spark, vocabulary):
     rows = [(n, prose(n, 20)) for n in range(60)] * 2
     pieces = packing.pack_documents(documents(spark, rows), vocabulary, 128)
@@ -92,23 +111,21 @@ def test_repeats_of_a_document_do_not_share_a_sequence(spark, vocabulary):
     assert all(len(set(row.doc_ids)) == len(row.doc_ids) for row in sequences[:-2])
 
 
-def test_a_hot_text_is_spread_over_shards_whatever_the_partitioning(spark, vocabulary):
+def test_a_hot_text_is_spread_over_tasks_whatever_the_partitioning(spark, vocabulary):
     rows = [(n, prose(n if n % 3 else 0)) for n in range(1500)]
     packed = [
         packing.pack_documents(documents(spark, rows, partitions), vocabulary, 256, 32)
         for partitions in (2, 5)
     ]
     assert tuples(packed[0]) == tuples(packed[1])
-    by_shard = packed[0].groupBy(F.shiftright("sequence_id", 32)).agg(F.sum("length"))
-    assert max(tokens for _, tokens in tuples(by_shard)) < 2.5 * 256 * 32
+    assert largest_task_share(packed[0]) < 0.2
 
 
 def test_a_hot_repeated_row_and_many_empty_texts_are_spread_too(spark, vocabulary):
     rows = [(None, prose(0))] * 500 + [(n, None) for n in range(50_000)]
     packed = packing.pack_documents(documents(spark, rows), vocabulary, 256, 32)
-    pieces = packed.toArrow().to_pandas()
-    assert pieces["row_id"].nunique() == len(rows)
-    assert pieces.groupby(pieces["sequence_id"] // 2**32)["length"].sum().max() < 2.5 * 256 * 32
+    assert packed.select("row_id").distinct().count() == len(rows)
+    assert largest_task_share(packed) < 0.2
 
 
 def test_an_empty_table_gives_no_pieces(spark, vocabulary):
