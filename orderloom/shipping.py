@@ -13,7 +13,7 @@ from orderloom.sources.files import Folder
 from orderloom.sources.scratch import new_folder
 
 _PACKAGE = Path(__file__).parent
-_ARCHIVE = "orderloom.zip"
+_ARCHIVE = "orderloom-modules.zip"
 _served_applications: set[str] = set()
 _lock = Lock()
 
