@@ -83,6 +83,8 @@ def fit_classifier(
     counts once however often it repeats. If the labelled text is too little to build
     dictionaries for both classes, every text scores the share of good labels, or 1 without labels.
     """
+    if folds < 2:
+        raise ValueError("folds must be at least 2")
     ship_package(documents.sparkSession)
     sample = materialize(_labelled_sample(documents, labels, sample_rows, folds))
     pairs = _build_pairs(sample, folds, dictionary_bytes, source_bytes)
