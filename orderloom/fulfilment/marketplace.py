@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.fulfilment import rules
 from orderloom.functions.conditions import text_flag
 from orderloom.functions.money import total
-from orderloom.operators.joins import flag_matches, lookup_join, repeated_keys
+from orderloom.operators.joins import computed_once, flag_matches, lookup_join, repeated_keys
 from orderloom.periods import day_before
 
 SUBTOTAL = "ALL"
@@ -72,7 +72,7 @@ def report_lines(
     repeated = repeated_keys(with_sku_key(clearance_snapshot(liquidation, run_date)), "sku_key")
     lines = with_owner_email(only_marketplace(order_lines), vendor_accounts)
     weighted = F.coalesce(F.col("b_gmv") * F.col("copies"), F.col("b_gmv"))
-    joined = lookup_join(with_sku_key(lines), repeated, "sku_key")
+    joined = lookup_join(with_sku_key(lines), computed_once(repeated), "sku_key")
     return joined.withColumn("b_gmv", weighted).drop("sku_key", "copies")
 
 

@@ -31,8 +31,8 @@ def current_states(order_lines: DataFrame) -> DataFrame:
 def current_where(order_lines: DataFrame, condition: Column) -> DataFrame:
     """The `current_states` that satisfy a selective `condition`, such as being open.
 
-    Only a line with such a version can be among them. While the ids of those can be broadcast,
-    the long history of other lines is left out before the shuffle.
+    Only a line with such a version can be among them. A Bloom filter of their ids leaves out the
+    long history of other lines before the shuffle.
     """
     candidates = narrow_to(order_lines, order_lines.where(condition), "line_id")
     return current_states(candidates).where(condition)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.bloom import might_hold
 from orderloom.session import shuffle_partitions
+from orderloom.sources.scratch import materialize
 
 # A key is salted if it holds more than this share of the rows. Adaptive execution splits
 # whatever milder skew is left.
@@ -30,6 +31,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
+def computed_once(lookup: DataFrame) -> DataFrame:
+    """A `lookup` that is costly to derive, stored if it must be measured before it is joined."""
+    must_be_measured = 0 <= _broadcast_limit(lookup) < estimated_bytes(lookup)
+    return materialize(lookup) if must_be_measured else lookup
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join on the column `key`, by broadcast if the lookup is small and by `salted_join` if not."""
     if fits_broadcast(lookup):
@@ -85,7 +92,7 @@ def hot_key_hashes(facts: DataFrame, key: str) -> list[int]:
 
 def flag_matches(facts: DataFrame, lookup: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether `lookup` holds the row's `key`. No row is multiplied."""
-    keys = lookup.select(key).distinct().withColumn(flag, F.lit(True))
+    keys = computed_once(lookup.select(key).distinct()).withColumn(flag, F.lit(True))
     return lookup_join(facts, keys, key).select(*facts.columns, F.isnotnull(flag).alias(flag))
 
 

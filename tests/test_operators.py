@@ -49,6 +49,13 @@ def test_a_lookup_is_measured_when_its_estimate_is_too_large(spark, configure):
     assert not joins.fits_broadcast(few.withColumn("text", F.repeat(F.lit("x"), 500)))
 
 
+def test_a_derived_lookup_is_stored_only_if_it_has_to_be_measured(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    small, derived = spark.range(3), spark.range(100_000).selectExpr("id % 3 AS id").distinct()
+    assert joins.computed_once(small) is small
+    assert "Aggregate" not in final_plan(joins.computed_once(derived))
+
+
 @pytest.mark.parametrize("wanted", [0, 10, 50_000])
 def test_narrowing_keeps_every_wanted_key_and_few_others(spark, no_broadcast, wanted):
     narrowed = joins.narrow_to(spark.range(100_000), spark.range(wanted), "id")

@@ -66,3 +66,14 @@ def test_lookups_beyond_the_size_limit_are_salted_and_still_pruned(plan_of, no_b
     assert "Broadcast" not in plan
     assert "_salt" in plan
     assert "allocated_vendor_name" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("conversion_adjustments", "order_clicks"), ("vendor_chase_list", "order_lines")],
+)
+def test_history_is_bloom_filtered_at_the_scan_beyond_the_size_limit(
+    plan_of, no_broadcast, name, table
+):
+    before_the_scan = plan_of(name).split(f"/{table}.parquet")[0]
+    assert "Subquery" in before_the_scan.rsplit("Exchange", 1)[1]
