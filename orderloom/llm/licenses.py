@@ -2,9 +2,10 @@
 
 Texts are brought into a canonical form, in the spirit of the SPDX matching guidelines: lower case,
 without copyright lines, with one spelling of equivalent words, and with letters and digits only.
-A document is hashed as a whole, and so is each of its paragraphs and lines. The digests are joined
-to those of the known texts. A match is always of an entire text: a sentence that merely names a
-licence, or a licence with a changed term, is no match.
+A document is hashed as a whole, and so is each line, each paragraph, and each run of paragraphs
+that opens like a known licence. The digests are joined to those of the known texts. A match is
+always of an entire text: a sentence that merely names a licence, or a licence with a changed term,
+is no match.
 """
 
 from __future__ import annotations
@@ -43,24 +44,34 @@ _COPYRIGHT_LINE = (
 )
 _NOT_A_WORD = r"[^a-z\p{L}\p{N}&\n]++"
 _PARAGRAPH_END = r"\n(?=[ \t\r]*+\n)"
+_OPENING_CHARS = 16
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """For every row `doc_id`, its distinct `licenses`, and the `matches` that show them.
 
     `known` has `license_id` and `text`, and defaults to the built-in catalogue. A match has a
-    `scope` (document, paragraph or line), the `number` of that paragraph or line, from 0, and the
-    `license_id`. Null, empty and unlicensed texts get empty lists, a text that is known under
-    several ids gets them all, and repeated rows get the same result.
+    `scope` (document, paragraph or line), the `number`, from 0, of the first one matched, and the
+    `license_id`. The parts of a document that matches as a whole are not listed. Null, empty and
+    unlicensed texts get empty lists, a text that is known under several ids gets them all, and
+    repeated rows get the same result.
 
     Only matches and one row per document are shuffled, unless `known` is too large to broadcast.
     """
     if known is None:
         known = known_licenses(documents.sparkSession)
-    entire = _digest(F.array_join(_canonical_paragraphs(whole_text()), ""))
-    digests = known.select("license_id", entire.alias("digest")).dropna().distinct()
+    known = known.select("license_id", _canonical_paragraphs(whole_text()).alias("paragraphs"))
+    entire = _digest(F.array_join("paragraphs", "")).alias("digest")
+    digests = known.select("license_id", entire).dropna().distinct()
+    openings, most_paragraphs = (
+        known.select(F.array_remove(F.transform("paragraphs", _unwrapped), "").alias("filled"))
+        .where(F.size("filled") > 1)
+        .agg(F.collect_set(_opening(F.col("filled")[0])), F.zeroifnull(F.max(F.size("filled"))))
+        .first()
+    )
 
-    matched = lookup_join(_units(documents), digests, "digest")
+    # A copy may break its text more often than the catalogue does.
+    matched = lookup_join(_units(documents, openings, 2 * most_paragraphs), digests, "digest")
     is_match, is_whole = F.isnotnull("license_id"), F.col("scope") == "document"
     match = F.when(is_match, F.struct("scope", "number", "license_id"))
     scanned = (
@@ -71,13 +82,14 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
             F.count_if(is_whole).alias("whole_rows"),
         )
     )
+    of_whole = F.filter("matches", lambda each: each["scope"] == "document")
+    matches = F.when(F.size(of_whole) > 0, of_whole).otherwise(F.col("matches"))
     # A text that is known under several ids has multiplied the row of its document.
-    ids_of_whole = F.size(F.filter("matches", lambda each: each["scope"] == "document"))
-    repeats = (F.col("whole_rows") / F.greatest(ids_of_whole, F.lit(1))).cast("int")
+    repeats = (F.col("whole_rows") / F.greatest(F.size(of_whole), F.lit(1))).cast("int")
     return scanned.select(
         F.explode(F.array_repeat("document.doc_id", repeats)).alias("doc_id"),
-        F.array_sort(F.array_distinct("matches.license_id")).alias("licenses"),
-        "matches",
+        F.array_sort(F.array_distinct(matches["license_id"])).alias("licenses"),
+        matches.alias("matches"),
     )
 
 
@@ -96,15 +108,26 @@ def _canonical_paragraphs(text: Column) -> Column:
 
 def _digest(canonical: Column) -> Column:
     """The SHA-256 of a canonical text however it is wrapped, or null if nothing is left of it."""
-    return F.sha2(F.nullif(F.replace(canonical, F.lit("\n")), F.lit("")), 256)
+    return F.sha2(F.nullif(_unwrapped(canonical), F.lit("")), 256)
+
+
+def _unwrapped(canonical: Column) -> Column:
+    return F.replace(canonical, F.lit("\n"))
+
 
+def _opening(canonical: Column) -> Column:
+    """The start of a text, hashed to 16 bits so that any catalogue has few enough to collect."""
+    return F.pmod(F.hash(F.substring(_unwrapped(canonical), 1, _OPENING_CHARS)), F.lit(1 << 16))
 
-def _units(documents: DataFrame) -> DataFrame:
-    """`document`, `scope`, `number` and `digest` of each whole text, paragraph and line."""
+
+def _units(documents: DataFrame, openings: list[int], longest_run: int) -> DataFrame:
+    """`document`, `scope`, `number` and `digest` of each text that is looked up."""
+
+    def unit(scope: str, number: Column, text: Column) -> Column:
+        return F.struct(F.lit(scope).alias("scope"), number.alias("number"), text.alias("text"))
 
     def units(scope: str, texts: Column) -> Column:
-        name = F.lit(scope).alias("scope")
-        return F.transform(texts, lambda t, n: F.struct(name, n.alias("number"), t.alias("text")))
+        return F.transform(texts, lambda text, number: unit(scope, number, text))
 
     canonical = documents.select(
         document_key().alias("document"), _canonical_paragraphs(whole_text()).alias("paragraphs")
@@ -113,9 +136,18 @@ def _units(documents: DataFrame) -> DataFrame:
     # A paragraph that is the whole text, or one line, is looked up as that.
     paragraphs = F.filter(
         units("paragraph", F.col("paragraphs")),
-        lambda unit: (F.size("paragraphs") > 1) & F.btrim(unit["text"], F.lit("\n")).contains("\n"),
+        lambda each: (F.size("paragraphs") > 1) & F.btrim(each["text"], F.lit("\n")).contains("\n"),
     )
-    lines = F.filter(units("line", F.split(whole, "\n")), lambda unit: unit["text"] != "")
-    every = F.inline_outer(F.concat(units("document", F.array(whole)), paragraphs, lines))
+
+    def runs_from(paragraph: Column, first: Column) -> Column:
+        following = F.slice("paragraphs", first + 1, longest_run)
+        joined = F.transform(following, lambda _, n: F.array_join(F.slice(following, 1, n + 1), ""))
+        texts = F.array_remove(F.transform(joined, _unwrapped), _unwrapped(paragraph))
+        found = F.transform(texts, lambda text: unit("paragraph", first, text))
+        return F.when(_opening(paragraph).isin(openings), found).otherwise(F.array())
+
+    runs = F.flatten(F.transform("paragraphs", runs_from))
+    lines = F.filter(units("line", F.split(whole, "\n")), lambda each: each["text"] != "")
+    every = F.inline_outer(F.concat(units("document", F.array(whole)), paragraphs, runs, lines))
     exploded = canonical.select("document", every)
     return exploded.withColumn("digest", _digest(F.col("text"))).drop("text")

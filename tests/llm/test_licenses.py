@@ -48,6 +48,10 @@ def test_case_punctuation_wrapping_copyright_and_spelling_do_not_matter(spark):
         MIT.replace('"', "”").replace(" and ", " & "): [("document", 0, "MIT")],
         f"#!/bin/sh\n\n{commented}\n\necho hello": [("paragraph", 1, "BSD-2-Clause")],
         f"{prose(1, 50_000)}\n\n * licenced under the MIT licence": [("line", 2, "MIT")],
+        f"Notices\n\n{MIT}\nAnd also:\n\n{header}\nThe end": [
+            ("paragraph", 1, "MIT"),
+            ("paragraph", 6, "BSD-2-Clause"),
+        ],
         "x\n// SPDX-License-Identifier: Apache-2.0": [("line", 1, "Apache-2.0")],
     }
     assert scan(spark, cases) == list(cases.values())
