@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the following aggregation another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job or a stream's batch generates more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, executors resolve generated code's classes over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
