@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from orderloom.functions import ColumnOrName
+from orderloom.operators.bloom import might_hold
 from orderloom.operators.joins import broadcast_if_small
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import table_path
 
 
@@ -54,15 +56,23 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
-def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """One row of each document whose key is not in the column `document` of `unwanted`.
+def keep_decided(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of each document that is `kept` in some row of `decisions`.
 
-    The texts are shuffled once: removing repeated rows and the join use the same key.
+    `decisions` has one row per row of `documents`, with its key in `document`. A Bloom filter
+    picks out the documents that go or are repeated, and only their texts are shuffled.
     """
     key = unused_name(documents, "document")
-    keys = broadcast_if_small(unwanted.select(F.col("document").alias(key)))
-    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(keys, key, "left_anti").drop(key)
+    doubtful = materialize(
+        decisions.groupBy(F.to_json("document").alias(key))
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        .where(~F.col("kept") | (F.col("rows") > 1))
+    )
+    keyed = documents.withColumn(key, F.to_json(document_key()))
+    in_doubt = might_hold(doubtful, key)
+    unwanted = broadcast_if_small(doubtful.where(~F.col("kept")).select(key))
+    checked = keyed.where(in_doubt).dropDuplicates([key]).join(unwanted, key, "left_anti")
+    return keyed.where(~in_doubt).drop(key).union(checked.drop(key))
 
 
 def uniform(*keys: ColumnOrName, seed: int = 0) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import pack, run_bounds, unpack
-from orderloom.llm.corpus import document_key, whole_text, without_documents
+from orderloom.llm.corpus import document_key, keep_decided, whole_text
 from orderloom.operators.joins import narrow_to, salted_join
 from orderloom.shipping import ship_package
 from orderloom.sources.scratch import materialize
@@ -86,8 +86,7 @@ def exact_duplicates(documents: DataFrame, keep: Keep = "smallest", fan_in: int
 
 def drop_exact_duplicates(documents: DataFrame, keep: Keep = "smallest") -> DataFrame:
     """One row for each distinct text, as chosen by `exact_duplicates`, with all its columns."""
-    copies = exact_duplicates(documents, keep).where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return without_documents(documents, materialize(copies.select("document")))
+    return keep_decided(documents, exact_duplicates(documents, keep))
 
 
 def _content() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from orderloom.llm.corpus import document_key, text_bytes, without_documents
+from orderloom.llm.corpus import document_key, keep_decided, text_bytes
 from orderloom.llm.pigeonring import BITS, spanning_links
 from orderloom.operators.graph import connected_components
 from orderloom.operators.joins import salted_join
@@ -85,5 +85,4 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row for each group of `near_duplicates`, with all its columns."""
-    others = near_duplicates(documents, shingle_words, max_distance).where(~F.col("kept"))
-    return without_documents(documents, materialize(others.select("document")))
+    return keep_decided(documents, near_duplicates(documents, shingle_words, max_distance))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import struct
 import zlib
 
@@ -79,6 +80,12 @@ def components(nodes, links):
     return roots
 
 
+def text_shuffles(result):
+    """How many shuffles in the plan of `result` carry `text`, as it is or as a first value."""
+    plan = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:text|first)#", plan))
+
+
 def runs_python(result):
     """Whether the plan of `result` hands rows to Python."""
     plan = result._jdf.queryExecution().executedPlan().toString()

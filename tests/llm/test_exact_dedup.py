@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import exact_dedup, queries
-from tests.llm.support import ODD_ROWS, documents, texts_of
+from orderloom.sources.scratch import materialize
+from tests.llm.support import ODD_ROWS, documents, text_shuffles, texts_of
 from tests.support import tuples
 
 
@@ -50,10 +51,11 @@ def test_several_rounds_with_a_hot_text(spark, configure, no_broadcast, fan_in):
     assert Counter(tuples(found.drop("document"))) == brute_force(rows, min)
 
 
-def test_dropping_leaves_one_whole_row_per_text(spark):
-    rows = documents(spark, ODD_ROWS)
+def test_dropping_leaves_one_whole_row_per_text(spark, no_broadcast):
+    rows = materialize(documents(spark, ODD_ROWS))
     kept = exact_dedup.drop_exact_duplicates(rows, "largest")
     assert kept.columns == rows.columns
+    assert text_shuffles(kept) == 1
     expected = Counter(n for n, _, _, is_kept, _ in brute_force(ODD_ROWS, max) if is_kept)
     assert Counter(row.doc_id for row in kept.collect()) == expected
 
