@@ -103,8 +103,9 @@ def apply_mixture(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document as often as the `plan_mixture` takes it, with its id and all its columns."""
     key, copies = unused_name(documents, "document"), unused_name(documents, "copies")
 
+    # As text, the key lets the join reuse the shuffle that removes repeated rows.
     def identity(document: Column) -> Column:
-        return F.struct(document.alias("document"), _stratum()).alias(key)
+        return F.to_json(F.struct(document.alias("document"), _stratum())).alias(key)
 
     taken = plan.groupBy(identity(F.col("document"))).agg(F.sum("copies").alias(copies))
     distinct = documents.withColumn(key, identity(document_key())).dropDuplicates([key])

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from orderloom.llm import mixing, queries
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, documents, prose, text_shuffles
 from tests.support import load, rows_of, tuples
 
 WEIGHTS = "source string, weight double"
@@ -53,13 +53,14 @@ def test_the_sample_corpus_meets_its_targets_closely(spark, shop):
         assert taken == pytest.approx(target, rel=0.05)
 
 
-def test_odd_rows_are_planned_and_repeated_with_their_columns(spark):
+def test_odd_rows_are_planned_and_repeated_with_their_columns(spark, no_broadcast):
     rows = documents(spark, ODD_ROWS)
     plan = mixing.plan_mixture(rows, mixing.cyclic_weights(rows, (5, 2, 1)))
     planned = plan.collect()
     assert_meets_targets(planned, ODD_ROWS)
     mixed = mixing.apply_mixture(rows, plan)
     assert mixed.columns == rows.columns
+    assert text_shuffles(mixed) == text_shuffles(rows) + 1
     expected = Counter((r.doc_id, r.source, r.size) for r in planned for _ in range(r.copies))
     assert Counter((r.doc_id, r.source, words(r.text)) for r in mixed.collect()) == expected
 
