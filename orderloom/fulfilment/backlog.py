@@ -117,20 +117,25 @@ def daily_movement(lines: DataFrame) -> DataFrame:
     return by_day.agg(*_movement_totals(*MOVEMENT_DATES))
 
 
-def daily_balances(lines: DataFrame, days: DateRange) -> DataFrame:
-    """Opening and closing backlog for each of `days`, rebuilt from dates alone.
+def exit_dates() -> dict[str, Column]:
+    """The day on which a line leaves the backlog as `shipped` or as `cancelled`, if it does.
 
-    A line enters on its order date and leaves once: when it is shipped or cancelled, whichever
-    comes first, but never before it entered. Here a day without movement shows zeros.
+    It leaves once: when it is shipped or cancelled, whichever comes first, but never before its
+    order date. If both fall on one day, it is shipped.
     """
     left = F.least("shipped_date", "cancellation_date")
     as_shipped = left.eqNullSafe(F.col("shipped_date"))
     exit_day = F.when(left.isNotNull(), F.greatest(left, "order_date"))
-    dates = {
-        "received": "order_date",
-        "shipped": F.when(as_shipped, exit_day),
-        "cancelled": F.when(~as_shipped, exit_day),
-    }
+    return {"shipped": F.when(as_shipped, exit_day), "cancelled": F.when(~as_shipped, exit_day)}
+
+
+def daily_balances(lines: DataFrame, days: DateRange) -> DataFrame:
+    """Opening and closing backlog for each of `days`, rebuilt from dates alone.
+
+    A line enters on its order date and leaves by `exit_dates`. Here a day without movement shows
+    zeros.
+    """
+    dates = {"received": "order_date", **exit_dates()}
     alike = lines.groupBy(*MOVEMENT_DATES.values()).agg(total("b_gmv").alias("b_gmv"))
     # Everything before the range is booked on one extra day, which yields the first opening.
     entries = (

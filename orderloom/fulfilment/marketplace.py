@@ -63,7 +63,14 @@ def enrich_lines(
 def report_lines(
     order_lines: DataFrame, vendor_accounts: DataFrame, liquidation: DataFrame, run_date: date
 ) -> DataFrame:
-    """Marketplace lines with their owner, whose sums of `b_gmv` equal those of `enrich_lines`.
+    """Marketplace lines with their owner, whose sums of `b_gmv` equal those of `enrich_lines`."""
+    return weighted_lines(order_lines, vendor_accounts, liquidation, run_date).drop("copies")
+
+
+def weighted_lines(
+    order_lines: DataFrame, vendor_accounts: DataFrame, liquidation: DataFrame, run_date: date
+) -> DataFrame:
+    """Lines that each stand for `copies` rows of `enrich_lines`, and hold the `b_gmv` of them all.
 
     No report shows the clearance flag, so the snapshot matters only where it lists a SKU more
     than once. Those few SKUs can be broadcast long after the whole snapshot has become too large,
@@ -73,7 +80,8 @@ def report_lines(
     lines = with_owner_email(only_marketplace(order_lines), vendor_accounts)
     weighted = F.coalesce(F.col("b_gmv") * F.col("copies"), F.col("b_gmv"))
     joined = lookup_join(with_sku_key(lines), computed_once(repeated), "sku_key")
-    return joined.withColumn("b_gmv", weighted).drop("sku_key", "copies")
+    copies = F.coalesce("copies", F.lit(1))
+    return joined.withColumns({"b_gmv": weighted, "copies": copies}).drop("sku_key")
 
 
 def mode_mix(order_lines: DataFrame, liquidation: DataFrame, run_date: date) -> DataFrame:

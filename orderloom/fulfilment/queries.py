@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from orderloom.fulfilment import ageing, backlog, marketplace, orders, owners, rules
+from orderloom.fulfilment import ageing, backlog, cohorts, marketplace, orders, owners, rules
 from orderloom.periods import DEFAULT_RUN_DATE, DateRange, day_before, report_months
 from orderloom.sources.tables import read_table
 
@@ -82,6 +82,19 @@ def backlog_daily_history(
     return backlog.daily_balances(lines, DateRange(first_date, day_before(run_date)))
 
 
+def fulfilment_cohort_curves(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """How much of each month's marketplace value was shipped or cancelled within so many days."""
+    lines = marketplace.weighted_lines(
+        read_table(spark, data_dir, "order_lines"),
+        read_table(spark, data_dir, "vendor_accounts"),
+        read_table(spark, data_dir, "liquidation"),
+        run_date,
+    )
+    return cohorts.curves(lines, day_before(run_date))
+
+
 def owner_monthly_rates(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
