@@ -12,7 +12,7 @@ from orderloom.periods import DEFAULT_RUN_DATE, trailing_days
 from orderloom.sources.csv_files import write_csv
 from orderloom.sources.scratch import new_folder
 from orderloom.sources.tables import read_table
-from orderloom.vendors import identity, performance, rankings
+from orderloom.vendors import identity, performance, rankings, reallocation
 
 
 def top_vendor_scorecard(
@@ -59,6 +59,15 @@ def vendor_chase_list(
     return performance.chase_list(overdue, run_date)
 
 
+def vendor_reallocation(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Where to move each overdue line: the other vendor that lately shipped its SKU fastest."""
+    relevant = performance.is_overdue(run_date) | reallocation.is_recent_shipment(run_date)
+    current = current_where(read_table(spark, data_dir, "order_lines"), relevant)
+    return reallocation.suggestions(current, run_date)
+
+
 def vendor_ship_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each vendor takes to ship: the mean, the median and the slow tail."""
     return performance.ship_times(read_table(spark, data_dir, "order_lines"))
