@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions import ColumnOrName
+from orderloom.operators.aggregates import union_all
 from orderloom.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -74,3 +75,23 @@ def running_totals(
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], column: str) -> DataFrame:
     """Number all rows from 1 in `order`, without gaps."""
     return running_totals(rows, order, {column: F.lit(1)}).drop(f"{column}_overall")
+
+
+def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the exact median of the non-null `value`; of two middle values, the lower.
+
+    No group is gathered in one task, however many different values it has. All groups share one
+    `running_totals`, to which each row adds 2. A group's size is taken off before its first value
+    and again after its last, so the sum reaches 0 at its median and is 0 when the next begins.
+    """
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
+    steps = counts.select(*keys, value, (2 * F.col("count")).alias("step"), F.lit(0).alias("side"))
+    brackets = (
+        counts.groupBy(*keys)
+        .agg((-F.sum("count")).alias("step"))
+        .withColumn("side", F.explode(F.lit([-1, 1])))
+    )
+    order = [*keys, "side", value]
+    walked = running_totals(union_all([steps, brackets]), order, {"balance": F.col("step")})
+    upper_half = walked.where((F.col("side") == 0) & (F.col("balance") >= 0))
+    return upper_half.groupBy(*keys).agg(F.min(value).alias(value))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.products import clearance, concentration
+from orderloom.products import clearance, concentration, dimensions
+from orderloom.sources.catalog import Warehouse
 from orderloom.sources.tables import read_table
 
 
@@ -27,3 +28,12 @@ def liquidation_margin_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What clearance costs: each category's gross profit on and off it."""
     margin_lines = read_table(spark, data_dir, "margin_lines")
     return clearance.margin_effect(margin_lines, read_table(spark, data_dir, "liquidation"))
+
+
+def sku_dimension_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the table of every sold SKU's size and weight, with gaps filled by medians."""
+    margin_lines = read_table(spark, data_dir, "margin_lines")
+    repaired = dimensions.repair(margin_lines, read_table(spark, data_dir, "sku_dimensions"))
+    return Warehouse(spark, output_dir).replace_table("repaired_sku_dimensions", repaired)
