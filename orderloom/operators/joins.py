@@ -102,6 +102,15 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """`rows.distinct()` for wide rows with a nearly unique `key`.
+
+    Only rows whose key may be repeated are shuffled whole; of the others, just the key is.
+    """
+    doubtful = might_hold(repeated_keys(rows, key), key) | F.isnull(key)
+    return rows.where(~doubtful).union(rows.where(doubtful).distinct())
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of `rows`, which for stored rows is that of their files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
