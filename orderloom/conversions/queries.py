@@ -6,11 +6,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.conversions import adjustments, clicks, log
+from orderloom.conversions import adjustments, clicks, gate, log
 from orderloom.fulfilment.orders import current_states
 from orderloom.functions.dates import in_utc
 from orderloom.margin import scoring
-from orderloom.margin.queries import read_recent_lines, read_recent_scores
+from orderloom.margin.queries import has_model, read_recent_lines, read_recent_scores
 from orderloom.periods import DEFAULT_RUN_DATE, DEFAULT_RUN_TIME
 from orderloom.sources.scratch import materialize, new_folder
 from orderloom.sources.tables import read_table, write_parquet
@@ -36,6 +36,28 @@ def adjustment_change_export(
     return changed
 
 
+def conversion_upload_gate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Check each restated conversion, export the sound ones and hold back the rest.
+
+    The CSV goes to `checked_upload` and the others, with their status, to `held_conversions`.
+    Every run replaces both. Without a current model all conversions are held.
+    """
+    scored = read_recent_scores(spark, data_dir, in_utc(run_time).date())
+    traced = gate.traced_conversions(scored, read_table(spark, data_dir, "order_clicks"))
+    checked = materialize(gate.with_status(traced, run_time, has_model(spark, data_dir)))
+    sound = checked.status == gate.OK
+    output_dir = output_dir or new_folder(spark, "upload-gate")
+    write_parquet(checked.where(~sound), f"{output_dir}/held_conversions")
+    upload = adjustments.as_adjustments(checked.where(sound), run_time)
+    adjustments.write_upload(upload, f"{output_dir}/checked_upload")
+    return checked
+
+
 def adjustment_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What value the ad platform held for each conversion, from which run to which."""
     return log.value_history(read_table(spark, data_dir, "adjustment_log"))

@@ -30,11 +30,17 @@ def read_recent_features(spark: SparkSession, data_dir: str, run_date: date) ->
     return read_features(spark, data_dir, trailing_days(run_date).covers("order_date"))
 
 
+def has_model(spark: SparkSession, data_dir: str, name: str = scoring.CURRENT_MODEL) -> bool:
+    """Whether the table `margin_model` holds any term of the model `name`."""
+    terms = read_table(spark, data_dir, "margin_model")
+    return not terms.where(terms.model_name == name).isEmpty()
+
+
 def read_model(spark: SparkSession, data_dir: str, name: str | None = None) -> scoring.Scorer:
     """The stored model `name`, by default the current one. A mistyped name is an error."""
-    terms = read_table(spark, data_dir, "margin_model")
-    if name and terms.where(terms.model_name == name).isEmpty():
+    if name and not has_model(spark, data_dir, name):
         raise ValueError(f"the table margin_model holds no model named {name!r}")
+    terms = read_table(spark, data_dir, "margin_model")
     return scoring.stored_model(terms, name or scoring.CURRENT_MODEL)
 
 
