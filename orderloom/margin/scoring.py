@@ -18,7 +18,7 @@ CURRENT_MODEL = "current"
 PREDICTION = "predicted_cm"
 SCORE = f"{PREDICTION}.value"
 
-_SCORE_DECIMALS = 6
+SCORE_DECIMALS = 6
 
 
 def as_prediction(score: ColumnOrName) -> Column:
@@ -37,7 +37,7 @@ def stored_model(margin_model: DataFrame, name: str = CURRENT_MODEL) -> Scorer:
 
     def score(features: DataFrame) -> DataFrame:
         scored = with_additive_score(features, terms, FEATURE_COLUMNS, PREDICTION)
-        rounded = scored.withColumn(PREDICTION, F.round(PREDICTION, _SCORE_DECIMALS))
+        rounded = scored.withColumn(PREDICTION, F.round(PREDICTION, SCORE_DECIMALS))
         return rounded.withColumn(PREDICTION, as_prediction(PREDICTION))
 
     return score

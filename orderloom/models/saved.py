@@ -15,9 +15,9 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorIndexerModel,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType
+from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType
 
 from orderloom.margin.scoring import PREDICTION, SCORE, Scorer, as_prediction
 from orderloom.operators.aggregates import union_all
@@ -43,6 +43,14 @@ _TENSOR_TYPES = {
     "tensor(string)": "object",
 }
 
+# NumPy's kind of a tensor -> what to call the columns that can fill it, and their types.
+_FITTING_COLUMNS = {
+    "f": ("numeric", NumericType | BooleanType),
+    "i": ("whole-number", IntegralType | BooleanType),
+    "b": ("boolean", BooleanType),
+    "O": ("text", StringType),
+}
+
 
 def load_scorer(
     spark: SparkSession, path: str, inputs: Sequence[str] | None = None, output: str | None = None
@@ -70,6 +78,13 @@ def require_some_score(scored: DataFrame) -> None:
             raise ValueError(f"the model scored no row: {failed[0]}")
 
 
+def require_some_answer(scored: DataFrame) -> None:
+    """Like `require_some_score`, but an answer that is no finite number also shows that it ran."""
+    answered = F.isnull(SCORING_ERROR) | (F.col(SCORING_ERROR) == _NO_FINITE_SCORE)
+    if scored.where(answered).isEmpty() and (failed := scored.select(SCORING_ERROR).first()):
+        raise ValueError(f"the model accepted no row: {failed[0]}")
+
+
 def pipeline_scorer(path: str, prediction_column: str = "prediction") -> Scorer:
     """A saved `PipelineModel` that takes the feature columns.
 
@@ -115,14 +130,18 @@ def onnx_scorer(
     """An ONNX regression model, run on the executors in Arrow batches. Needs `onnxruntime`.
 
     Either the graph has one input per feature column, named after it, or it has a single matrix
-    input and `columns` lists what goes into that. Only those columns leave the JVM. A null is
-    passed as NaN or empty text.
+    input and `columns` lists what goes into that. A name such as `payment_mode=cod` stands for 1
+    where that text feature has exactly that value, and 0 elsewhere. Only the inputs leave the JVM.
+    A null is passed as NaN or empty text.
     """
     import onnxruntime
 
     content = _read_model(spark, path)
     graph = onnxruntime.InferenceSession(content)
+    if columns and len(graph.get_inputs()) != 1:
+        raise ValueError(f"the model takes {len(graph.get_inputs())} inputs, not one matrix")
     inputs = [_input_of(tensor, columns) for tensor in graph.get_inputs()]
+    needed = {source: dtype for _, sources, dtype, _ in inputs for source in sources}
     outputs = [tensor.name for tensor in graph.get_outputs()]
     output = output or outputs[0]
     if output not in outputs:
@@ -157,13 +176,15 @@ def onnx_scorer(
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(shared.value, options)
         for rows in batches:
-            yield predict(session, rows)
+            yield predict(session, rows.set_axis(list(needed), axis="columns"))
 
     def score(features: DataFrame) -> DataFrame:
-        needed = {column: dtype for _, sources, dtype, _ in inputs for column in sources}
-        for column, dtype in needed.items():
-            _require_column(features, column, dtype)
-        answered = features.withColumn("answer", run(F.struct(*needed)))
+        # Fields go by position, as text values can differ in case alone and Spark's names cannot.
+        fields = (
+            _input_column(features, source, dtype).alias(f"input_{position}")
+            for position, (source, dtype) in enumerate(needed.items())
+        )
+        answered = features.withColumn("answer", run(F.struct(*fields)))
         return answered.select(
             *features.columns,
             as_prediction("answer.value").alias(PREDICTION),
@@ -184,10 +205,21 @@ def _input_of(tensor, columns: Sequence[str] | None) -> tuple[str, list[str], st
     return tensor.name, sources, _TENSOR_TYPES[tensor.type], len(shape)
 
 
+def _input_column(features: DataFrame, source: str, dtype: str) -> Column:
+    """The values of `source`, a feature or `feature=value`, if they fit a tensor of `dtype`."""
+    column, is_indicator, value = source.partition("=")
+    if not is_indicator:
+        _require_column(features, column, dtype)
+        return F.col(column)
+    if dtype == "object":
+        raise ValueError(f"the model takes text, but {source!r} is 0 or 1")
+    _require_column(features, column, "object")
+    return F.col(column).eqNullSafe(value)
+
+
 def _require_column(features: DataFrame, column: str, dtype: str) -> None:
-    kinds = StringType if dtype == "object" else NumericType | BooleanType
-    if column not in features.columns or not isinstance(features.schema[column].dataType, kinds):
-        kind = "text" if dtype == "object" else "numeric"
+    kind, types = _FITTING_COLUMNS[np.dtype(dtype).kind]
+    if column not in features.columns or not isinstance(features.schema[column].dataType, types):
         raise ValueError(f"the model needs a {kind} feature column {column!r}")
 
 
