@@ -14,7 +14,7 @@ from orderloom.margin.scoring import Scorer
 from orderloom.models.saved import load_scorer, require_some_score
 from orderloom.periods import DEFAULT_RUN_TIME
 from orderloom.plans.concurrency import store_all
-from orderloom.sources.catalog import Warehouse
+from orderloom.sources.catalog import OWN_DATABASE, Warehouse
 from orderloom.sources.files import Folder
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.tables import read_table, table_in_sql, write_parquet
@@ -84,12 +84,11 @@ class MarginRun:
         restated = adjustments.restate(predictions, order_clicks, self.run_time)
         return self.warehouse.replace_view(ADJUSTMENT_VIEW, restated)
 
-    def publish_adjustments(self) -> None:
-        """Put the same view into the catalog, where it outlasts this session."""
+    def publish_adjustments(self, view: str, over: str) -> None:
+        """Store the same view, on the prediction table `over`, so that it outlasts this session."""
         order_clicks = table_in_sql(self.spark, self.data_dir, "order_clicks")
-        predictions = f"{self.warehouse.database}.{PREDICTION_TABLE}"
-        query = adjustments.restate_query(predictions, order_clicks, self.run_time)
-        self.warehouse.publish_view(ADJUSTMENT_VIEW, query)
+        query = adjustments.restate_query(f"{OWN_DATABASE}.{over}", order_clicks, self.run_time)
+        self.warehouse.publish_view(view, query)
 
     def export(self) -> DataFrame:
         """Do whatever is missing up to the CSV upload, and return the run's adjustments."""
@@ -98,7 +97,7 @@ class MarginRun:
             # Redone as a whole: another run may have replaced the shared tables meanwhile.
             self.store_predictions(self.store_scores(self.store_features()))
             write_parquet(self.define_adjustments(), path)
-            self.publish_adjustments()
+            self.publish_adjustments(ADJUSTMENT_VIEW, over=PREDICTION_TABLE)
             self._progress.publish("computed")
         rows = self.spark.read.schema(SCHEMAS["adjustment_log"]).parquet(path)
 
