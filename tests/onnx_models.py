@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-FLOAT, STRING, DOUBLE = 1, 8, 11
+FLOAT, INT64, STRING, DOUBLE = 1, 7, 8, 11
 
 
 def profit_per_city_number():
@@ -28,12 +28,12 @@ def row_mean(width):
     )
 
 
-def unchanged(width):
+def unchanged(width, element_type=FLOAT):
     """Its matrix input itself, which is no single score per row."""
     return _model(
         nodes=[_message((1, "matrix"), (2, "score"), (4, "Identity"))],
-        inputs=[_tensor("matrix", FLOAT, width)],
-        output=_tensor("score", FLOAT, width),
+        inputs=[_tensor("matrix", element_type, width)],
+        output=_tensor("score", element_type, width),
     )
 
 
