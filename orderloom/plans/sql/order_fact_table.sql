@@ -11,7 +11,8 @@ WITH fulfilled AS (
     GROUP BY order_number
 ), booked AS (
     SELECT order_number,
-        first(gclid ORDER BY order_booked_date NULLS LAST, gclid) FILTER (len(gclid) > 5) AS click_id
+        first(gclid ORDER BY order_booked_date NULLS LAST, gclid) FILTER (len(gclid) > 5)
+            AS click_id
     FROM parsed_clicks
     GROUP BY order_number
 ), mentioned AS (
