@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from orderloom.chat.queries import read_session_versions
 from orderloom.cli import commands
+from orderloom.plans.order_facts import order_facts
+from orderloom.sources.tables import read_table
 from tests.support import final_plan
 
 # Query -> a column that only scans of its large table read.
@@ -16,6 +19,7 @@ SINGLE_SCAN = {
     "owner_monthly_rates": "b_gmv",
     "top_vendor_scorecard": "b_gmv",
     "backlog_daily_history": "b_gmv",
+    "fulfilment_cohort_curves": "b_gmv",
     "fulfilment_mode_mix": "b_gmv",
     "vendor_chase_list": "b_gmv",
     "category_margin_rollup": "total_cp_actual",
@@ -61,6 +65,15 @@ def test_chat_files_are_not_parsed_again_for_a_filter(plan_of):
     assert sum("from_json" in step for step in plan_of("chat_messages").splitlines()) == 1
 
 
+def test_order_facts_need_no_join_and_read_each_chat_file_once(spark, small_shop, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    names = ("order_lines", "margin_lines", "order_clicks")
+    sources = (read_table(spark, small_shop, name) for name in names)
+    plan = final_plan(order_facts(*sources, read_session_versions(spark, small_shop)))
+    assert not re.search("Join|Cartesian|Python", plan)
+    assert plan.count("/chat_exports.parquet") == 1
+
+
 def test_lookups_beyond_the_size_limit_are_salted_and_still_pruned(plan_of, no_broadcast):
     plan = plan_of("pendency_ageing")
     assert "Broadcast" not in plan
