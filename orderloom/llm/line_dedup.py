@@ -17,19 +17,25 @@ from orderloom.sources.scratch import materialize
 
 MIN_RUN_LINES = 3
 LONG_LINE_CHARS = 50
+COMMON_LINE_DOCUMENTS = 3
 
 _BLANKS = " \t\r\f\v"
 _DIGEST_BYTES = 16
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = MIN_RUN_LINES, long_line: int = LONG_LINE_CHARS
+    documents: DataFrame,
+    min_lines: int = MIN_RUN_LINES,
+    long_line: int = LONG_LINE_CHARS,
+    common_in: int = COMMON_LINE_DOCUMENTS,
 ) -> DataFrame:
     """Remove from `text` every run of lines that has occurred before, here or in an earlier row.
 
-    A run counts if it has `min_lines` lines or more, or is one line of `long_line` characters.
-    So short lines such as a closing brace go only as part of a longer run. Lines are compared
-    without the blanks around them. Blank lines are passed over, and go only from within a run.
+    A run counts if it has `min_lines` lines or more. A single line counts if it has `long_line`
+    characters or, however short, stands in `common_in` documents; a shorter run that so many share
+    thus goes line by line. Only a short and rare line is taken for a chance repeat, and goes just
+    as part of a longer run. Lines are compared without the blanks around them. Blank lines are
+    passed over, and go only from within a run.
     The first occurrence of every line survives, in the order of `doc_id`, with null first.
 
     Every row is returned with all its columns, even if no text is left; a null text stays null.
@@ -39,7 +45,8 @@ def remove_repeated_lines(
     """
     array = build_suffix_array(_repeated_lines(documents, long_line), min_lines)
     key, cuts, lines = (unused_name(documents, stem) for stem in ("document", "cuts", "lines"))
-    found = _cuts(_with_long_lines(_with_runs(array, min_lines), array)).toDF(key, cuts)
+    suffixes = _with_single_lines(_with_runs(array, min_lines), array, common_in)
+    found = _cuts(suffixes).toDF(key, cuts)
     joined = documents.withColumn(key, document_key()).join(materialize(found), key, "left")
 
     removed = F.col(cuts)["lines"]
@@ -112,11 +119,13 @@ def _with_runs(array: SuffixArray, min_lines: int) -> DataFrame:
     return materialize(salted_join(places, materialize(runs), "interval"))
 
 
-def _with_long_lines(suffixes: DataFrame, array: SuffixArray) -> DataFrame:
-    """Add `long_line`, a run of just the first line, where that is long enough to count."""
-    lines = array.suffixes.where("is_long").groupBy("symbol")
-    runs = lines.agg(F.lit(1).alias("lcp"), *_occurrences())
-    return salted_join(suffixes, runs.select("symbol", _run().alias("long_line")), "symbol")
+def _with_single_lines(suffixes: DataFrame, array: SuffixArray, common_in: int) -> DataFrame:
+    """Add `single_line`, a run of just the first line, where that is long or common enough."""
+    sharing = F.count_distinct(F.when(~F.col("is_long"), F.col("document")))
+    counts = (F.bool_or("is_long") | (sharing >= common_in)).alias("counts")
+    lines = array.suffixes.groupBy("symbol").agg(F.lit(1).alias("lcp"), *_occurrences(), counts)
+    runs = lines.where("counts").select("symbol", _run().alias("single_line"))
+    return salted_join(suffixes, runs, "symbol")
 
 
 def _occurrences() -> tuple[Column, Column]:
@@ -131,7 +140,7 @@ def _run() -> Column:
 def _cuts(suffixes: DataFrame) -> DataFrame:
     """For each document with later copies, a struct of their line numbers and their runs."""
     by_document = Window.partitionBy("document").orderBy("position")
-    place, candidates = F.struct("document", "position"), (F.col("run"), F.col("long_line"))
+    place, candidates = F.struct("document", "position"), (F.col("run"), F.col("single_line"))
     copied = F.coalesce(*(F.when(place > run["earliest"], run) for run in candidates))
     end = F.col("position") + copied["lcp"]
     so_far = by_document.rowsBetween(Window.unboundedPreceding, -1)

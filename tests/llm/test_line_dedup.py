@@ -16,15 +16,18 @@ from tests.llm.support import ODD_ROWS, documents, texts_of
 from tests.support import rows_of, tuples
 
 
-def brute_force(texts, min_lines=3, long_line=50):
-    seen, cleaned = set(), []
+def brute_force(texts, min_lines=3, long_line=50, common_in=3):
+    seen, cleaned, sharing = set(), [], Counter()
+    for text in texts.values():
+        sharing.update({line.strip(" \t\r\f\v") for line in text.split("\n")})
     for doc_id, text in sorted(texts.items()):
         lines = text.split("\n")
         numbers = [n for n, line in enumerate(lines) if line.strip(" \t\r\f\v")]
         filled = [lines[n].strip(" \t\r\f\v") for n in numbers]
         removed = set()
         for place, line in enumerate(filled):
-            for length in {min_lines, 1 if len(line) >= long_line else min_lines}:
+            counts_alone = len(line) >= long_line or sharing[line] >= common_in
+            for length in {min_lines, 1 if counts_alone else min_lines}:
                 run = tuple(filled[place : place + length])
                 if len(run) == length and run in seen:
                     removed.update(range(numbers[place], numbers[place + length - 1] + 1))
@@ -58,13 +61,16 @@ def test_the_sample_corpus_matches_brute_force(spark, shop):
     assert tuples(found) == brute_force(texts_of(shop))
 
 
+# At 3 documents every line here is common. At 151 none is, and short ones can go only in runs.
+@pytest.mark.parametrize("common_in", [3, 151])
 @pytest.mark.parametrize("min_lines", [1, 3, 4])
-def test_densely_overlapping_runs_match_brute_force(spark, no_broadcast, min_lines):
+def test_densely_overlapping_runs_match_brute_force(spark, no_broadcast, min_lines, common_in):
     chance = random.Random(min_lines)
     lines = ["a", "a", "a", " a\r", "b", "c", "", *(f"a long line {n}" for n in range(5))]
     texts = {n: "\n".join(chance.choices(lines, k=chance.randrange(12))) for n in range(150)}
-    found = line_dedup.remove_repeated_lines(documents(spark, texts.items()), min_lines, 10)
-    expected = brute_force(texts, min_lines, 10)
+    rows = documents(spark, texts.items())
+    found = line_dedup.remove_repeated_lines(rows, min_lines, 10, common_in)
+    expected = brute_force(texts, min_lines, 10, common_in)
     assert tuples(found.select("doc_id", "text", "removed_lines")) == expected
 
 
@@ -78,6 +84,18 @@ def test_maximal_runs_are_reported_with_their_source(spark):
     ]
 
 
+def test_short_runs_go_if_many_documents_share_them_and_stay_if_rare(spark):
+    rows = [
+        (1, "Home\nShop\none\nShare\n1\nYes."),
+        (2, "Home\nShop\ntwo\nYes.\n2\nYes.\nShare"),
+        (2, "Home\nShop\ntwo\nYes.\n2\nYes.\nShare"),
+        (3, "Share\nthree\nHome\nShop"),
+    ]
+    found = line_dedup.remove_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [rows[0][1], *["two\nYes.\n2\nYes."] * 2, "three"]
+    assert [tuple(run) for run in found[-1].removed_runs] == [(n, 1, 3, 1) for n in (0, 2, 3)]
+
+
 def test_a_long_text_of_one_repeated_line_keeps_that_line(spark):
     found = line_dedup.remove_repeated_lines(documents(spark, [(1, "x\n" * 1500 + "end")])).first()
     assert (found.text, found.removed_lines) == ("x\nend", 1499)
