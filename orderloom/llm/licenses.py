@@ -3,9 +3,9 @@
 Texts are brought into a canonical form, in the spirit of the SPDX matching guidelines: lower case,
 without copyright lines, with one spelling of equivalent words, and with letters and digits only.
 A document is hashed as a whole, and so is each line, each paragraph, and each run of paragraphs
-that opens like a known licence. The digests are joined to those of the known texts. A match is
-always of an entire text: a sentence that merely names a licence, or a licence with a changed term,
-is no match.
+that opens like a known licence and is as long. The digests are joined to those of the known texts.
+A match is always of an entire text: a sentence that merely names a licence, or a licence with a
+changed term, is no match.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import document_key, whole_text
+from orderloom.llm.corpus import constant, document_key, whole_text
 from orderloom.llm.license_catalog import known_licenses
 from orderloom.operators.joins import lookup_join
 
@@ -45,6 +45,12 @@ _COPYRIGHT_LINE = (
 _NOT_A_WORD = r"[^a-z\p{L}\p{N}&\n]++"
 _PARAGRAPH_END = r"\n(?=[ \t\r]*+\n)"
 _OPENING_CHARS = 16
+_RESPELLED_LETTERS = {
+    letter
+    for variant, kept in EQUIVALENT_SPELLINGS.items()
+    for letter in variant + kept
+    if variant.count(letter) != kept.count(letter)
+}
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -60,18 +66,14 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     """
     if known is None:
         known = known_licenses(documents.sparkSession)
-    known = known.select("license_id", _canonical_paragraphs(whole_text()).alias("paragraphs"))
-    entire = _digest(F.array_join("paragraphs", "")).alias("digest")
-    digests = known.select("license_id", entire).dropna().distinct()
-    openings, most_paragraphs = (
-        known.select(F.array_remove(F.transform("paragraphs", _unwrapped), "").alias("filled"))
-        .where(F.size("filled") > 1)
-        .agg(F.collect_set(_opening(F.col("filled")[0])), F.zeroifnull(F.max(F.size("filled"))))
-        .first()
-    )
-
-    # A copy may break its text more often than the catalogue does.
-    matched = lookup_join(_units(documents, openings, 2 * most_paragraphs), digests, "digest")
+    entire = _unwrapped(F.array_join(_canonical_paragraphs(whole_text()), ""))
+    known = known.select("license_id", entire.alias("text")).where(F.col("text") != "")
+    text = F.col("text")
+    digests = known.select("license_id", _digest(text).alias("digest")).dropna().distinct()
+    width = known.agg(F.least(F.min(F.length(_respelled(text))), F.lit(_OPENING_CHARS))).first()[0]
+    sizes = dict(known.groupBy(_opening(text, width)).agg(F.collect_set(_size(text))).collect())
+
+    matched = lookup_join(_units(documents, sizes, width), digests, "digest")
     is_match, is_whole = F.isnotnull("license_id"), F.col("scope") == "document"
     match = F.when(is_match, F.struct("scope", "number", "license_id"))
     scanned = (
@@ -94,33 +96,64 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
 
 
 def _canonical_paragraphs(text: Column) -> Column:
-    """The paragraphs of `text` in canonical form. Line breaks are kept, to count lines by."""
-
-    def respell(words: Column, variant: str) -> Column:
-        return F.replace(words, F.lit(variant), F.lit(EQUIVALENT_SPELLINGS[variant]))
+    """The paragraphs of `text` in canonical form, but with their own spelling and line breaks."""
 
     def canonical(paragraph: Column) -> Column:
         terms = F.regexp_replace(F.lower(paragraph), _COPYRIGHT_LINE, "$1")
-        return reduce(respell, EQUIVALENT_SPELLINGS, F.regexp_replace(terms, _NOT_A_WORD, ""))
+        return F.regexp_replace(terms, _NOT_A_WORD, "")
 
     return F.transform(F.split(text, _PARAGRAPH_END), canonical)
 
 
 def _digest(canonical: Column) -> Column:
     """The SHA-256 of a canonical text however it is wrapped, or null if nothing is left of it."""
-    return F.sha2(F.nullif(_unwrapped(canonical), F.lit("")), 256)
+    return F.sha2(_respelled(F.nullif(_unwrapped(canonical), F.lit(""))), 256)
 
 
 def _unwrapped(canonical: Column) -> Column:
     return F.replace(canonical, F.lit("\n"))
 
 
-def _opening(canonical: Column) -> Column:
+def _respelled(unwrapped: Column) -> Column:
+    """One spelling of equivalent words. It follows unwrapping, as they may span a line break."""
+
+    def respell(words: Column, variant: str) -> Column:
+        return F.replace(words, F.lit(variant), F.lit(EQUIVALENT_SPELLINGS[variant]))
+
+    return reduce(respell, EQUIVALENT_SPELLINGS, unwrapped)
+
+
+def _size(unwrapped: Column) -> Column:
+    """The length in letters that no respelling changes, so it adds up wherever a text is broken."""
+    letters = "".join(sorted(_RESPELLED_LETTERS))
+    return F.length(F.regexp_replace(unwrapped, f"[{letters}]++", ""))
+
+
+def _opening(unwrapped: Column, width: int) -> Column:
     """The start of a text, hashed to 16 bits so that any catalogue has few enough to collect."""
-    return F.pmod(F.hash(F.substring(_unwrapped(canonical), 1, _OPENING_CHARS)), F.lit(1 << 16))
+    start = _respelled(F.substring(unwrapped, 1, 2 * _OPENING_CHARS))
+    return F.pmod(F.hash(F.substring(start, 1, width)), F.lit(1 << 16))
+
+
+def _runs_of_sizes(paragraphs: Column, sizes: Column) -> Column:
+    """Each count of two or more leading `paragraphs` that add up to one of `sizes`."""
+
+    def state(count: Column, size: Column, counts: Column) -> Column:
+        return F.struct(count.alias("count"), size.alias("size"), counts.alias("counts"))
 
+    def counts(run: Column) -> Column:
+        fits = F.array_contains(sizes, run["size"]) & (run["count"] > 1)
+        return F.when(fits, F.array_append(run["counts"], run["count"])).otherwise(run["counts"])
 
-def _units(documents: DataFrame, openings: list[int], longest_run: int) -> DataFrame:
+    def extend(run: Column, paragraph: Column) -> Column:
+        longer = state(run["count"] + 1, run["size"] + _size(paragraph["text"]), counts(run))
+        return F.when(run["size"] > F.array_max(sizes), run).otherwise(longer)
+
+    empty = state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(paragraphs, empty, extend, counts)
+
+
+def _units(documents: DataFrame, sizes_by_opening: dict[int, list[int]], width: int) -> DataFrame:
     """`document`, `scope`, `number` and `digest` of each text that is looked up."""
 
     def unit(scope: str, number: Column, text: Column) -> Column:
@@ -132,6 +165,8 @@ def _units(documents: DataFrame, openings: list[int], longest_run: int) -> DataF
     canonical = documents.select(
         document_key().alias("document"), _canonical_paragraphs(whole_text()).alias("paragraphs")
     )
+    unwrapped = units("paragraph", F.transform("paragraphs", _unwrapped))
+    canonical = canonical.withColumn("filled", F.filter(unwrapped, lambda each: each["text"] != ""))
     whole = F.array_join("paragraphs", "\n")
     # A paragraph that is the whole text, or one line, is looked up as that.
     paragraphs = F.filter(
@@ -139,14 +174,22 @@ def _units(documents: DataFrame, openings: list[int], longest_run: int) -> DataF
         lambda each: (F.size("paragraphs") > 1) & F.btrim(each["text"], F.lit("\n")).contains("\n"),
     )
 
-    def runs_from(paragraph: Column, first: Column) -> Column:
-        following = F.slice("paragraphs", first + 1, longest_run)
-        joined = F.transform(following, lambda _, n: F.array_join(F.slice(following, 1, n + 1), ""))
-        texts = F.array_remove(F.transform(joined, _unwrapped), _unwrapped(paragraph))
-        found = F.transform(texts, lambda text: unit("paragraph", first, text))
-        return F.when(_opening(paragraph).isin(openings), found).otherwise(F.array())
+    def joined(first: Column, count: Column | int) -> Column:
+        return F.array_join(F.slice("filled", first + 1, count)["text"], "")
+
+    def opening_at(paragraph: Column, first: Column) -> Column:
+        text, enough = paragraph["text"], 2 * _OPENING_CHARS
+        start = F.when(F.length(text) < enough, joined(first, enough)).otherwise(text)
+        return _opening(start, width)
+
+    def runs_from(opening: Column, first: Column) -> Column:
+        sizes = constant(sizes_by_opening, "map<string, array<int>>")[opening.cast("string")]
+        counts = _runs_of_sizes(F.slice("filled", first + 1, F.size("filled")), sizes)
+        number = F.col("filled")[first]["number"]
+        found = F.transform(counts, lambda count: unit("paragraph", number, joined(first, count)))
+        return F.when(opening.isin(list(sizes_by_opening)), found).otherwise(F.array())
 
-    runs = F.flatten(F.transform("paragraphs", runs_from))
+    runs = F.flatten(F.transform(F.transform("filled", opening_at), runs_from))
     lines = F.filter(units("line", F.split(whole, "\n")), lambda each: each["text"] != "")
     every = F.inline_outer(F.concat(units("document", F.array(whole)), paragraphs, runs, lines))
     exploded = canonical.select("document", every)

@@ -57,6 +57,17 @@ def test_case_punctuation_wrapping_copyright_and_spelling_do_not_matter(spark):
     assert scan(spark, cases) == list(cases.values())
 
 
+def test_an_embedded_licence_is_found_however_many_paragraphs_it_has(spark):
+    cases = {
+        MIT.replace("\n", "\n\n"): "MIT",
+        MIT.replace("\n\n", "\n" * 40): "MIT",
+        BSD.replace("\n", "\n\n"): "BSD-2-Clause",
+        "\n\n".join(BSD.replace("HOLDER OR", "OWNER OR").split()): "BSD-2-Clause",
+    }
+    found = scan(spark, [f"Notices\n\n{text}\n\nThe end" for text in cases])
+    assert found == [[("paragraph", 1, name)] for name in cases.values()]
+
+
 def test_changed_terms_and_mere_mentions_do_not_match(spark):
     texts = [
         MIT.replace("free of charge", "for a fee"),
