@@ -43,6 +43,9 @@ _STATEMENTS = {
     "This work is in the public domain.": "LicenseRef-Public-Domain",
 }
 
+# What follows this in a licence only explains how to apply it, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """`license_id` and `text` of the files in `license_texts` and of one-line notices."""
@@ -55,11 +58,15 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def _stored_texts() -> Iterator[tuple[str, str]]:
-    """Whole licences, or the file headers that stand for the long ones. A title is optional."""
+    """Short licences, long ones (`.full.txt`) and their file headers. A title is optional."""
     for file in (files(__package__) / "license_texts").iterdir():
-        license_id, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        license_id = file.name.removesuffix(".txt").removesuffix(".full")
+        text = file.read_text(encoding="utf-8")
         yield license_id, text
         yield license_id, f"{license_id} License\n{text}"
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield license_id, terms + end
 
 
 def _notices() -> Iterator[tuple[str, str]]:

@@ -68,6 +68,19 @@ def test_an_embedded_licence_is_found_however_many_paragraphs_it_has(spark):
     assert found == [[("paragraph", 1, name)] for name in cases.values()]
 
 
+def test_long_licences_are_found_entire_rewrapped_and_embedded(spark):
+    gnu = ("GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only")
+    cases = {}
+    for name in ("Apache-2.0", "CC0-1.0", "MPL-2.0", *gnu):
+        text = (files("orderloom.llm") / f"license_texts/{name}.full.txt").read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        rewrapped = terms.replace(" owner", "\nowner").replace("\nmeans", " means")
+        cases |= dict.fromkeys((text, terms, rewrapped), ("document", 0, name))
+        double_spaced = text.strip().replace("\n", "\n\n")
+        cases[f"Notices\n\n{double_spaced}\n\nThe end"] = ("paragraph", 1, name)
+    assert [matches[:1] for matches in scan(spark, cases)] == [[each] for each in cases.values()]
+
+
 def test_changed_terms_and_mere_mentions_do_not_match(spark):
     texts = [
         MIT.replace("free of charge", "for a fee"),
