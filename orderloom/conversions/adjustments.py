@@ -12,6 +12,7 @@ from orderloom.functions import ColumnOrName, as_column
 from orderloom.functions.dates import run_stamp, utc_stamp
 from orderloom.functions.text import INTEGER_PATTERN, has_min_length, parse_integer
 from orderloom.margin.scoring import PREDICTION
+from orderloom.operators.bloom import might_hold_sql
 from orderloom.operators.joins import selective_join
 from orderloom.sources.csv_files import write_csv
 
@@ -113,8 +114,13 @@ def restate(predictions: DataFrame, order_clicks: DataFrame, run_time: datetime)
     return as_adjustments(conversion_values(pairs), run_time)
 
 
-def restate_query(predictions: str, order_clicks: str, run_time: datetime) -> str:
-    """`restate` over two named tables in Spark SQL, which is how a catalog stores a view."""
+def restate_query(predictions: str, order_clicks: str, run_time: datetime, lines: int = 0) -> str:
+    """`restate` over two named tables in Spark SQL, which is how a catalog stores a view.
+
+    `lines` is about how many rows `predictions` has. It sizes the filter that drops the clicks of
+    other orders at the scan, and changes no result.
+    """
+    order_no = "try_cast(clicks.order_no AS BIGINT)"
     return f"""
         SELECT gclid AS click_id, conversion_name,
             date_format(order_booked_date, 'yyyy-MM-dd HH:mm:ss') || '+0000' AS conversion_time,
@@ -126,8 +132,9 @@ def restate_query(predictions: str, order_clicks: str, run_time: datetime) -> st
                 sum(if({PREDICTION} < 1, 1, floor({PREDICTION}))) AS order_value
             FROM {predictions}
             GROUP BY ALL
-        ) orders ON orders.order_no = try_cast(clicks.order_no AS BIGINT)
+        ) orders ON orders.order_no = {order_no}
         WHERE length(gclid) >= {MIN_CLICK_ID_LENGTH} AND clicks.order_no RLIKE r'{INTEGER_PATTERN}'
+            AND {might_hold_sql(predictions, "bigint(order_no)", order_no, lines)}
         GROUP BY ALL
     """
 

@@ -12,7 +12,7 @@ from orderloom.functions.money import share
 from orderloom.functions.text import has_min_length, is_bad_integer, is_yes, parse_integer
 from orderloom.margin import economics
 from orderloom.margin.economics import COST, REVENUE
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import wide_lookup_join
 from orderloom.periods import DateRange
 
 # The columns that models expect, in order. `state` is the line's status, not a region.
@@ -119,7 +119,7 @@ def malformed(lines: DataFrame) -> DataFrame:
 
 def with_dimensions(lines: DataFrame, sku_dimensions: DataFrame) -> DataFrame:
     """Add the SKU's size and weight, once for each row that gives them; null if none does."""
-    return lookup_join(lines, sku_dimensions, "sku")
+    return wide_lookup_join(lines, sku_dimensions, "sku")
 
 
 def needs_default() -> dict[str, Column]:

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 MAX_WORDS = 1 << 21
 _KEYS_PER_WORD = 4
 _USELESS_FILL = 0.8
+_BIT_OFFSETS = (40, 46, 52)
+
+# In SQL, one task sorts the words as rows, so that filter is denser and takes 8 MiB at most.
+_MAX_SQL_WORDS = 1 << 20
+_ROWS_PER_SQL_WORD = 16
 
 
 def might_hold(wanted: DataFrame, key: str) -> Column:
@@ -38,11 +43,40 @@ def might_hold(wanted: DataFrame, key: str) -> Column:
     return wanted.sparkSession.createDataFrame(table).scalar()[word].bitwiseAND(bits) == bits
 
 
+def might_hold_sql(table: str, column: str, key: str, expected_rows: int) -> str:
+    """`might_hold` in Spark SQL: true wherever the expression `key` is in `column` of `table`.
+
+    The filter is built each time the statement runs, so a view stays right when `table` changes.
+    `expected_rows` only sizes it: too low a number lets more of the other values pass.
+    """
+    size = min(_MAX_SQL_WORDS, 1 << (expected_rows // _ROWS_PER_SQL_WORD).bit_length())
+    wanted_word, wanted_bits = _place_sql(column, size)
+    word, bits = _place_sql(key, size)
+    return f"""({bits} & ~(
+        SELECT sort_array(collect_list(struct(word, bits))).bits
+        FROM (
+            SELECT word, bit_or(bits) AS bits
+            FROM (
+                SELECT {wanted_word} AS word, {wanted_bits} AS bits FROM {table}
+                UNION ALL
+                SELECT int(id), 0L FROM range({size})
+            )
+            GROUP BY word
+        )
+    )[{word}]) = 0"""
+
+
 def _place(key: str, words: int) -> tuple[Column, Column]:
     """The one word of the filter that a key falls in, and its three bits there."""
     digest = F.xxhash64(key)
     first, second, third = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, at).cast("int"))
-        for at in (40, 46, 52)
+        for at in _BIT_OFFSETS
     )
     return digest.bitwiseAND(words - 1).cast("int"), first.bitwiseOR(second).bitwiseOR(third)
+
+
+def _place_sql(key: str, words: int) -> tuple[str, str]:
+    digest = f"xxhash64({key})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at})))" for at in _BIT_OFFSETS)
+    return f"int({digest} & {words - 1})", f"({bits})"

@@ -19,6 +19,9 @@ _TRACKED_KEYS = 4000
 _WORD_BYTES = 8
 _SALT = "_salt"
 
+_USES = "_uses"
+_RANK_ACCURACY = 10_000
+
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether a flat `lookup` is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -44,6 +47,28 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     return salted_join(facts, lookup, key, how)
 
 
+def wide_lookup_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left `lookup_join` for wide `facts`, of which it shuffles as few as it can.
+
+    A lookup that is too large to broadcast first meets just the keys of `facts`. Its rows for the
+    most used keys are then broadcast, as many as the threshold has room for, and only the facts
+    with a rarer key take the `salted_join`. `facts` is read more than once.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, "left")
+    if _broadcast_limit(lookup) < 0:
+        return salted_join(facts, lookup, key)
+    counted = materialize(facts.groupBy(key).agg(F.count("*").alias(_USES)).join(lookup, key))
+    used = counted.drop(_USES)
+    if _is_surely_small(counted):
+        return facts.join(F.broadcast(used), key, "left")
+
+    # One condition divides both sides, so a key that is mistaken for rare still finds its rows.
+    is_rare = might_hold(_least_used(counted, key), key)
+    in_place = facts.where(~is_rare).join(F.broadcast(used.where(~is_rare)), key, "left")
+    return in_place.unionByName(salted_join(facts.where(is_rare), used.where(is_rare), key))
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A shuffle join that spreads the hot and the null keys of `facts` over all tasks.
 
@@ -116,6 +141,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _least_used(counted: DataFrame, key: str) -> DataFrame:
+    """The stored rows that must be left out for the others to fit the broadcast threshold."""
+    room = _broadcast_limit(counted) / estimated_bytes(counted)
+    # The fraction orders equally used keys, so that some of them can fill the remaining room.
+    rank = F.col(_USES) + F.pmod(F.hash(key), F.lit(_RANK_ACCURACY)) / _RANK_ACCURACY
+    left_out = min(1.0, 1 - room + 1 / _RANK_ACCURACY)
+    cut = counted.agg(F.percentile_approx(rank, left_out, _RANK_ACCURACY)).first()[0]
+    return counted.where(rank <= F.lit(cut))
+
+
 def _typed_as_in(facts: DataFrame, key: str) -> Column:
     """Equal keys have equal hashes only if they have the same type."""
     return F.col(key).try_cast(facts.schema.toNullable()[key].dataType)

@@ -87,7 +87,8 @@ class MarginRun:
     def publish_adjustments(self, view: str, over: str) -> None:
         """Store the same view, on the prediction table `over`, so that it outlasts this session."""
         order_clicks = table_in_sql(self.spark, self.data_dir, "order_clicks")
-        query = adjustments.restate_query(f"{OWN_DATABASE}.{over}", order_clicks, self.run_time)
+        predictions, lines = f"{OWN_DATABASE}.{over}", self.warehouse.table(over).count()
+        query = adjustments.restate_query(predictions, order_clicks, self.run_time, lines)
         self.warehouse.publish_view(view, query)
 
     def export(self) -> DataFrame:

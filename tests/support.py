@@ -131,6 +131,24 @@ def final_plan(result):
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_rows(result, column):
+    """How many rows with `column` are shuffled while `result` is computed."""
+
+    def count(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return count(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return count(step.plan())
+        children = step.children()
+        rows = sum(count(children.apply(index)) for index in range(children.size()))
+        if step.nodeName() == "Exchange" and column in step.schema().fieldNames():
+            rows += step.metrics().apply("shuffleRecordsWritten").value()
+        return rows
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 def _layout(table):
     return [(field.name, field.type) for field in table.flatten().schema]
 

@@ -21,7 +21,7 @@ from orderloom.plans.shadow_run import model_shadow_run
 from orderloom.sources.catalog import Warehouse
 from orderloom.sources.files import Folder
 from tests import onnx_models
-from tests.support import csv_records, deliver, tuples, write_shop
+from tests.support import assert_same, csv_records, deliver, shuffled_rows, tuples, write_shop
 
 NEXT_RUN_TIME = datetime(2000, 12, 16, 6)
 TEN_PER_UNIT = [{"model_name": "current", "feature": "order_quantity", "coefficient": 10.0}]
@@ -186,6 +186,38 @@ def test_another_process_reads_the_view_over_the_orders_as_they_are_now(publishe
     assert read == {"features": 50, "predictions": 10, "adjustments": 20}
 
 
+def test_lines_of_best_sellers_are_not_shuffled_for_their_dimensions(spark, tmp_path, configure):
+    skus = [f"SKU-{number}" for number in range(3000)]
+    lines = [line(number, number, sku=sku) for number, sku in enumerate(skus + skus[:200] * 45)]
+    dimensions = [{"sku": sku, "weight": number / 7} for number, sku in enumerate(skus + skus[:9])]
+    shop = write_shop(tmp_path, margin_lines=lines, sku_dimensions=dimensions)
+    run = MarginRun(Warehouse(spark), shop)
+    expected = run.model_input().toArrow()
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    features = run.model_input()
+    assert 0 < shuffled_rows(features, "utm_campaign") < len(lines) / 3
+    assert_same(features, expected)
+
+
+def test_the_published_view_shuffles_few_clicks_of_other_orders(spark, published, no_broadcast):
+    shop, location = published
+    deliver(shop, "order_clicks", [click(order, order) for order in range(2, 2000)])
+    view = Warehouse.attach(spark, location).table("adjustments")
+    assert 0 < shuffled_rows(view, "gclid") < 20
+    assert tuples(view.select("click_id", "adjusted_value")) == [("click-a", 10)]
+
+
+def test_the_published_view_follows_predictions_that_are_replaced_later(spark, published):
+    shop, location = published
+    deliver(shop, "order_clicks", [click(2, "b")])
+    warehouse = Warehouse.attach(spark, location)
+    moved = warehouse.table("predictions").withColumn("order_no", F.col("order_no") + 1)
+    warehouse.replace_table("predictions", moved)
+    view = Warehouse.attach(spark.newSession(), location).table("adjustments")
+    assert tuples(view.select("click_id", "adjusted_value")) == [("click-b", 10)]
+
+
 def test_attaching_to_a_mistyped_location_fails_and_creates_nothing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse.attach(spark, str(tmp_path / "nowhere"))

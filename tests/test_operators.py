@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import additive, aggregates, bloom, joins, ranking
 from orderloom.operators.graph import connected_components
-from tests.support import assert_same, final_plan, rows_of, tuples
+from tests.support import assert_same, final_plan, rows_of, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -40,6 +40,24 @@ def test_salted_join_refuses_to_duplicate_unmatched_lookup_rows(skewed_facts):
         joins.salted_join(skewed_facts, skewed_facts, "key", "full")
 
 
+@pytest.mark.parametrize("threshold", ["-1", "0", "4k", "40k", "10m"])
+def test_wide_lookup_join_equals_the_plain_join(spark, skewed_facts, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    key = F.when(F.col("id") % 5 > 0, F.col("id") % 20_000).cast("int")
+    lookup = spark.range(20_500).select(F.col("id").alias("value"), key.alias("key"))
+    facts = skewed_facts.select(F.lit("wide").alias("text"), "key")
+    for rows in (facts, facts.where("key IS NULL"), facts.where("key < 0")):
+        assert_same(joins.wide_lookup_join(rows, lookup, "key"), rows.join(lookup, "key", "left"))
+
+
+def test_wide_lookup_join_broadcasts_only_what_fits_of_equally_used_keys(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "40k"})
+    lookup = spark.range(20_000).withColumn("value", F.xxhash64("id", F.lit(1)))
+    facts = spark.range(20_000).withColumn("text", F.hex("id"))
+    in_place = 20_000 - shuffled_rows(joins.wide_lookup_join(facts, lookup, "id"), "text")
+    assert 2000 < in_place <= 40 * 1024 / 8
+
+
 def test_a_lookup_is_measured_when_its_estimate_is_too_large(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     table = spark.range(100_000)
@@ -69,6 +87,16 @@ def test_narrowing_is_skipped_when_the_filter_would_be_full(spark, monkeypatch):
     assert joins.narrow_to(spark.range(9000), spark.range(5000), "id").count() == 9000
 
 
+@pytest.mark.parametrize(
+    ("wanted", "expected", "most_others"), [(0, 0, 0), (5000, 5000, 10_000), (5000, 0, 95_000)]
+)
+def test_the_sql_filter_keeps_every_wanted_key_at_any_size(spark, wanted, expected, most_others):
+    condition = bloom.might_hold_sql(f"range({wanted})", "id", "id", expected)
+    narrowed = spark.sql(f"SELECT id FROM range(100000) WHERE {condition}")
+    assert narrowed.where(F.col("id") < wanted).count() == wanted
+    assert narrowed.count() - wanted <= most_others
+
+
 def test_only_keys_above_the_threshold_count_as_hot(spark, skewed_facts):
     seven = spark.range(7, 8).select(F.xxhash64("id")).first()[0]
     assert joins.hot_key_hashes(skewed_facts, "key") == [seven]
